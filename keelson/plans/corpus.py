@@ -12,7 +12,7 @@ from keelson.operators.classify import fit_text_classifier, score_text
 from keelson.operators.components import link_components
 from keelson.operators.dedupe import latest_per_key
 from keelson.operators.filters import boolean_search
-from keelson.plans.publications import publications
+from keelson.plans.publications import LOAD_PUBLICATIONS_SQL, publications
 from keelson.session import work_dir
 
 # Synonym groups and year range of the study's Boolean search.
@@ -125,3 +125,66 @@ def screening_classifier(spark: SparkSession, data_dir: str, model_dir: str | No
         "score",
         F.when(F.col("score") >= 0.5, F.lit("included")).otherwise(F.lit("excluded")).alias("predicted"),
     )
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) over the raw ``publication_lines`` table.
+
+_TITLE_KEY_SQL = (
+    "regexp_replace(regexp_replace(lower(title), '[ \\t\\n\\x0B\\f\\r]+', ' ', 'g'), '^ | $', '', 'g')"
+)
+_KEYED_SQL = f"SELECT *, {_TITLE_KEY_SQL} AS title_key FROM ({LOAD_PUBLICATIONS_SQL}) WHERE title IS NOT NULL"
+_LABELS_SQL = (
+    "list_filter(list_transform(string_split(coalesce(search_topic, ''), ','), "
+    "lambda p: regexp_replace(p, '^[ \\t\\n\\x0B\\f\\r]+|[ \\t\\n\\x0B\\f\\r]+$', '', 'g')), lambda p: p <> '')"
+)
+
+
+def _search_group_sql(group) -> str:
+    terms = [t.lower() for t in group]
+    return "(" + " OR ".join(
+        f"coalesce(contains(lower(title), '{t}'), false) OR coalesce(contains(lower(abstract), '{t}'), false)"
+        for t in terms
+    ) + ")"
+
+
+BOOLEAN_SEARCH_PUBLICATIONS_SQL = f"""
+SELECT source, id, title, year FROM ({LOAD_PUBLICATIONS_SQL})
+WHERE {' AND '.join(_search_group_sql(g) for g in SEARCH_GROUPS)}
+  AND regexp_full_match(year, '[+-]?[0-9]+')
+  AND TRY_CAST(year AS INTEGER) BETWEEN {SEARCH_YEARS[0]} AND {SEARCH_YEARS[1]}
+"""
+
+MERGE_DEDUPLICATE_PUBLICATIONS_SQL = f"""
+SELECT title_key, source, id, title, year, status, url_doi FROM (
+  SELECT *, row_number() OVER (PARTITION BY title_key ORDER BY
+    coalesce(list_position({[s for s in SOURCE_PREFERENCE]}, source), {len(SOURCE_PREFERENCE) + 1}),
+    id ASC NULLS LAST) AS rn
+  FROM ({_KEYED_SQL})
+) WHERE rn = 1
+"""
+
+SCREENING_TALLY_SQL = f"""
+SELECT source, count(*) FILTER (WHERE status = 'included') AS included,
+       count(*) FILTER (WHERE status = 'excluded') AS excluded, count(*) AS total
+FROM ({LOAD_PUBLICATIONS_SQL}) GROUP BY ROLLUP (source)
+"""
+
+FACET_CROSSTAB_SQL = f"""
+WITH k AS ({_KEYED_SQL}),
+l AS (SELECT DISTINCT title_key, unnest({_LABELS_SQL}) AS label FROM k),
+p AS (SELECT DISTINCT title_key, publisher FROM k WHERE publisher IS NOT NULL),
+n AS (SELECT count(DISTINCT title_key) AS works FROM k)
+SELECT label, publisher, count(*) AS works, count(*) * 100.0 / (SELECT works FROM n) AS percent
+FROM l JOIN p USING (title_key) GROUP BY label, publisher
+"""
+
+FACET_TREND_SQL = f"""
+WITH k AS (
+  SELECT title_key, TRY_CAST(year AS INTEGER) AS year, search_topic FROM ({_KEYED_SQL})
+  WHERE regexp_full_match(year, '[+-]?[0-9]+')
+)
+SELECT year, label, count(DISTINCT title_key) AS works
+FROM (SELECT year, title_key, unnest({_LABELS_SQL}) AS label FROM k) WHERE year IS NOT NULL
+GROUP BY year, label
+"""

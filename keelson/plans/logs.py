@@ -160,3 +160,115 @@ def response_times(events: DataFrame) -> DataFrame:
 def service_response_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Elapsed time between each service request and its response."""
     return response_times(logsrc.service_events(load_service_log(spark, data_dir)))
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) over the raw ``access_log`` and ``service_log`` tables.
+
+_LOG_RE = (
+    r'^([^ ]+) ([^ ]+) ([^ ]+) \[(\d{2})/([A-Za-z]{3})/(\d{4}):(\d{2}):(\d{2}):(\d{2}) ([+-])(\d{2})(\d{2})\] '
+    r'"([^ "]+) ([^ "]+) ([^ "]+)" (\d{3}) (\d+|-)'
+)
+_LOG_GROUPS = "['addr','logname','usr','dd','mon','yyyy','hh','mi','ss','sgn','oh','om','method','uri','proto','status','bytes']"
+_MONTHS_SQL = "['Jan','Feb','Mar','Apr','May','Jun','Jul','Aug','Sep','Oct','Nov','Dec']"
+
+
+def _log_rows_sql(tail: str, extra_groups: str = "") -> str:
+    groups = _LOG_GROUPS if not extra_groups else _LOG_GROUPS[:-1] + "," + extra_groups + "]"
+    return f"""
+SELECT g.addr AS addr, g.logname AS logname, g.usr AS "user",
+  (try_strptime(g.yyyy || '-' || lpad(CAST(list_position({_MONTHS_SQL}, g.mon) AS VARCHAR), 2, '0') || '-' || g.dd
+      || ' ' || g.hh || ':' || g.mi || ':' || g.ss, '%Y-%m-%d %H:%M:%S')
+   - to_seconds(CASE WHEN g.sgn = '-' THEN -1 ELSE 1 END
+                * (CAST(g.oh AS INTEGER) * 3600 + CAST(g.om AS INTEGER) * 60))) AT TIME ZONE 'UTC' AS ts,
+  g.method AS method, g.uri AS uri, g.proto AS proto, CAST(g.status AS INTEGER) AS status,
+  CASE WHEN g.bytes = '-' THEN NULL ELSE TRY_CAST(g.bytes AS INTEGER) END AS bytes{{extra}}
+FROM (SELECT regexp_extract(line, '{_LOG_RE}{tail}', {groups}) AS g
+      FROM access_log WHERE regexp_matches(line, '{_LOG_RE}{tail}'))
+"""
+
+
+_COMMON_ROWS = _log_rows_sql(r"(?: .*)?$").replace("{extra}", "")
+LOAD_COMMON_LOG_SQL = f"SELECT * FROM ({_COMMON_ROWS}) WHERE ts IS NOT NULL"
+LOAD_COMBINED_LOG_SQL = (
+    "SELECT * FROM ("
+    + _log_rows_sql(r' "([^"]*)" "(.*)"$', "'referer','useragent'").replace(
+        "{extra}", ", g.referer AS referer, g.useragent AS useragent"
+    )
+    + ") WHERE ts IS NOT NULL"
+)
+
+DAILY_UNIQUE_VISITORS_SQL = f"""
+SELECT CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day, count(DISTINCT addr) AS visitors
+FROM ({LOAD_COMMON_LOG_SQL}) GROUP BY 1
+"""
+
+HOURLY_STATUS_COUNTS_SQL = f"""
+SELECT date_trunc('hour', ts AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS hour, status,
+       count(*) AS requests, sum(CAST(bytes AS BIGINT)) AS bytes
+FROM ({LOAD_COMMON_LOG_SQL}) GROUP BY 1, 2
+"""
+
+TOP_URIS_BY_DAY_SQL = f"""
+SELECT day, CAST(rank AS INTEGER) AS rank, uri, requests FROM (
+  SELECT day, uri, requests, row_number() OVER (PARTITION BY day ORDER BY requests DESC, uri) AS rank
+  FROM (SELECT CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day, uri, count(*) AS requests
+        FROM ({LOAD_COMMON_LOG_SQL}) GROUP BY 1, 2)
+) WHERE rank <= 10
+"""
+
+VISITOR_SESSIONS_SQL = f"""
+WITH e AS (
+  SELECT addr, ts, CASE WHEN lag(ts) OVER (PARTITION BY addr ORDER BY ts) IS NULL
+      OR ts - lag(ts) OVER (PARTITION BY addr ORDER BY ts) > INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS new
+  FROM ({LOAD_COMMON_LOG_SQL})
+), s AS (SELECT addr, ts, sum(new) OVER (PARTITION BY addr ORDER BY ts ROWS UNBOUNDED PRECEDING) AS sid FROM e)
+SELECT addr, min(ts) AS session_start, max(ts) AS session_end, count(*) AS requests FROM s GROUP BY addr, sid
+"""
+
+COMPARE_MONTHLY_TRAFFIC_SQL = f"""
+WITH d AS ({DAILY_UNIQUE_VISITORS_SQL})
+SELECT a.day AS day_a, a.visitors AS visitors_a, b.day AS day_b, b.visitors AS visitors_b
+FROM d a JOIN d b ON day(a.day) = day(b.day)
+WHERE strftime(a.day, '%Y-%m') = '2023-07' AND strftime(b.day, '%Y-%m') = '2023-08'
+  AND a.visitors > {TRAFFIC_THRESHOLD} AND b.visitors > {TRAFFIC_THRESHOLD}
+ORDER BY day_a, day_b LIMIT {TRAFFIC_PAIRS}
+"""
+
+_SERVICE_RE = (
+    r"(Request|Response)([ \t\n\x0B\f\r]+[0-9A-Za-z_]+)([ \t\n\x0B\f\r]+[0-9]+)"
+    r"([ \t\n\x0B\f\r]+[0-9][0-9]/[0-9][0-9]/[0-9][0-9][ \t\n\x0B\f\r]+"
+    r"[0-9][0-9]:[0-9][0-9]:[0-9][0-9]:[0-9][0-9][0-9][ \t\n\x0B\f\r]+CST)"
+)
+
+LOAD_SERVICE_LOG_SQL = f"""
+SELECT g.type AS type, g.service_name AS service_name, g.req_id AS req_id, g.datetime AS datetime
+FROM (SELECT regexp_extract(line, '{_SERVICE_RE}', ['type','service_name','req_id','datetime']) AS g
+      FROM service_log WHERE regexp_matches(line, '{_SERVICE_RE}'))
+"""
+
+FILTER_SERVICE_LOG_LINES_SQL = f"SELECT line FROM service_log WHERE regexp_full_match(line, '{_SERVICE_RE}')"
+
+_WS_TRIM = "regexp_replace({c}, '^[ \\t\\n\\x0B\\f\\r]+|[ \\t\\n\\x0B\\f\\r]+$', '', 'g')"
+
+SERVICE_RESPONSE_TIMES_SQL = f"""
+WITH e AS (
+  SELECT type, {_WS_TRIM.format(c='service_name')} AS service,
+    TRY_CAST({_WS_TRIM.format(c='req_id')} AS BIGINT) AS req_id,
+    regexp_extract({_WS_TRIM.format(c='datetime')},
+      '^([0-9]{{2}})/([0-9]{{2}})/([0-9]{{2}})[ \\t\\n\\x0B\\f\\r]+([0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}):([0-9]{{3}})',
+      ['mo','dd','yy','hms','ms']) AS d
+  FROM ({LOAD_SERVICE_LOG_SQL})
+), t AS (
+  SELECT type, service, req_id,
+    (try_strptime('20' || d.yy || '-' || d.mo || '-' || d.dd || ' ' || d.hms || '.' || d.ms, '%Y-%m-%d %H:%M:%S.%g')
+     + INTERVAL 6 HOUR) AT TIME ZONE 'UTC' AS ts
+  FROM e
+), p AS (
+  SELECT service, req_id, min(ts) FILTER (WHERE type = 'Request') AS request_ts,
+         min(ts) FILTER (WHERE type = 'Response') AS response_ts
+  FROM t WHERE req_id IS NOT NULL AND ts IS NOT NULL GROUP BY service, req_id
+)
+SELECT service, req_id, request_ts, epoch_ms(response_ts) - epoch_ms(request_ts) AS elapsed_ms
+FROM p WHERE request_ts IS NOT NULL AND response_ts IS NOT NULL
+"""

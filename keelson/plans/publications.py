@@ -157,3 +157,88 @@ def titles_in_all_topics_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined.select("document_title", F.explode(F.sequence(F.lit(1), product.cast("int"))).alias("_i")).select(
         "document_title"
     )
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) over the raw ``publication_lines`` and ``library_export_lines`` tables.
+
+# Fields split at separators outside double quotes, then unquoted with "" read as ".
+_FIELD_RE = '(?:^|;)("(?:[^"]|"")*"|[^;"]*|[^;]*)'
+_UNQUOTE = (
+    "NULLIF(CASE WHEN length({f}) >= 2 AND starts_with({f}, '\"') AND ends_with({f}, '\"') "
+    "THEN replace({f}[2:-2], '\"\"', '\"') ELSE {f} END, '')"
+)
+
+
+def _field(i: int) -> str:
+    return _UNQUOTE.format(f=f"f[{i}]")
+
+
+LOAD_PUBLICATIONS_SQL = f"""
+SELECT source,
+  CASE WHEN regexp_full_match({_field(1)}, '[+-]?[0-9]+') THEN TRY_CAST({_field(1)} AS INTEGER) END AS id,
+  {_field(2)} AS title, {_field(3)} AS abstract, {_field(4)} AS status, {_field(5)} AS year,
+  {_field(6)} AS authors, {_field(7)} AS url_doi, {_field(8)} AS publisher, {_field(9)} AS search_topic
+FROM (SELECT source, regexp_extract_all(line, '{_FIELD_RE}', 1) AS f
+      FROM publication_lines WHERE line <> '{';'.join(['id', 'title', 'abstract', 'status', 'year', 'authors', 'url_doi', 'publisher', 'search_topic'])}')
+"""
+
+COUNT_PUBLICATIONS_SQL = f"SELECT count(*) AS publications FROM ({LOAD_PUBLICATIONS_SQL})"
+
+_STUDY_MATCH = " OR ".join(
+    f"coalesce(contains(title, ' {p} '), false) OR coalesce(contains(abstract, ' {p} '), false)" for p in STUDY_PHRASES
+)
+
+SCREEN_PUBLICATIONS_SQL = f"SELECT id, title FROM ({LOAD_PUBLICATIONS_SQL}) WHERE {_STUDY_MATCH}"
+SCREEN_PUBLICATION_ABSTRACTS_SQL = f"SELECT id, abstract FROM ({LOAD_PUBLICATIONS_SQL}) WHERE {_STUDY_MATCH}"
+
+PUBLICATION_IDS_BY_AUTHORS_SQL = f"""
+SELECT authors, list(id ORDER BY id ASC NULLS FIRST) AS ids FROM ({LOAD_PUBLICATIONS_SQL}) GROUP BY authors
+"""
+
+
+def _element_sql(tag: str) -> str:
+    return (
+        f"CASE WHEN regexp_matches(record, '(?s)<{tag}>.*?</{tag}>') "
+        f"THEN regexp_extract(record, '(?s)<{tag}>(.*?)</{tag}>', 1) END"
+    )
+
+
+XML_RECORDS_TO_TSV_SQL = f"""
+SELECT {_element_sql('title')} AS title, {_element_sql('abstract')} AS abstract,
+  CASE WHEN regexp_full_match({_element_sql('year')}, '[+-]?[0-9]+') THEN TRY_CAST({_element_sql('year')} AS INTEGER) END AS year,
+  {_element_sql('publisher')} AS publisher
+FROM pub_records_xml
+"""
+
+_TITLES_SQL = """
+SELECT NULLIF(CASE WHEN length(f) >= 2 AND starts_with(f, '"') AND ends_with(f, '"')
+  THEN replace(f[2:-2], '""', '"') ELSE f END, '') AS document_title
+FROM (SELECT regexp_extract(line, '^("(?:[^"]|"")*"|[^,"]*|[^,]*)', 1) AS f
+      FROM library_export_lines WHERE NOT starts_with(line, 'Document Title,'))
+"""
+
+
+def _topic_sql(phrases) -> str:
+    return "(" + " OR ".join(f"coalesce(contains(document_title, ' {p} '), false)" for p in phrases) + ")"
+
+
+PUBLICATIONS_BY_TOPIC_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS topic, document_title FROM ({_TITLES_SQL}) WHERE {_topic_sql(ps)}" for t, ps in STUDY_TOPICS.items()
+)
+
+TITLES_IN_ALL_TOPICS_SQL = (
+    f"SELECT DISTINCT document_title FROM ({_TITLES_SQL}) WHERE "
+    + " AND ".join(_topic_sql(ps) for ps in STUDY_TOPICS.values())
+)
+
+TITLES_IN_ALL_TOPICS_JOIN_SQL = f"""
+WITH t AS ({_TITLES_SQL}),
+q AS (SELECT document_title FROM t WHERE {_topic_sql(STUDY_TOPICS['qos'])}),
+p AS (SELECT document_title FROM t WHERE {_topic_sql(STUDY_TOPICS['policy'])}),
+s AS (SELECT document_title FROM t WHERE {_topic_sql(STUDY_TOPICS['services'])})
+SELECT t.document_title FROM t
+JOIN q ON t.document_title = q.document_title
+JOIN p ON t.document_title = p.document_title
+JOIN s ON t.document_title = s.document_title
+"""
