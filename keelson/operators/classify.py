@@ -1,7 +1,9 @@
-"""Text classification with Spark ML: hashed word and bigram features, IDF, logistic regression.
+"""Text classification with Spark ML: hashed word and bigram features per text column, IDF
+weights and logistic regression.
 
 Tokenizing, hashing and fitting all run as Spark jobs over the partitioned training rows, so
-the training set never passes through one machine.
+the training set never passes through one machine. Each text column gets its own feature
+block, so a word can weigh differently in a title than in an abstract.
 """
 
 from __future__ import annotations
@@ -10,36 +12,47 @@ from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IDF, HashingTF, NGram, RegexTokenizer, VectorAssembler
+from pyspark.ml.feature import IDF, HashingTF, NGram, RegexTokenizer, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-TEXT_COL = "_text"
 
-
-def _with_text(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    return df.withColumn(TEXT_COL, F.concat_ws(" ", *[F.coalesce(F.col(c), F.lit("")) for c in cols]))
+def _column_stages(col: str, features: int, bigrams: bool) -> tuple[list, list[str]]:
+    filled = SQLTransformer(statement=f"SELECT *, coalesce({col}, '') AS _{col}_text FROM __THIS__")
+    words = RegexTokenizer(inputCol=f"_{col}_text", outputCol=f"_{col}_w", pattern="\\W+", minTokenLength=1)
+    stages = [filled, words, HashingTF(inputCol=f"_{col}_w", outputCol=f"_{col}_tf", numFeatures=features, binary=True)]
+    stages.append(IDF(inputCol=f"_{col}_tf", outputCol=f"_{col}_idf"))
+    outputs = [f"_{col}_idf"]
+    if bigrams:
+        stages += [
+            NGram(n=2, inputCol=f"_{col}_w", outputCol=f"_{col}_b"),
+            HashingTF(inputCol=f"_{col}_b", outputCol=f"_{col}_btf", numFeatures=features, binary=True),
+        ]
+        outputs.append(f"_{col}_btf")
+    return stages, outputs
 
 
 def fit_text_classifier(
-    train: DataFrame, text_cols: Sequence[str], label: str = "label", features: int = 1 << 18, reg: float = 0.01
+    train: DataFrame,
+    text_cols: Sequence[str],
+    label: str = "label",
+    features: int = 1 << 16,
+    reg: float = 0.01,
+    bigram_cols: Sequence[str] = ("title",),
 ) -> PipelineModel:
     """Fit a binary classifier of ``label`` (0 or 1) from the text of ``text_cols``."""
-    stages = [
-        RegexTokenizer(inputCol=TEXT_COL, outputCol="_words", pattern="\\W+", toLowercase=True, minTokenLength=2),
-        NGram(n=2, inputCol="_words", outputCol="_bigrams"),
-        HashingTF(inputCol="_words", outputCol="_tf1", numFeatures=features),
-        HashingTF(inputCol="_bigrams", outputCol="_tf2", numFeatures=features),
-        IDF(inputCol="_tf1", outputCol="_idf1"),
-        IDF(inputCol="_tf2", outputCol="_idf2"),
-        VectorAssembler(inputCols=["_idf1", "_idf2"], outputCol="_features"),
-        LogisticRegression(featuresCol="_features", labelCol=label, regParam=reg, maxIter=100),
-    ]
-    return Pipeline(stages=stages).fit(_with_text(train, text_cols))
-
-
-def score_text(model: PipelineModel, df: DataFrame, text_cols: Sequence[str] = ("title", "abstract")) -> DataFrame:
+    stages: list = []
+    blocks: list[str] = []
+    for col in text_cols:
+        s, outs = _column_stages(col, features, col in bigram_cols)
+        stages += s
+        blocks += outs
+    stages.append(VectorAssembler(inputCols=blocks, outputCol="_features"))
+    stages.append(LogisticRegression(featuresCol="_features", labelCol=label, regParam=reg, maxIter=100))
+    return Pipeline(stages=stages).fit(train)
+
+
+def score_text(model: PipelineModel, df: DataFrame) -> DataFrame:
     """Add ``score``, the predicted probability of label 1, to ``df``'s columns."""
-    scored = model.transform(_with_text(df, text_cols))
+    scored = model.transform(df)
     return scored.select(*df.columns, vector_to_array("probability")[1].alias("score"))
