@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.functions import char_length
@@ -91,8 +91,6 @@ def bin_posts_job(binned: DataFrame, out_dir: str, bins=None) -> dict[str, int]:
     The counts are gathered during the single write with ``observe``, so the input is read
     once.
     """
-    from pyspark.sql import Observation
-
     names = bins or [f"{t}-tag" for t in BIN_TAGS] + [f"{k}-post" for k in BODY_KEYWORDS]
     obs = Observation("bin_counts")
     observed = binned.observe(obs, *[F.count_if(F.col("bin") == n).alias(n) for n in names])
@@ -136,3 +134,88 @@ def comment_stats_by_post_bin(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("comment_count"),
         (F.sum("chars") / F.sum("n")).cast("double").alias("avg_length"),
     )
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) over the raw ``post_dump`` table. The SQL decodes the named entities
+# and the line-break references, which are the ones the dumps use.
+
+
+def _attr_sql(name: str) -> str:
+    return f"regexp_extract_all(line, '[ \\t\\n\\x0B\\f\\r]{name}=\"([^\"]*)\"', 1)[-1]"
+
+
+# Entities and their SQL replacement text; &amp; comes last so text is decoded only once.
+_ENTITIES_SQL = [
+    ("&lt;", "'<'"),
+    ("&gt;", "'>'"),
+    ("&quot;", "chr(34)"),
+    ("&apos;", "chr(39)"),
+    ("&#xA;", "chr(10)"),
+    ("&#xD;", "chr(13)"),
+    ("&#x9;", "chr(9)"),
+    ("&amp;", "'&'"),
+]
+
+
+def _unescape_sql(expr: str) -> str:
+    out = expr
+    for entity, replacement in _ENTITIES_SQL:
+        out = f"replace({out}, '{entity}', {replacement})"
+    return out
+
+
+def _int_sql(name: str, typ: str) -> str:
+    a = _attr_sql(name)
+    return f"CASE WHEN regexp_full_match({a}, '[+-]?[0-9]+') THEN TRY_CAST({a} AS {typ}) END"
+
+
+PARSE_POST_DUMP_SQL = f"""
+SELECT {_int_sql('Id', 'BIGINT')} AS id, {_int_sql('PostTypeId', 'INTEGER')} AS post_type_id,
+  {_int_sql('ParentId', 'BIGINT')} AS parent_id,
+  CASE WHEN regexp_full_match({_attr_sql('CreationDate')}, '\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:[0-5]\\d\\.\\d{{3}}')
+       THEN try_strptime({_attr_sql('CreationDate')}, '%Y-%m-%dT%H:%M:%S.%g') END AS creation_date,
+  {_int_sql('Score', 'INTEGER')} AS score, {_unescape_sql(_attr_sql('Body'))} AS body,
+  {_int_sql('OwnerUserId', 'BIGINT')} AS owner_user_id, {_unescape_sql(_attr_sql('Title'))} AS title,
+  {_unescape_sql(_attr_sql('Tags'))} AS tags
+FROM post_dump WHERE starts_with(trim(line), '<row') AND ends_with(trim(line), '/>')
+"""
+_POSTS_WITH_LINE_SQL = PARSE_POST_DUMP_SQL.replace(" AS tags\n", " AS tags, line\n")
+
+_LINKED_SQL = f"""
+SELECT *, split_part(NULLIF(regexp_extract(lower(body), '"(http://en\\.wikipedia\\.org[^"]*)"', 1), ''), '#', 1) AS link
+FROM ({_POSTS_WITH_LINE_SQL})
+"""
+
+FIRST_WIKIPEDIA_LINK_SQL = f"SELECT id, link FROM ({_LINKED_SQL}) WHERE link IS NOT NULL"
+
+_POSTINGS_SQL = f"""
+SELECT link, id FROM ({_LINKED_SQL})
+WHERE link IS NOT NULL AND id IS NOT NULL AND post_type_id IS DISTINCT FROM 1
+"""
+
+WIKIPEDIA_LINK_INDEX_SQL = f"SELECT link, list(id ORDER BY id) AS post_ids FROM ({_POSTINGS_SQL}) GROUP BY link"
+
+TOP_WIKIPEDIA_LINKS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY posts DESC, link) AS INTEGER) AS rank, link, posts
+FROM (SELECT link, count(*) AS posts FROM ({_POSTINGS_SQL}) GROUP BY link)
+ORDER BY posts DESC, link LIMIT 20
+"""
+
+BIN_POSTS_BY_TAG_SQL = f"""
+WITH p AS ({_POSTS_WITH_LINE_SQL} AND {_attr_sql('Tags')} IS NOT NULL)
+SELECT lower(t) || '-tag' AS bin, id, line
+FROM (SELECT id, line, unnest(regexp_extract_all(tags, '<([^>]*)>', 1)) AS t FROM p)
+WHERE lower(t) IN ({", ".join(f"'{t}'" for t in BIN_TAGS)})
+UNION ALL
+SELECT 'hadoop-post' AS bin, id, line FROM p WHERE coalesce(contains(lower(body), 'hadoop'), false)
+"""
+
+POST_BIN_COUNTS_SQL = f"SELECT bin, count(*) AS row_count FROM ({BIN_POSTS_BY_TAG_SQL}) GROUP BY bin"
+
+COMMENT_STATS_BY_POST_BIN_SQL = f"""
+WITH b AS (SELECT DISTINCT bin, id AS post_id FROM ({BIN_POSTS_BY_TAG_SQL})),
+c AS (SELECT post_id, count(*) AS n, sum(length(text)) AS chars FROM forum_comments WHERE text IS NOT NULL GROUP BY post_id)
+SELECT bin, CAST(coalesce(sum(n), 0) AS BIGINT) AS comment_count, sum(chars) / sum(n) AS avg_length
+FROM b LEFT JOIN c USING (post_id) GROUP BY bin
+"""

@@ -57,10 +57,13 @@ def dated_comments(comments: DataFrame, require_author: bool = True, require_tex
     return out
 
 
-def _attribute(line, name: str):
-    # Attributes are name="value" pairs preceded by whitespace; the last repeat wins.
-    values = F.regexp_extract_all(line, F.lit(f'\\s{name}="([^"]*)"'), 1)
-    return F.try_element_at(values, F.lit(-1))
+_ATTRIBUTE_RE = '\\s([A-Za-z_:][-A-Za-z0-9_:.]*)="([^"]*)"'
+
+
+def _attribute(names, values, name: str):
+    """The value of attribute ``name``; when it repeats, the last one wins."""
+    hits = F.filter(F.arrays_zip(names.alias("n"), values.alias("v")), lambda p: p["n"] == name)
+    return F.try_element_at(hits, F.lit(-1))["v"]
 
 
 def is_row_line(line_col: str = "line"):
@@ -75,11 +78,16 @@ def parse_post_dump(lines: DataFrame, line_col: str = "line", keep_line: bool =
     Non-row lines are skipped; values are XML-unescaped but not trimmed; a missing attribute
     or an unparseable number or date gives null.
     """
-    rows = lines.filter(is_row_line(line_col))
     line = F.col(line_col)
+    # Attribute names and values of the whole line, in two regex passes.
+    rows = lines.filter(is_row_line(line_col)).select(
+        "*",
+        F.regexp_extract_all(line, F.lit(_ATTRIBUTE_RE), 1).alias("_names"),
+        F.regexp_extract_all(line, F.lit(_ATTRIBUTE_RE), 2).alias("_values"),
+    )
     cols = []
     for attr, name, typ in POST_ATTRIBUTES:
-        raw = _attribute(line, attr)
+        raw = _attribute(F.col("_names"), F.col("_values"), attr)
         if typ == "string":
             value = xml_unescape(raw)
         elif typ == "timestamp_ntz":

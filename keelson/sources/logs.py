@@ -35,9 +35,19 @@ def _month_number(abbrev):
     return F.array_position(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), abbrev).cast("int")
 
 
+# Separator placed between captured groups; it cannot occur in a log line.
+_SEP = "\u0001"
+
+
 def _log_fields(line, pattern: str, with_combined: bool):
+    """Columns of a matching line. One regex pass rewrites the line as its groups joined by a
+    separator, and a split turns that into an array, instead of one regex run per field."""
+    n_groups = 19 if with_combined else 17
+    template = _SEP.join(f"${i}" for i in range(1, n_groups + 1))
+    groups = F.split(F.regexp_replace(line, pattern, template), _SEP)
+
     def g(i):
-        return F.regexp_extract(line, pattern, i)
+        return groups[i - 1]
 
     def num(i):
         return g(i).try_cast("int")

@@ -2,7 +2,7 @@
 
 import pytest
 
-from keelson.plans import corpus, forum, forum_joins, logs, prices, publications
+from keelson.plans import corpus, forum, forum_joins, logs, posts, prices, publications
 from tests.conftest import as_sorted_rows
 
 CASES = [
@@ -58,6 +58,13 @@ CASES = [
     (corpus.screening_tally, corpus.SCREENING_TALLY_SQL),
     (corpus.facet_crosstab, corpus.FACET_CROSSTAB_SQL),
     (corpus.facet_trend, corpus.FACET_TREND_SQL),
+    (posts.parse_post_dump, posts.PARSE_POST_DUMP_SQL),
+    (posts.first_wikipedia_link, posts.FIRST_WIKIPEDIA_LINK_SQL),
+    (posts.wikipedia_link_index, posts.WIKIPEDIA_LINK_INDEX_SQL),
+    (posts.top_wikipedia_links, posts.TOP_WIKIPEDIA_LINKS_SQL),
+    (posts.bin_posts_by_tag, posts.BIN_POSTS_BY_TAG_SQL),
+    (posts.post_bin_counts, posts.POST_BIN_COUNTS_SQL),
+    (posts.comment_stats_by_post_bin, posts.COMMENT_STATS_BY_POST_BIN_SQL),
 ]
 
 
