@@ -48,6 +48,15 @@ def load_common_log_counted(spark: SparkSession, data_dir: str) -> tuple[DataFra
     return logsrc.load_common_log(lines), obs
 
 
+def access_log_parse_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines read, parsed and skipped by the Common Log Format loader, as one row."""
+    lines = access_lines(spark, data_dir)
+    skipped = logsrc.count_rejected(lines)
+    return lines.agg(F.count(F.lit(1)).alias("lines"), skipped.alias("skipped_lines")).select(
+        "lines", (F.col("lines") - F.col("skipped_lines")).alias("parsed_lines"), "skipped_lines"
+    )
+
+
 def load_combined_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Combined Log Format lines as eleven columns, also stored as tab-separated text."""
     rows = logsrc.load_combined_log(access_lines(spark, data_dir))
@@ -198,6 +207,12 @@ LOAD_COMBINED_LOG_SQL = (
     + ") WHERE ts IS NOT NULL"
 )
 
+ACCESS_LOG_PARSE_SUMMARY_SQL = f"""
+SELECT (SELECT count(*) FROM access_log) AS lines, count(*) AS parsed_lines,
+       (SELECT count(*) FROM access_log) - count(*) AS skipped_lines
+FROM ({LOAD_COMMON_LOG_SQL})
+"""
+
 DAILY_UNIQUE_VISITORS_SQL = f"""
 SELECT CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day, count(DISTINCT addr) AS visitors
 FROM ({LOAD_COMMON_LOG_SQL}) GROUP BY 1
@@ -222,7 +237,7 @@ WITH e AS (
   SELECT addr, ts, CASE WHEN lag(ts) OVER (PARTITION BY addr ORDER BY ts) IS NULL
       OR ts - lag(ts) OVER (PARTITION BY addr ORDER BY ts) > INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS new
   FROM ({LOAD_COMMON_LOG_SQL})
-), s AS (SELECT addr, ts, sum(new) OVER (PARTITION BY addr ORDER BY ts ROWS UNBOUNDED PRECEDING) AS sid FROM e)
+), s AS (SELECT addr, ts, sum(new) OVER (PARTITION BY addr ORDER BY ts RANGE UNBOUNDED PRECEDING) AS sid FROM e)
 SELECT addr, min(ts) AS session_start, max(ts) AS session_end, count(*) AS requests FROM s GROUP BY addr, sid
 """
 
