@@ -9,11 +9,7 @@ from keelson.functions.text import as_col
 
 # The forum export format: yyyy-MM-dd'T'HH:mm:ss.SSS, wall-clock time without a zone.
 ISO_MILLIS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS"
-_ISO_MILLIS_RE = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):([0-5]\d)\.(\d{3})$"
-
-
-def _group(c: Column, pattern: str, i: int, to: str = "int") -> Column:
-    return F.regexp_extract(c, pattern, i).try_cast(to)
+_ISO_MILLIS_RE = r"\A\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:[0-5]\d\.\d{3}\z"
 
 
 def parse_iso_millis(col) -> Column:
@@ -24,13 +20,16 @@ def parse_iso_millis(col) -> Column:
     session time zone.
     """
     c = as_col(col)
-    p = _ISO_MILLIS_RE
-    seconds = F.concat_ws(".", F.regexp_extract(c, p, 6), F.regexp_extract(c, p, 7)).try_cast("decimal(16,6)")
+    # Once the shape is checked, one split yields year, month, day, hour, minute, second, millis.
+    parts = F.split(c, "[-T:.]")
+
+    def part(i):
+        return F.get(parts, i).try_cast("int")
+
+    seconds = F.concat_ws(".", F.get(parts, 5), F.get(parts, 6)).try_cast("decimal(16,6)")
     return F.when(
-        c.rlike(p),
-        F.try_make_timestamp_ntz(
-            _group(c, p, 1), _group(c, p, 2), _group(c, p, 3), _group(c, p, 4), _group(c, p, 5), seconds
-        ),
+        c.rlike(_ISO_MILLIS_RE),
+        F.try_make_timestamp_ntz(part(0), part(1), part(2), part(3), part(4), seconds),
     )
 
 

@@ -2,8 +2,9 @@
 
 One hash of a key picks a word; ``hashes`` further hashes pick bits inside it. Building is a
 ``groupBy(word).agg(bit_or(mask))`` over the keys, so the filter is made in parallel and
-merges like any aggregate. Probing is a join against the filter table, which is bounded by
-``words`` rows whatever the data size, and so is safe to broadcast; then a mask test.
+merges like any aggregate. For probing, the table becomes one dense array of ``words`` longs
+(a scalar subquery whose size is fixed by the parameters, not by the data), and the test is a
+filter expression: an array lookup and a mask comparison.
 Keys are cast to ``long`` first because ``xxhash64`` depends on the input type.
 """
 
@@ -56,9 +57,28 @@ def build_filter(keys: DataFrame, key: str, words: int, hashes: int) -> DataFram
     )
 
 
+def dense_bits(bloom: DataFrame, words: int) -> Column:
+    """The filter as one array of ``words`` longs, evaluated once as a scalar subquery.
+
+    Its size is fixed by the filter parameters, so it can be shipped with every task.
+    """
+    as_map = bloom.agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("m"))
+    index = F.sequence(F.lit(0).cast("long"), F.lit(words - 1).cast("long"))
+    dense = F.transform(index, lambda i: F.coalesce(F.col("m")[i], F.lit(0).cast("long")))
+    return as_map.select(dense.alias("bits")).scalar()
+
+
+def might_contain_expr(key, bits: Column, words: int, hashes: int) -> Column:
+    """True when ``key`` may be in the filter whose dense bit array is ``bits``."""
+    k = F.col(key) if isinstance(key, str) else key
+    mask = _mask(k, hashes)
+    word = F.try_element_at(bits, (_word(k, words) + 1).cast("int"))
+    return k.isNotNull() & (word.bitwiseAND(mask) == mask)
+
+
 def might_contain(df: DataFrame, key: str, bloom: DataFrame, words: int, hashes: int) -> DataFrame:
-    """Rows of ``df`` whose key may be in the filter (no false negatives)."""
-    k = F.col(key)
-    probed = df.filter(k.isNotNull()).withColumn("_w", _word(k, words)).withColumn("_m", _mask(k, hashes))
-    hit = probed.join(F.broadcast(bloom), F.col("_w") == F.col("word"), "inner")
-    return hit.filter((F.col("bits").bitwiseAND(F.col("_m"))) == F.col("_m")).select(*df.columns)
+    """Rows of ``df`` whose key may be in the filter (no false negatives).
+
+    The probe is a plain filter, so Catalyst keeps it next to the scan, ahead of any join.
+    """
+    return df.filter(might_contain_expr(key, dense_bits(bloom, words), words, hashes))

@@ -30,12 +30,16 @@ def _null_columns(df: DataFrame, like: DataFrame) -> DataFrame:
     return df.select(*df.columns, *[F.lit(None).cast(t).alias(n) for n, t in like.dtypes])
 
 
-def join_pairs(left: DataFrame, right: DataFrame, left_key: str, right_key: str, how: str) -> DataFrame:
+def join_pairs(
+    left: DataFrame, right: DataFrame, left_key: str, right_key: str, how: str, strategy: str | None = "shuffle_merge"
+) -> DataFrame:
     """Join two prefixed record sets on ``left_key = right_key``.
 
     ``how`` is ``inner``, ``left``, ``right``, ``full`` or ``unmatched``; the last keeps only the
     rows of both sides that have no partner (a symmetric anti join, not ``left_anti``).
-    Output columns are the left columns then the right columns.
+    Output columns are the left columns then the right columns. ``strategy`` is a join hint
+    for the pairing join; the default shuffles both sides on the key (a reduce-side join),
+    whose hot keys adaptive execution can split. Pass None to let the optimizer choose.
     """
     if how not in JOIN_TYPES:
         raise ValueError(f"unknown join type {how!r}; expected one of {JOIN_TYPES}")
@@ -43,6 +47,9 @@ def join_pairs(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
     right = right.filter(F.col(right_key).isNotNull())
     cols = left.columns + right.columns
 
+    def hinted(df: DataFrame) -> DataFrame:
+        return df.hint(strategy) if strategy else df
+
     def right_keys():
         return right.select(F.col(right_key).alias("_k")).distinct()
 
@@ -58,16 +65,16 @@ def join_pairs(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
         return lone.select(*[F.lit(None).cast(t).alias(n) for n, t in left.dtypes], *right.columns).select(*cols)
 
     if how == "inner":
-        return left.join(right, F.col(left_key) == F.col(right_key), "inner").select(*cols)
+        return left.join(hinted(right), F.col(left_key) == F.col(right_key), "inner").select(*cols)
     if how == "unmatched":
         return left_only().unionByName(right_only())
     # The preserved large side goes first in a left outer join so its hot keys can be split.
-    right_outer = right.join(left, F.col(left_key) == F.col(right_key), "left").select(*cols)
+    right_outer = right.join(hinted(left), F.col(left_key) == F.col(right_key), "left").select(*cols)
     if how == "right":
         return right_outer
     if how == "full":
         return right_outer.unionByName(left_only())
-    inner = left.join(right, F.col(left_key) == F.col(right_key), "inner").select(*cols)
+    inner = left.join(hinted(right), F.col(left_key) == F.col(right_key), "inner").select(*cols)
     return inner.unionByName(left_only())
 
 

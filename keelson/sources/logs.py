@@ -11,9 +11,10 @@ from keelson.functions.dates import instant_from_wall_clock
 # English month abbreviations of the log time stamp, in calendar order.
 MONTH_ABBREVIATIONS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
 
+_MONTHS_RE = "(" + "|".join(MONTH_ABBREVIATIONS) + ")"
 _COMMON_PREFIX = (
     r'^([^ ]+) ([^ ]+) ([^ ]+) '  # host, ident, user
-    r'\[(\d{2})/([A-Za-z]{3})/(\d{4}):(\d{2}):(\d{2}):(\d{2}) ([+-])(\d{2})(\d{2})\] '  # time
+    r'\[(\d{2})/' + _MONTHS_RE + r'/(\d{4}):(\d{2}):(\d{2}):(\d{2}) ([+-])(\d{2})(\d{2})\] '  # time
     r'"([^ "]+) ([^ "]+) ([^ "]+)" '  # request
     r'(\d{3}) (\d+|-)'  # status, bytes
 )
@@ -31,31 +32,38 @@ SERVICE_FIELDS = ["type", "service_name", "req_id", "datetime"]
 CST_OFFSET_SECONDS = -6 * 3600
 
 
-def _month_number(abbrev):
-    return F.array_position(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), abbrev).cast("int")
+# The bracketed time stamp and its pattern; the offset is part of the text, so the parsed
+# instant does not depend on the session time zone.
+_TIME_RE = r"^[^ ]+ [^ ]+ [^ ]+ \[([^\]]*)\]"
+LOG_TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
+
+
+def _log_time(line):
+    """The instant of a log line's bracketed time; null when it names no valid date-time."""
+    return F.try_to_timestamp(F.regexp_extract(line, _TIME_RE, 1), F.lit(LOG_TIME_FORMAT))
 
 
 # Separator placed between captured groups; it cannot occur in a log line.
 _SEP = "\u0001"
 
 
-def _log_fields(line, pattern: str, with_combined: bool):
-    """Columns of a matching line. One regex pass rewrites the line as its groups joined by a
-    separator, and a split turns that into an array, instead of one regex run per field."""
+def _groups(line, pattern: str, with_combined: bool):
+    """The capture groups of a matching line as an array, from one regex pass: the line is
+    rewritten as its groups joined by a separator, then split."""
     n_groups = 19 if with_combined else 17
     template = _SEP.join(f"${i}" for i in range(1, n_groups + 1))
-    groups = F.split(F.regexp_replace(line, pattern, template), _SEP)
+    return F.split(F.regexp_replace(line, pattern, template), _SEP)
+
+
+def _log_fields(groups, ts, with_combined: bool):
+    """Typed columns from the group array of :func:`_groups` and the parsed time ``ts``."""
 
     def g(i):
-        return groups[i - 1]
+        return F.get(groups, i - 1)
 
     def num(i):
         return g(i).try_cast("int")
 
-    sign = F.when(g(10) == "-", F.lit(-1)).otherwise(F.lit(1))
-    offset = sign * (num(11) * 3600 + num(12) * 60)
-    month = _month_number(g(5))
-    ts = instant_from_wall_clock(num(6), F.nullif(month, F.lit(0)), num(4), num(7), num(8), num(9), offset)
     cols = [
         g(1).alias("addr"),
         g(2).alias("logname"),
@@ -74,9 +82,14 @@ def _log_fields(line, pattern: str, with_combined: bool):
 
 def _load(lines: DataFrame, pattern: str, with_combined: bool, line_col: str) -> DataFrame:
     line = F.col(line_col)
-    parsed = lines.filter(line.rlike(pattern)).select(*_log_fields(line, pattern, with_combined))
+    # The group array is its own projection, so the regex runs once per line rather than
+    # once per field.
     # A well-formed line can still name an impossible date; such lines are skipped too.
-    return parsed.filter(F.col("ts").isNotNull())
+    matched = lines.filter(line.rlike(pattern)).select(line.alias("_line"), _log_time(line).alias("_ts"))
+    groups = matched.filter(F.col("_ts").isNotNull()).select(
+        _groups(F.col("_line"), pattern, with_combined).alias("_g"), "_ts"
+    )
+    return groups.select(*_log_fields(F.col("_g"), F.col("_ts"), with_combined))
 
 
 def load_common_log(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -96,8 +109,7 @@ def load_combined_log(lines: DataFrame, line_col: str = "line") -> DataFrame:
 def count_rejected(lines: DataFrame, pattern: str = COMMON_LOG_PATTERN, line_col: str = "line"):
     """Column expression counting lines a loader skips, for use with ``DataFrame.observe``."""
     line = F.col(line_col)
-    fields = _log_fields(line, pattern, False)
-    ok = line.rlike(pattern) & fields[3].isNotNull()
+    ok = line.rlike(pattern) & _log_time(line).isNotNull()
     return F.count_if(~F.coalesce(ok, F.lit(False))).alias("rejected_lines")
 
 
