@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 JOIN_TYPES = ("inner", "left", "right", "full", "unmatched")
 
-# Largest reduced dimension table the broadcast joins ship to every task (bytes of JSON text).
+# Largest reduced dimension table (estimated bytes) the broadcast joins ship to every task.
 DEFAULT_BROADCAST_LIMIT_BYTES = 256 * 1024 * 1024
 
 
@@ -78,11 +78,24 @@ def join_pairs(
     return inner.unionByName(left_only())
 
 
+def _row_bytes(df: DataFrame):
+    """An upper estimate of a row's in-memory size: 8 bytes per fixed-width field plus the
+    UTF-8 length of each string field."""
+    size = F.lit(16)
+    for name, typ in df.dtypes:
+        if typ == "string":
+            size = size + F.coalesce(F.octet_length(F.col(name)), F.lit(0)) + 8
+        elif typ.startswith(("array", "map", "struct")):
+            size = size + F.coalesce(F.octet_length(F.to_json(F.col(name))), F.lit(0)) + 8
+        else:
+            size = size + 8
+    return size
+
+
 def table_size(df: DataFrame) -> tuple[int, int]:
     """Rows and an upper estimate of the bytes of ``df``, measured by one aggregate."""
     row = df.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.coalesce(F.sum(F.octet_length(F.to_json(F.struct(*df.columns)))), F.lit(0)).alias("bytes"),
+        F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(_row_bytes(df)), F.lit(0)).alias("bytes")
     ).first()
     return int(row["rows"]), int(row["bytes"])
 

@@ -10,7 +10,7 @@ from keelson.operators.organize import BIN_TAGS, BODY_KEYWORDS, bin_rows
 from keelson.operators.ranking import top_k
 from keelson.operators.summarize import collect_by_key
 from keelson.session import work_dir
-from keelson.sinks import write_tsv
+from keelson.sinks import read_tsv, write_tsv
 from keelson.sources.forum import parse_post_dump as parse_dump
 from keelson.tables import read_table
 
@@ -59,7 +59,9 @@ def wikipedia_link_index(spark: SparkSession, data_dir: str, out_dir: str | None
     index = collect_by_key(_index_postings(spark, data_dir), "link", "id", "post_ids")
     out = out_dir or work_dir(spark, "wikipedia-link-index")
     write_tsv(index.select("link", F.array_join(F.col("post_ids").cast("array<string>"), " ").alias("ids")), out)
-    return index
+    # The result is read back from the written text, so the index is computed once.
+    text = read_tsv(spark, out, "link string, ids string")
+    return text.select("link", F.split("ids", " ").cast("array<bigint>").alias("post_ids"))
 
 
 def top_wikipedia_links(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
