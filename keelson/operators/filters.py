@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 from keelson.functions import contains_spaced_any, full_match, to_int_strict
 
 
+def project_columns(df: DataFrame, *cols: str, **renames: str) -> DataFrame:
+    """Keep ``cols`` and add renamed columns given as ``new_name=old_name``."""
+    return df.select(*cols, *[F.col(old).alias(new) for new, old in renames.items()])
+
+
 def validate_regex(spark, pattern: str) -> None:
     """Fail at plan time, not while rows flow, when ``pattern`` is not a valid Java regex."""
     spark.range(1).select(F.lit("").rlike(pattern)).collect()

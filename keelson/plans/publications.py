@@ -12,6 +12,7 @@ from keelson.session import work_dir
 from keelson.sinks import write_tsv
 from keelson.sources.publications import extract_record_fields, library_export_titles
 from keelson.sources.publications import load_publications as parse_publications
+from keelson.sources.text import read_xml_records
 from keelson.tables import read_table
 
 # Study phrases of the publication screening; a match needs a space on each side.
@@ -117,6 +118,13 @@ def xml_records_to_tsv(spark: SparkSession, data_dir: str, out_dir: str | None =
     return rows
 
 
+def convert_xml_files(spark: SparkSession, src: str, dst: str, row_tag: str = "record", fields=RECORD_FIELDS) -> None:
+    """Convert a folder of XML files holding ``<row_tag>`` records to tab-separated rows of the
+    given child fields."""
+    records = read_xml_records(spark, src, row_tag)
+    write_tsv(extract_record_fields(records, fields), dst)
+
+
 def export_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return library_export_titles(read_table(spark, data_dir, "library_export_lines"))
 
