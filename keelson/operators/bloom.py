@@ -16,6 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD_BITS = 64
+# Largest filter (in 64-bit words, 16 MB) probed as an array shipped with every task; larger
+# filters are probed with a join on the word index instead.
+DENSE_PROBE_MAX_WORDS = 2 * 1024 * 1024
 _SEED_WORD = 42
 _SEED_BITS = 7
 
@@ -76,9 +79,18 @@ def might_contain_expr(key, bits: Column, words: int, hashes: int) -> Column:
     return k.isNotNull() & (word.bitwiseAND(mask) == mask)
 
 
-def might_contain(df: DataFrame, key: str, bloom: DataFrame, words: int, hashes: int) -> DataFrame:
+def might_contain(
+    df: DataFrame, key: str, bloom: DataFrame, words: int, hashes: int, dense_max_words: int = DENSE_PROBE_MAX_WORDS
+) -> DataFrame:
     """Rows of ``df`` whose key may be in the filter (no false negatives).
 
-    The probe is a plain filter, so Catalyst keeps it next to the scan, ahead of any join.
+    A filter of up to ``dense_max_words`` words is probed as a plain filter, which Catalyst
+    keeps next to the scan, ahead of any join. A larger filter is joined on the word index:
+    broadcast is left to the optimizer's size estimate, otherwise it is a shuffle join.
     """
-    return df.filter(might_contain_expr(key, dense_bits(bloom, words), words, hashes))
+    if words <= dense_max_words:
+        return df.filter(might_contain_expr(key, dense_bits(bloom, words), words, hashes))
+    k = F.col(key)
+    probed = df.filter(k.isNotNull()).withColumn("_w", _word(k, words)).withColumn("_m", _mask(k, hashes))
+    hit = probed.join(bloom, F.col("_w") == F.col("word"), "inner")
+    return hit.filter(F.col("bits").bitwiseAND(F.col("_m")) == F.col("_m")).select(*df.columns)

@@ -493,7 +493,7 @@ def reputable_user_comments(spark: SparkSession, data_dir: str, fpp: float = 0.0
     parameters, so no comment is shuffled for it); survivors then meet the exact id set in a
     semi join, which removes the false positives.
     """
-    ids = reputable_ids(users(spark, data_dir)).persist()
+    ids = reputable_ids(users(spark, data_dir)).checkpoint()
     words, hashes = bloom.filter_size(ids.count(), fpp)
     table = bloom.build_filter(ids, "id", words, hashes)
     c = comments(spark, data_dir)

@@ -152,3 +152,13 @@ def test_components_match_brute_force(spark):
     nodes = spark.createDataFrame([("lonely",)], "node string")
     got = {r["node"]: r["cluster"] for r in link_components(df, "node", "via", nodes=nodes).collect()}
     assert got == {"a": "a", "b": "a", "c": "c", "d": "c", "e": "c", "z": "z", "lonely": "lonely"}
+
+
+def test_bloom_join_probe_agrees_with_dense_probe(spark):
+    keys = spark.range(0, 5000, 7).withColumnRenamed("id", "k")
+    words, hashes = bloom.filter_size(keys.count(), 0.01)
+    table = bloom.build_filter(keys, "k", words, hashes)
+    probe = spark.range(0, 5000).withColumnRenamed("id", "k")
+    dense = {r["k"] for r in bloom.might_contain(probe, "k", table, words, hashes).collect()}
+    joined = {r["k"] for r in bloom.might_contain(probe, "k", table, words, hashes, dense_max_words=0).collect()}
+    assert dense == joined and set(range(0, 5000, 7)) <= dense
