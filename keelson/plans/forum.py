@@ -489,8 +489,9 @@ def build_reputation_bloom_filter(
 def reputable_user_comments(spark: SparkSession, data_dir: str, fpp: float = 0.01) -> DataFrame:
     """Comments whose author's current reputation is at least 1500.
 
-    Comments first pass a Bloom filter of the qualifying ids (a broadcast table bounded by its
-    parameters, so no comment is shuffled for it); survivors then meet the exact id set in a
+    The qualifying ids are computed once and checkpointed to the shared folder. Comments first
+    pass a Bloom filter of those ids, probed as a filter next to the scan (its size is fixed by
+    the number of ids and the false-positive rate); survivors then meet the exact id set in a
     semi join, which removes the false positives.
     """
     ids = reputable_ids(users(spark, data_dir)).checkpoint()
