@@ -92,6 +92,20 @@ def _row_bytes(df: DataFrame):
     return size
 
 
+def join_on_expression(left: DataFrame, right: DataFrame, left_expr, right_expr, how: str = "inner") -> DataFrame:
+    """Equi-join on computed keys, such as the day of month of two dates."""
+    return left.join(right, left_expr == right_expr, how)
+
+
+def join_multiway(dfs: list[DataFrame], key: str) -> DataFrame:
+    """Inner join of several relations on one key column, keeping every combination of rows
+    (a key on n rows in each of m relations gives n to the power m rows)."""
+    out = dfs[0]
+    for df in dfs[1:]:
+        out = out.join(df, key)
+    return out
+
+
 def table_size(df: DataFrame) -> tuple[int, int]:
     """Rows and an upper estimate of the bytes of ``df``, measured by one aggregate."""
     row = df.agg(

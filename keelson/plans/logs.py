@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from keelson.functions import utc_date, utc_hour
 from keelson.operators.filters import filter_thresholds
+from keelson.operators.joins import join_on_expression
 from keelson.operators.ranking import order_limit, range_sorted, top_k_per_group
 from keelson.operators.sessions import sessionize
 from keelson.session import work_dir
@@ -99,7 +100,7 @@ def compare_monthly_traffic(
     month = F.date_format("day", "yyyy-MM")
     a = daily.filter(month == month_a).select(F.col("day").alias("day_a"), F.col("visitors").alias("visitors_a"))
     b = daily.filter(month == month_b).select(F.col("day").alias("day_b"), F.col("visitors").alias("visitors_b"))
-    pairs = a.join(b, F.dayofmonth("day_a") == F.dayofmonth("day_b"))
+    pairs = join_on_expression(a, b, F.dayofmonth("day_a"), F.dayofmonth("day_b"))
     kept = filter_thresholds(pairs, {"visitors_a": threshold, "visitors_b": threshold})
     first = order_limit(kept, [F.col("day_a"), F.col("day_b")], n)
     out = out_dir or work_dir(spark, "monthly-traffic")

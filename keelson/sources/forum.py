@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelson.functions import parse_iso_millis, xml_unescape
@@ -66,6 +66,20 @@ def _attribute(names, values, name: str):
     return F.try_element_at(hits, F.lit(-1))["v"]
 
 
+def row_attributes(line) -> Column:
+    """All attributes of a ``<row .../>`` line as a map of raw (still escaped) values.
+
+    When a name repeats, its last value wins.
+    """
+    line = F.col(line) if isinstance(line, str) else line
+    names = F.regexp_extract_all(line, F.lit(_ATTRIBUTE_RE), 1)
+    values = F.regexp_extract_all(line, F.lit(_ATTRIBUTE_RE), 2)
+    pairs = F.arrays_zip(names.alias("key"), values.alias("value"))
+    # Keep a pair only when its name does not occur again later in the line.
+    last = F.filter(pairs, lambda p, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), p["key"]))
+    return F.map_from_entries(last)
+
+
 def is_row_line(line_col: str = "line"):
     """True for lines that hold one ``<row ... />`` element (declaration and wrappers are not)."""
     trimmed = F.trim(F.col(line_col))

@@ -60,3 +60,18 @@ def test_record_fields_first_element(spark):
 def test_title_key_normalizes_case_and_space(spark):
     got = spark.createDataFrame([("  On\tA  Study ",)], "t string").select(title_key("t").alias("k")).first()["k"]
     assert got == "on a study"
+
+
+def test_row_attributes_last_repeat_wins(spark):
+    from keelson.sources.forum import row_attributes
+
+    line = '  <row Id="1" Body="a &amp; b" Id="2" Title="" />'
+    got = spark.createDataFrame([(line,)], "line string").select(row_attributes("line").alias("m")).first()["m"]
+    assert got == {"Body": "a &amp; b", "Id": "2", "Title": ""}
+
+
+def test_multiway_join_multiplies_repeats(spark):
+    from keelson.operators.joins import join_multiway
+
+    t = spark.createDataFrame([("x",), ("x",), ("y",)], "title string")
+    assert join_multiway([t, t, t, t], "title").filter("title = 'x'").count() == 16
