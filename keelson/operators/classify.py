@@ -36,8 +36,9 @@ def fit_text_classifier(
     train: DataFrame,
     text_cols: Sequence[str],
     label: str = "label",
-    features: int = 1 << 16,
+    features: int = 1 << 14,
     reg: float = 0.01,
+    max_iter: int = 30,
     bigram_cols: Sequence[str] = ("title",),
 ) -> PipelineModel:
     """Fit a binary classifier of ``label`` (0 or 1) from the text of ``text_cols``."""
@@ -48,7 +49,7 @@ def fit_text_classifier(
         stages += s
         blocks += outs
     stages.append(VectorAssembler(inputCols=blocks, outputCol="_features"))
-    stages.append(LogisticRegression(featuresCol="_features", labelCol=label, regParam=reg, maxIter=100))
+    stages.append(LogisticRegression(featuresCol="_features", labelCol=label, regParam=reg, maxIter=max_iter))
     return Pipeline(stages=stages).fit(train)
 
 
