@@ -16,6 +16,7 @@ from keelson.operators.dedupe import latest_per_key
 from keelson.operators.joins import DEFAULT_BROADCAST_LIMIT_BYTES, table_size
 from keelson.operators.filters import grep_full_match, sample_bernoulli, validate_regex
 from keelson.operators.ranking import top_k, top_k_distinct_scores
+from keelson.operators.sketches import heavy_hitters
 from keelson.operators.summarize import (
     count_and_average,
     count_by_label,
@@ -338,17 +339,14 @@ def approx_unique_commenters(spark: SparkSession, data_dir: str, rsd: float = 0.
     return comments(spark, data_dir).agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("approx_total"))
 
 
-def approx_top_commenters(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
-    """Authors holding at least ``share`` of all authored comments, with their comment counts.
+def approx_top_commenters(spark: SparkSession, data_dir: str, share: float = 0.01, error: float = 0.001) -> DataFrame:
+    """Authors holding at least ``share`` of all authored comments, with estimated counts.
 
-    Counts per author are a partial-then-final aggregate (one pass, map-side combine), so the
-    reported counts are exact; the threshold compares with the number of authored rows,
-    obtained as a scalar subquery.
+    One pass with a fixed number of counters per task (mergeable Misra-Gries summaries);
+    estimates undercount by at most ``error`` of the authored rows.
     """
-    authored = comments(spark, data_dir).filter(F.col("user_id").isNotNull())
-    total = authored.select(F.count(F.lit(1))).scalar()
-    counts = authored.groupBy("user_id").agg(F.count(F.lit(1)).alias("approx_comments"))
-    return counts.filter(F.col("approx_comments") >= total * F.lit(share))
+    hitters = heavy_hitters(comments(spark, data_dir), "user_id", share, error)
+    return hitters.select("user_id", F.col("estimate").alias("approx_comments"))
 
 
 # ---------------------------------------------------------------------------------------------

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from keelson.functions import char_length
 from keelson.operators.organize import BIN_TAGS, BODY_KEYWORDS, bin_rows
 from keelson.operators.ranking import top_k
+from keelson.operators.sketches import heavy_hitters
 from keelson.operators.summarize import collect_by_key
 from keelson.session import work_dir
 from keelson.sinks import read_tsv, write_tsv
@@ -70,16 +71,13 @@ def top_wikipedia_links(spark: SparkSession, data_dir: str, k: int = 20) -> Data
     return top_k(counts, [F.col("posts").desc(), F.col("link").asc()], k).select("rank", "link", "posts")
 
 
-def approx_wikipedia_link_counts(spark: SparkSession, data_dir: str, share: float = 0.001) -> DataFrame:
-    """Links cited by at least ``share`` of all linking posts, with their citing-post counts.
-
-    Counting is a one-pass partial-then-final aggregate; the threshold uses the total number
-    of postings as a scalar subquery, so the reported counts are exact.
-    """
-    postings = _index_postings(spark, data_dir)
-    total = postings.select(F.count(F.lit(1))).scalar()
-    counts = postings.groupBy("link").agg(F.count(F.lit(1)).alias("approx_posts"))
-    return counts.filter(F.col("approx_posts") >= total * F.lit(share))
+def approx_wikipedia_link_counts(
+    spark: SparkSession, data_dir: str, share: float = 0.001, error: float = 0.0002
+) -> DataFrame:
+    """Links cited by at least ``share`` of all linking posts, with estimated citing-post counts
+    from one pass with a fixed number of counters per task (mergeable Misra-Gries summaries)."""
+    hitters = heavy_hitters(_index_postings(spark, data_dir), "link", share, error)
+    return hitters.select("link", F.col("estimate").alias("approx_posts"))
 
 
 def binned_posts(spark: SparkSession, data_dir: str) -> DataFrame:

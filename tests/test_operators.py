@@ -162,3 +162,21 @@ def test_bloom_join_probe_agrees_with_dense_probe(spark):
     dense = {r["k"] for r in bloom.might_contain(probe, "k", table, words, hashes).collect()}
     joined = {r["k"] for r in bloom.might_contain(probe, "k", table, words, hashes, dense_max_words=0).collect()}
     assert dense == joined and set(range(0, 5000, 7)) <= dense
+
+
+def test_heavy_hitters_bounds_with_pruning(spark):
+    from keelson.operators.sketches import heavy_hitters
+
+    rnd = random.Random(5)
+    # One key holds a third of the rows, a few are warm, the rest is a long tail.
+    keys = [1] * 3000 + [2] * 900 + [3] * 500 + [rnd.randrange(100, 5000) for _ in range(4600)] + [None] * 50
+    df = spark.createDataFrame([(k,) for k in keys], "u long").repartition(6)
+    n = sum(1 for k in keys if k is not None)
+    share, error = 0.05, 0.01
+    got = {r["u"]: r["estimate"] for r in heavy_hitters(df, "u", share, error).collect()}
+    exact = {}
+    for k in keys:
+        if k is not None:
+            exact[k] = exact.get(k, 0) + 1
+    assert all(k in got for k, c in exact.items() if c >= share * n)
+    assert all(exact[k] >= (share - error) * n and exact[k] - error * n <= v <= exact[k] for k, v in got.items())
