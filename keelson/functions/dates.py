@@ -16,7 +16,7 @@ def parse_iso_millis(col) -> Column:
     """Parse ``yyyy-MM-dd'T'HH:mm:ss.SSS`` text strictly into ``timestamp_ntz``.
 
     Null, empty or malformed text, impossible dates (month 13, 31 June, 30 February), a space
-    instead of ``T`` and missing milliseconds all give null. The result does not depend on the
+    instead of ``T``, missing milliseconds and year 0000 all give null. The result does not depend on the
     session time zone.
     """
     c = as_col(col)
@@ -27,8 +27,9 @@ def parse_iso_millis(col) -> Column:
         return F.get(parts, i).try_cast("int")
 
     seconds = F.concat_ws(".", F.get(parts, 5), F.get(parts, 6)).try_cast("decimal(16,6)")
+    # Year 0 exists in Spark's proleptic calendar but not as a real date.
     return F.when(
-        c.rlike(_ISO_MILLIS_RE),
+        c.rlike(_ISO_MILLIS_RE) & (part(0) >= 1),
         F.try_make_timestamp_ntz(part(0), part(1), part(2), part(3), part(4), seconds),
     )
 

@@ -40,6 +40,7 @@ GREP_PATTERN = r".*\berror\b.*"
 # A timestamp is valid when its text has exactly this shape and names a real date-time.
 SQL_ISO_MILLIS = (
     "CASE WHEN regexp_full_match({c}, '\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:[0-5]\\d\\.\\d{{3}}') "
+    "AND NOT starts_with({c}, '0000') "
     "THEN try_strptime({c}, '%Y-%m-%dT%H:%M:%S.%g') END"
 )
 

@@ -174,6 +174,7 @@ PARSE_POST_DUMP_SQL = f"""
 SELECT {_int_sql('Id', 'BIGINT')} AS id, {_int_sql('PostTypeId', 'INTEGER')} AS post_type_id,
   {_int_sql('ParentId', 'BIGINT')} AS parent_id,
   CASE WHEN regexp_full_match({_attr_sql('CreationDate')}, '\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:[0-5]\\d\\.\\d{{3}}')
+       AND NOT starts_with({_attr_sql('CreationDate')}, '0000')
        THEN try_strptime({_attr_sql('CreationDate')}, '%Y-%m-%dT%H:%M:%S.%g') END AS creation_date,
   {_int_sql('Score', 'INTEGER')} AS score, {_unescape_sql(_attr_sql('Body'))} AS body,
   {_int_sql('OwnerUserId', 'BIGINT')} AS owner_user_id, {_unescape_sql(_attr_sql('Title'))} AS title,

@@ -75,3 +75,38 @@ def test_multiway_join_multiplies_repeats(spark):
 
     t = spark.createDataFrame([("x",), ("x",), ("y",)], "title string")
     assert join_multiway([t, t, t, t], "title").filter("title = 'x'").count() == 16
+
+
+def test_strict_dates_agree_with_python_on_random_text(spark):
+    import datetime as dt
+    import random
+
+    rnd = random.Random(17)
+    pieces = {
+        "y": ["2010", "1999", "0000", "2024", "12345"],
+        "m": ["01", "02", "06", "12", "13", "00", "7"],
+        "d": ["01", "28", "29", "30", "31", "32"],
+        "H": ["00", "23", "24"],
+        "M": ["00", "59", "60"],
+        "S": ["00", "59", "60"],
+        "f": ["000", "999", "5", "1234"],
+        "t": ["T", " ", "t"],
+    }
+    texts = []
+    for _ in range(400):
+        p = {k: rnd.choice(v) for k, v in pieces.items()}
+        texts.append(f"{p['y']}-{p['m']}-{p['d']}{p['t']}{p['H']}:{p['M']}:{p['S']}.{p['f']}")
+
+    def expected(s):
+        import re
+
+        if not re.fullmatch(r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}", s):
+            return None
+        try:
+            return dt.datetime.strptime(s, "%Y-%m-%dT%H:%M:%S.%f")
+        except ValueError:
+            return None
+
+    df = spark.createDataFrame([(s,) for s in texts], "s string").select("s", parse_iso_millis("s").alias("t"))
+    for row in df.collect():
+        assert row["t"] == expected(row["s"]), row["s"]
