@@ -96,7 +96,8 @@ def compare_monthly_traffic(
 ) -> DataFrame:
     """The first ``n`` days of the month on which both months had more than ``threshold``
     distinct visitors, paired by day of month, also written in order as tab-separated text."""
-    daily = daily_visitors(common_log(spark, data_dir)).persist()
+    # Both months read the same daily counts; Spark reuses the one exchange for both sides.
+    daily = daily_visitors(common_log(spark, data_dir))
     month = F.date_format("day", "yyyy-MM")
     a = daily.filter(month == month_a).select(F.col("day").alias("day_a"), F.col("visitors").alias("visitors_a"))
     b = daily.filter(month == month_b).select(F.col("day").alias("day_b"), F.col("visitors").alias("visitors_b"))
