@@ -538,9 +538,7 @@ def generate_comments(words: DataFrame, tasks: int, rows_per_task: int, seed: in
         F.pmod(h("id"), F.lit(10**9)).alias("id"),
         F.pmod(h("post"), F.lit(10**8)).alias("post_id"),
         F.pmod(h("score"), F.lit(15000)).cast("int").alias("score"),
-        F.timestamp_millis(F.lit(epoch_2008_ms) + F.pmod(h("date"), F.lit(span_ms))).cast("timestamp_ntz").alias(
-            "creation_date"
-        ),
+        _wall_clock_from_millis(F.lit(epoch_2008_ms) + F.pmod(h("date"), F.lit(span_ms))).alias("creation_date"),
         F.pmod(h("user"), F.lit(10**6)).alias("user_id"),
         (F.pmod(h("len"), F.lit(30)) + 1).cast("int").alias("n_words"),
     )
@@ -557,6 +555,17 @@ def generate_comments(words: DataFrame, tasks: int, rows_per_task: int, seed: in
     return picked.select("id", "post_id", "score", text, "creation_date", "user_id")
 
 
+def _wall_clock_from_millis(ms):
+    """A ``timestamp_ntz`` from milliseconds since 1970-01-01 00:00, without any time zone."""
+    day = F.date_from_unix_date(F.floor(ms / 86_400_000).cast("int"))
+    rest = F.pmod(ms, F.lit(86_400_000))
+    secs = (F.pmod(rest, F.lit(60_000)) / 1000).cast("decimal(16,6)")
+    return F.make_timestamp_ntz(
+        F.year(day), F.month(day), F.dayofmonth(day), F.floor(rest / 3_600_000).cast("int"),
+        F.floor(F.pmod(rest, F.lit(3_600_000)) / 60_000).cast("int"), secs,
+    )
+
+
 def spark_range(like: DataFrame, total: int, partitions: int) -> DataFrame:
     return like.sparkSession.range(0, total, 1, partitions).withColumnRenamed("id", "gid")
 

@@ -140,3 +140,17 @@ def test_duplicate_links_match_brute_force(spark, sf001):
     want = {k: min(group) for group in expected.values() for k in group}
     got = {r["title_key"]: r["cluster"] for r in corpus.link_duplicate_publications(spark, sf001).collect()}
     assert got == want
+
+
+def test_monthly_traffic_pairs_with_a_low_threshold(spark, sf001):
+    daily = {r["day"]: r["visitors"] for r in logs.daily_unique_visitors(spark, sf001).collect()}
+    threshold = sorted(daily.values())[len(daily) // 3]
+    july = {d.day: (d, v) for d, v in daily.items() if (d.year, d.month) == (2023, 7)}
+    august = {d.day: (d, v) for d, v in daily.items() if (d.year, d.month) == (2023, 8)}
+    pairs = sorted(
+        (july[k][0], july[k][1], august[k][0], august[k][1])
+        for k in july.keys() & august.keys()
+        if july[k][1] > threshold and august[k][1] > threshold
+    )[:5]
+    got = logs.compare_monthly_traffic(spark, sf001, threshold=threshold).collect()
+    assert [tuple(r) for r in got] == pairs and len(pairs) > 0
