@@ -29,7 +29,13 @@ from keelson.operators.summarize import (
 )
 from keelson.session import work_dir
 from keelson.sinks import read_sequence_file, read_tsv, write_sequence_file, write_tsv
-from keelson.sources.forum import USER_COLUMNS, classify_comments, dated_comments, typed_comments
+from keelson.sources.forum import (
+    USER_COLUMNS,
+    classify_comments,
+    dated_comments,
+    rejected_comments,
+    typed_comments,
+)
 from keelson.tables import read_table
 
 # Reputation at or above which an author counts as reputable.
@@ -79,7 +85,8 @@ def validate_comments_job(comments_df: DataFrame, out_dir: str) -> None:
     """Write valid comments as a typed table and rejected ones, with a reason, to quarantine.
 
     One pass: every row is classified once and written to ``outcome=valid`` or
-    ``outcome=quarantine`` under ``out_dir``.
+    ``outcome=quarantine`` under ``out_dir``; in both, ``creation_date`` holds the parsed time
+    (null when invalid) and ``raw_creation_date`` the original text.
     """
     classified = classify_comments(comments_df).withColumn(
         "outcome", F.when(F.col("reject_reason").isNull(), F.lit("valid")).otherwise(F.lit("quarantine"))
@@ -88,10 +95,9 @@ def validate_comments_job(comments_df: DataFrame, out_dir: str) -> None:
 
 
 def read_validated(spark: SparkSession, out_dir: str, outcome: str = "valid") -> DataFrame:
+    """The typed valid comments (``outcome="valid"``) or the quarantined rows with their reason."""
     stored = spark.read.parquet(out_dir).filter(F.col("outcome") == outcome)
-    if outcome == "valid":
-        return typed_comments(stored)
-    return stored.drop("parsed_date", "outcome")
+    return typed_comments(stored) if outcome == "valid" else rejected_comments(stored)
 
 
 def validate_comments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,9 +25,12 @@ POST_ATTRIBUTES = [
 
 
 def classify_comments(comments: DataFrame) -> DataFrame:
-    """Add ``parsed_date`` and ``reject_reason`` (null for valid rows) to raw comment rows.
+    """Classify raw comment rows for the typed comment table.
 
-    A comment is valid when it has an author and a strictly parseable creation date.
+    ``creation_date`` becomes the strictly parsed ``timestamp_ntz`` (null when invalid), the
+    original text is kept as ``raw_creation_date``, and ``reject_reason`` names why a row is
+    invalid (null for valid rows). A comment is valid when it has an author and a strictly
+    parseable creation date.
     """
     parsed = parse_iso_millis("creation_date")
     reason = (
@@ -35,13 +38,24 @@ def classify_comments(comments: DataFrame) -> DataFrame:
         .when(F.col("creation_date").isNull(), F.lit("missing creation_date"))
         .when(parsed.isNull(), F.lit("unparseable creation_date"))
     )
-    return comments.withColumn("parsed_date", parsed).withColumn("reject_reason", reason)
+    return comments.select(
+        "id", "post_id", "score", "text", parsed.alias("creation_date"), "user_id",
+        F.col("creation_date").alias("raw_creation_date"), reason.alias("reject_reason"),
+    )
 
 
 def typed_comments(classified: DataFrame) -> DataFrame:
-    """Valid rows of :func:`classify_comments` with ``creation_date`` as ``timestamp_ntz``."""
+    """Valid rows of :func:`classify_comments`, in the typed comment table's columns."""
     return classified.filter(F.col("reject_reason").isNull()).select(
-        "id", "post_id", "score", "text", F.col("parsed_date").alias("creation_date"), "user_id"
+        "id", "post_id", "score", "text", "creation_date", "user_id"
+    )
+
+
+def rejected_comments(classified: DataFrame) -> DataFrame:
+    """Invalid rows of :func:`classify_comments` with their original text and the reason."""
+    return classified.filter(F.col("reject_reason").isNotNull()).select(
+        "id", "post_id", "score", "text", F.col("raw_creation_date").alias("creation_date"), "user_id",
+        "reject_reason",
     )
 
 

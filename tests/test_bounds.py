@@ -154,3 +154,14 @@ def test_monthly_traffic_pairs_with_a_low_threshold(spark, sf001):
     )[:5]
     got = logs.compare_monthly_traffic(spark, sf001, threshold=threshold).collect()
     assert [tuple(r) for r in got] == pairs and len(pairs) > 0
+
+
+def test_valid_plus_quarantined_rows_equal_input(spark, sf001):
+    from keelson.session import work_dir
+
+    out = work_dir(spark, "validation-law")
+    forum.validate_comments_job(forum.comments(spark, sf001), out)
+    valid = forum.read_validated(spark, out, "valid")
+    rejected = forum.read_validated(spark, out, "quarantine")
+    assert valid.count() + rejected.count() == forum.comments(spark, sf001).count()
+    assert rejected.filter(F.col("reject_reason").isNull()).count() == 0

@@ -110,3 +110,18 @@ def test_strict_dates_agree_with_python_on_random_text(spark):
     df = spark.createDataFrame([(s,) for s in texts], "s string").select("s", parse_iso_millis("s").alias("t"))
     for row in df.collect():
         assert row["t"] == expected(row["s"]), row["s"]
+
+
+def test_validation_splits_rows_and_keeps_reasons(spark):
+    from keelson.sources.forum import classify_comments, rejected_comments, typed_comments
+
+    rows = [(1, 1, 0, " t ", "2010-01-02T03:04:05.678", 5), (2, 1, 0, "x", "2010-13-02T03:04:05.678", 5),
+            (3, 1, 0, "y", "2010-01-02T03:04:05.678", None), (4, 1, 0, "z", None, 6)]
+    df = spark.createDataFrame(rows, "id long, post_id long, score int, text string, creation_date string, user_id long")
+    c = classify_comments(df)
+    valid = typed_comments(c).collect()
+    rejected = {r["id"]: (r["creation_date"], r["reject_reason"]) for r in rejected_comments(c).collect()}
+    assert [(r["id"], r["text"]) for r in valid] == [(1, " t ")]
+    assert dict(typed_comments(c).dtypes)["creation_date"] == "timestamp_ntz"
+    assert rejected == {2: ("2010-13-02T03:04:05.678", "unparseable creation_date"),
+                        3: ("2010-01-02T03:04:05.678", "missing user_id"), 4: (None, "missing creation_date")}
