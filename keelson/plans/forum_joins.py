@@ -9,7 +9,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from keelson.operators.joins import bucketed_join, bucketed_tables, broadcast_join, join_pairs, prefixed
 from keelson.plans.forum import CURRENT_USERS_SQL, comments, reduce_current_users, users
