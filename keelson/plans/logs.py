@@ -45,7 +45,8 @@ def load_common_log_counted(spark: SparkSession, data_dir: str) -> tuple[DataFra
     """The parsed log and an observation that holds the number of skipped lines once an action
     has run on the returned DataFrame."""
     obs = Observation("common_log")
-    lines = access_lines(spark, data_dir).observe(obs, logsrc.count_rejected(access_lines(spark, data_dir)))
+    raw = access_lines(spark, data_dir)
+    lines = raw.observe(obs, F.count(F.lit(1)).alias("lines"), logsrc.count_rejected(raw))
     return logsrc.load_common_log(lines), obs
 
 

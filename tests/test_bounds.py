@@ -165,3 +165,12 @@ def test_valid_plus_quarantined_rows_equal_input(spark, sf001):
     rejected = forum.read_validated(spark, out, "quarantine")
     assert valid.count() + rejected.count() == forum.comments(spark, sf001).count()
     assert rejected.filter(F.col("reject_reason").isNull()).count() == 0
+
+
+def test_loader_counts_skipped_lines(spark, sf001):
+    parsed, obs = logs.load_common_log_counted(spark, sf001)
+    n = parsed.count()
+    seen = obs.get
+    assert seen["lines"] - seen["rejected_lines"] == n
+    summary = logs.access_log_parse_summary(spark, sf001).first()
+    assert (summary["parsed_lines"], summary["skipped_lines"]) == (n, seen["rejected_lines"])
