@@ -54,3 +54,24 @@ def range_sorted(df: DataFrame, keys: Sequence[str], partitions: int) -> DataFra
 def order_limit(df: DataFrame, order: Sequence[Column], n: int) -> DataFrame:
     """The first ``n`` rows of a sorted relation."""
     return df.orderBy(*order).limit(n)
+
+
+def dense_index(df: DataFrame, order: str, name: str = "idx", partitions: int | None = None) -> DataFrame:
+    """Number rows 0, 1, 2, ... in the global order of ``order``, without one task seeing all
+    rows.
+
+    Rows are range-partitioned and sorted on ``order``; each range partition numbers its own
+    rows, and a partition's offset is the number of rows in the partitions before it (a table
+    with one row per partition). Rows equal in ``order`` may take their indexes in any order
+    among themselves.
+    """
+    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    ranged = df.repartitionByRange(n, order).withColumn("_pid", F.spark_partition_id())
+    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(order)) - 1)
+    sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.withColumn(
+        "_offset",
+        F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+    ).select("_pid", "_offset")
+    indexed = local.join(F.broadcast(offsets), "_pid")
+    return indexed.withColumn(name, F.col("_offset") + F.col("_local")).drop("_pid", "_local", "_offset")

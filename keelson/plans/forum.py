@@ -7,7 +7,7 @@ shared checkpoint folder (see :mod:`keelson.session`) and return the written res
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.functions import char_length, format_iso_millis, parse_iso_millis
@@ -15,7 +15,7 @@ from keelson.operators import bloom
 from keelson.operators.dedupe import latest_per_key
 from keelson.operators.joins import DEFAULT_BROADCAST_LIMIT_BYTES, table_size
 from keelson.operators.filters import grep_full_match, sample_bernoulli, validate_regex
-from keelson.operators.ranking import top_k, top_k_distinct_scores
+from keelson.operators.ranking import dense_index, top_k, top_k_distinct_scores
 from keelson.operators.sketches import heavy_hitters
 from keelson.operators.summarize import (
     count_and_average,
@@ -524,10 +524,11 @@ def generate_comments(words: DataFrame, tasks: int, rows_per_task: int, seed: in
     inputs and the seed, never on the cluster. Rows are spread over ``tasks`` partitions.
     Each comment has 1 to 30 words picked uniformly from the list's rows; the word list is
     numbered in sorted order and joined to the picks (broadcast when its measured size is
-    small), then the words of each comment are put back in order.
+    small), then the words of each comment are put back in order. The numbering depends only
+    on the sorted list, not on how it is partitioned.
     """
     indexed = words.select(F.col(word_col).alias("word")).filter(F.col("word").isNotNull())
-    indexed = indexed.withColumn("widx", F.row_number().over(Window.orderBy("word")) - 1)
+    indexed = dense_index(indexed, "word", "widx")
     n_words, size = table_size(indexed)
     if n_words == 0:
         raise ValueError("the word list is empty")

@@ -180,3 +180,13 @@ def test_heavy_hitters_bounds_with_pruning(spark):
             exact[k] = exact.get(k, 0) + 1
     assert all(k in got for k, c in exact.items() if c >= share * n)
     assert all(exact[k] >= (share - error) * n and exact[k] - error * n <= v <= exact[k] for k, v in got.items())
+
+
+def test_dense_index_is_contiguous_and_ordered(spark):
+    from keelson.operators.ranking import dense_index
+
+    words = [f"w{i:03d}" for i in range(300)] + ["w005", "w005"]
+    df = spark.createDataFrame([(w,) for w in words], "word string").repartition(7)
+    got = sorted((r["idx"], r["word"]) for r in dense_index(df, "word", partitions=5).collect())
+    assert [i for i, _ in got] == list(range(len(words)))
+    assert [w for _, w in got] == sorted(words)
