@@ -20,17 +20,16 @@ def parse_iso_millis(col) -> Column:
     session time zone.
     """
     c = as_col(col)
-    # Once the shape is checked, one split yields year, month, day, hour, minute, second, millis.
-    parts = F.split(c, "[-T:.]")
 
-    def part(i):
-        return F.get(parts, i).try_cast("int")
+    # Once the shape is checked, every field sits at a fixed position.
+    def part(start, length):
+        return F.substring(c, start, length).try_cast("int")
 
-    seconds = F.concat_ws(".", F.get(parts, 5), F.get(parts, 6)).try_cast("decimal(16,6)")
+    seconds = F.concat_ws(".", F.substring(c, 18, 2), F.substring(c, 21, 3)).try_cast("decimal(16,6)")
     # Year 0 exists in Spark's proleptic calendar but not as a real date.
     return F.when(
-        c.rlike(_ISO_MILLIS_RE) & (part(0) >= 1),
-        F.try_make_timestamp_ntz(part(0), part(1), part(2), part(3), part(4), seconds),
+        c.rlike(_ISO_MILLIS_RE) & (part(1, 4) >= 1),
+        F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), seconds),
     )
 
 

@@ -95,7 +95,9 @@ def state_label(location, codes: Sequence[str] = US_STATE_CODES) -> Column:
     their punctuation. Null or empty text gives ``NullOrEmpty``, no code gives ``Unknown``.
     """
     loc = F.col(location) if isinstance(location, str) else location
-    tokens = F.split(F.upper(loc), WHITESPACE_CLASS)
+    # Each whitespace character becomes one space (a cached regex), then a plain split at
+    # spaces keeps the empty tokens between neighbouring whitespace characters.
+    tokens = F.split(F.regexp_replace(F.upper(loc), WHITESPACE_CLASS, " "), " ")
     code_array = F.array(*[F.lit(c) for c in codes])
     hit = F.get(F.filter(tokens, lambda t: F.array_contains(code_array, t)), 0)
     return (
