@@ -121,19 +121,24 @@ def broadcast_join(
     dim_key: str,
     how: str = "inner",
     limit_bytes: int = DEFAULT_BROADCAST_LIMIT_BYTES,
+    bound: DataFrame | None = None,
 ) -> DataFrame:
     """Join each fact row to its dimension row by shipping the dimension to every task.
 
-    The dimension is measured first; within ``limit_bytes`` it is broadcast, so the fact side is
-    never shuffled. A larger dimension falls back to a shuffle join (with skew splitting).
-    ``how`` is ``inner`` or ``left`` (fact rows kept). Output: dimension columns, then fact
-    columns.
+    The dimension's size is checked first; within ``limit_bytes`` it is broadcast, so the fact
+    side is never shuffled. A larger dimension falls back to a shuffle join (with skew
+    splitting). ``bound`` may name a table the dimension is derived from by dropping rows
+    (such as the raw rows a deduplicated dimension is reduced from): measuring it is a plain
+    scan and bounds the dimension's size, so the reduction is not computed twice. ``how`` is
+    ``inner`` or ``left`` (fact rows kept). Output: dimension columns, then fact columns.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"broadcast joins support inner and left, not {how!r}")
     fact = fact.filter(F.col(fact_key).isNotNull())
-    _, size = table_size(dim)
-    side = F.broadcast(dim) if size <= limit_bytes else dim
+    fits = bound is not None and table_size(bound)[1] <= limit_bytes
+    if not fits:
+        fits = table_size(dim)[1] <= limit_bytes
+    side = F.broadcast(dim) if fits else dim
     joined = fact.join(side, F.col(fact_key) == F.col(dim_key), how)
     return joined.select(*dim.columns, *fact.columns)
 

@@ -91,9 +91,12 @@ SELECT * FROM ({USERS_COMMENTS_FULL_JOIN_SQL}) WHERE u_id IS NULL OR c_user_id I
 """
 
 
-def _broadcast_side(spark: SparkSession, data_dir: str, users_df: DataFrame | None) -> tuple[DataFrame, DataFrame]:
-    u = reduce_current_users(users_df if users_df is not None else users(spark, data_dir))
-    return prefixed(u, "u_"), prefixed(comments(spark, data_dir), "c_")
+def _broadcast_side(
+    spark: SparkSession, data_dir: str, users_df: DataFrame | None
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    raw = users_df if users_df is not None else users(spark, data_dir)
+    u = reduce_current_users(raw)
+    return prefixed(u, "u_"), prefixed(comments(spark, data_dir), "c_"), prefixed(raw, "u_")
 
 
 def read_users_gzip_json(spark: SparkSession, path: str) -> DataFrame:
@@ -113,14 +116,14 @@ def comments_with_user_broadcast(
     """
     if users_gzip_path is not None:
         users_df = read_users_gzip_json(spark, users_gzip_path)
-    u, c = _broadcast_side(spark, data_dir, users_df)
-    return broadcast_join(c, u, "c_user_id", "u_id", "inner")
+    u, c, raw = _broadcast_side(spark, data_dir, users_df)
+    return broadcast_join(c, u, "c_user_id", "u_id", "inner", bound=raw)
 
 
 def comments_with_optional_user_broadcast(spark: SparkSession, data_dir: str, users_df: DataFrame | None = None) -> DataFrame:
     """Each authored comment with its author's current row, or null user columns."""
-    u, c = _broadcast_side(spark, data_dir, users_df)
-    return broadcast_join(c, u, "c_user_id", "u_id", "left")
+    u, c, raw = _broadcast_side(spark, data_dir, users_df)
+    return broadcast_join(c, u, "c_user_id", "u_id", "left", bound=raw)
 
 
 COMMENTS_WITH_USER_BROADCAST_SQL = f"""
