@@ -75,9 +75,13 @@ _ATTRIBUTE_RE = '\\s([A-Za-z_:][-A-Za-z0-9_:.]*)="([^"]*)"'
 
 
 def _attribute(names, values, name: str):
-    """The value of attribute ``name``; when it repeats, the last one wins."""
-    hits = F.filter(F.arrays_zip(names.alias("n"), values.alias("v")), lambda p: p["n"] == name)
-    return F.try_element_at(hits, F.lit(-1))["v"]
+    """The value of attribute ``name``; when it repeats, the last one wins.
+
+    The name's first position in the reversed name list is its last occurrence.
+    """
+    from_end = F.array_position(F.reverse(names), F.lit(name))
+    index = F.size(names) - from_end + 1
+    return F.when(from_end > 0, F.try_element_at(values, index.cast("int")))
 
 
 def row_attributes(line) -> Column:
