@@ -223,7 +223,7 @@ FROM ({LOAD_COMMON_LOG_SQL}) GROUP BY 1
 
 HOURLY_STATUS_COUNTS_SQL = f"""
 SELECT date_trunc('hour', ts AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS hour, status,
-       count(*) AS requests, sum(CAST(bytes AS BIGINT)) AS bytes
+       count(*) AS requests, CAST(sum(bytes) AS BIGINT) AS bytes
 FROM ({LOAD_COMMON_LOG_SQL}) GROUP BY 1, 2
 """
 
