@@ -25,11 +25,12 @@ SESSION_GAP_SECONDS = 30 * 60
 
 
 def access_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "access_log")
+    # Parsing log lines is costly, so a log stored in few splits is spread over all slots.
+    return read_table(spark, data_dir, "access_log", spread=True)
 
 
 def service_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "service_log")
+    return read_table(spark, data_dir, "service_log", spread=True)
 
 
 def common_log(spark: SparkSession, data_dir: str) -> DataFrame:

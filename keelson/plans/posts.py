@@ -20,7 +20,8 @@ WIKIPEDIA_PREFIX = "http://en.wikipedia.org"
 
 
 def posts(spark: SparkSession, data_dir: str, keep_line: bool = False) -> DataFrame:
-    return parse_dump(read_table(spark, data_dir, "post_dump"), keep_line=keep_line)
+    # Parsing a dump line is costly, so a dump stored in few splits is spread over all slots.
+    return parse_dump(read_table(spark, data_dir, "post_dump", spread=True), keep_line=keep_line)
 
 
 def parse_post_dump(spark: SparkSession, data_dir: str) -> DataFrame:
