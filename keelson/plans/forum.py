@@ -178,6 +178,22 @@ WHERE r.user_id IN (SELECT id FROM ({CURRENT_USERS_SQL}) WHERE reputation >= {RE
 """
 
 
+def comment_activity_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Comments and distinct authors per calendar month of the (strictly valid) creation date;
+    comments without an author count as comments but not as authors."""
+    valid = dated_comments(comments(spark, data_dir), require_author=False)
+    return valid.groupBy(F.date_format("creation_date", "yyyy-MM").alias("month")).agg(
+        F.count(F.lit(1)).alias("comments"), F.count_distinct("user_id").alias("authors")
+    )
+
+
+COMMENT_ACTIVITY_BY_MONTH_SQL = f"""
+SELECT strftime(ts, '%Y-%m') AS month, count(*) AS comments, count(DISTINCT user_id) AS authors
+FROM (SELECT user_id, {_iso('creation_date')} AS ts FROM forum_comments) WHERE ts IS NOT NULL
+GROUP BY 1
+"""
+
+
 # ---------------------------------------------------------------------------------------------
 # Comment length statistics per hour
 

@@ -175,6 +175,21 @@ def service_response_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return response_times(logsrc.service_events(load_service_log(spark, data_dir)))
 
 
+def service_response_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per service: matched request/response pairs, exact median and 95th percentile (linear
+    interpolation between neighbouring values) and the largest elapsed milliseconds.
+
+    ``percentile`` keeps value counts per group and merges partial results across tasks.
+    """
+    times = service_response_times(spark, data_dir)
+    return times.groupBy("service").agg(
+        F.count(F.lit(1)).alias("pairs"),
+        F.percentile("elapsed_ms", 0.5).alias("median_ms"),
+        F.percentile("elapsed_ms", 0.95).alias("p95_ms"),
+        F.max("elapsed_ms").alias("max_ms"),
+    )
+
+
 # ---------------------------------------------------------------------------------------------
 # Reference SQL (DuckDB) over the raw ``access_log`` and ``service_log`` tables.
 
@@ -291,3 +306,9 @@ WITH e AS (
 SELECT service, req_id, request_ts, epoch_ms(response_ts) - epoch_ms(request_ts) AS elapsed_ms
 FROM p WHERE request_ts IS NOT NULL AND response_ts IS NOT NULL
 """
+
+SERVICE_RESPONSE_TIME_PERCENTILES_SQL = f"""
+SELECT service, count(*) AS pairs, quantile_cont(elapsed_ms, 0.5) AS median_ms,
+       quantile_cont(elapsed_ms, 0.95) AS p95_ms, max(elapsed_ms) AS max_ms
+FROM ({SERVICE_RESPONSE_TIMES_SQL}) GROUP BY service
+"""

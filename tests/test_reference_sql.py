@@ -42,6 +42,9 @@ CASES = [
     (logs.load_service_log, logs.LOAD_SERVICE_LOG_SQL),
     (logs.filter_service_log_lines, logs.FILTER_SERVICE_LOG_LINES_SQL),
     (logs.service_response_times, logs.SERVICE_RESPONSE_TIMES_SQL),
+    (logs.service_response_time_percentiles, logs.SERVICE_RESPONSE_TIME_PERCENTILES_SQL),
+    (forum.comment_activity_by_month, forum.COMMENT_ACTIVITY_BY_MONTH_SQL),
+    (logs.access_log_parse_summary, logs.ACCESS_LOG_PARSE_SUMMARY_SQL),
     (publications.load_publications, publications.LOAD_PUBLICATIONS_SQL),
     (publications.count_publications, publications.COUNT_PUBLICATIONS_SQL),
     (publications.screen_publications, publications.SCREEN_PUBLICATIONS_SQL),
