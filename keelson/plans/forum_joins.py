@@ -15,8 +15,6 @@ from keelson.plans.forum import CURRENT_USERS_SQL, comments, reduce_current_user
 from keelson.session import work_dir
 from keelson.sources.forum import USER_COLUMNS
 
-# Bucket count of the stored join tables; both sides must use the same number.
-JOIN_BUCKETS = 16
 
 USER_SCHEMA = (
     "id long, reputation int, display_name string, location string, creation_date string, "
@@ -136,13 +134,22 @@ WHERE c.user_id IS NOT NULL
 """
 
 
-def users_comments_bucketed(spark: SparkSession, data_dir: str, how: str, buckets: int = JOIN_BUCKETS) -> DataFrame:
-    """Store users and comments bucketed and sorted by user id, then merge-join the stored
-    tables without an exchange on either side."""
+def bucket_count(spark: SparkSession, *tables: DataFrame) -> int:
+    """Buckets for co-partitioned tables: one per input split of the larger table (file splits
+    are about ``spark.sql.files.maxPartitionBytes`` each), and at least the cluster's
+    parallelism, so buckets stay a few hundred MB however large the tables grow."""
+    splits = max(t.rdd.getNumPartitions() for t in tables)
+    return max(spark.sparkContext.defaultParallelism, splits)
+
+
+def users_comments_bucketed(spark: SparkSession, data_dir: str, how: str, buckets: int | None = None) -> DataFrame:
+    """Store users and comments bucketed and sorted by user id into the same number of buckets,
+    then merge-join the stored tables without an exchange on either side."""
     location = work_dir(spark, "bucketed-join")
     name = f"keelson_bucketed_{uuid.uuid4().hex[:10]}"
     u, c = _sides(spark, data_dir)
-    left, right = bucketed_tables(spark, u, c, "u_id", "c_user_id", buckets, location, name)
+    n = buckets or bucket_count(spark, u, c)
+    left, right = bucketed_tables(spark, u, c, "u_id", "c_user_id", n, location, name)
     return bucketed_join(left, right, "u_id", "c_user_id", how)
 
 
