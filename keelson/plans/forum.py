@@ -593,9 +593,10 @@ def spark_range(like: DataFrame, total: int, partitions: int) -> DataFrame:
     return like.sparkSession.range(0, total, 1, partitions).withColumnRenamed("id", "gid")
 
 
-def generate_random_comments(spark: SparkSession, data_dir: str, tasks: int = 8, seed: int = 2024) -> DataFrame:
+def generate_random_comments(spark: SparkSession, data_dir: str, tasks: int | None = None, seed: int = 2024) -> DataFrame:
     """Random comments from the word list, as many as the comment table holds (rounded up to
-    whole tasks), generated by ``tasks`` parallel tasks."""
+    whole tasks), generated by ``tasks`` parallel tasks (default: the cluster's parallelism)."""
+    tasks = tasks or spark.sparkContext.defaultParallelism
     n = comments(spark, data_dir).count()
     rows_per_task = max(1, -(-n // tasks))
     return generate_comments(read_table(spark, data_dir, "word_list"), tasks, rows_per_task, seed)
