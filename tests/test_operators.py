@@ -190,3 +190,23 @@ def test_dense_index_is_contiguous_and_ordered(spark):
     got = sorted((r["idx"], r["word"]) for r in dense_index(df, "word", partitions=5).collect())
     assert [i for i, _ in got] == list(range(len(words)))
     assert [w for _, w in got] == sorted(words)
+
+
+def test_results_do_not_depend_on_partitioning(spark):
+    from keelson.operators.summarize import min_max_count
+
+    from tests.conftest import as_sorted_rows
+
+    rnd = random.Random(23)
+    rows = [(rnd.choice([1, 1, 1, 2, 3, None]), rnd.randrange(100)) for _ in range(3000)]
+    df = spark.createDataFrame(rows, "k long, v int")
+    for op in (
+        lambda d: min_max_count(d, "k", "v"),
+        lambda d: median_stddev_from_counts(d, "k", "v"),
+        lambda d: median_stddev(d, "k", "v"),
+        lambda d: collect_by_key(d, "k", "v"),
+    ):
+        a = as_sorted_rows(op(df).collect())
+        b = as_sorted_rows(op(df.repartition(11)).collect())
+        c = as_sorted_rows(op(df.coalesce(1)).collect())
+        assert a == b == c
