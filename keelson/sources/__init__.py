@@ -1,0 +1 @@
+"""Readers that turn raw forum, log, publication and generic text inputs into typed DataFrames."""
