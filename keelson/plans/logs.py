@@ -11,7 +11,7 @@ from keelson.operators.joins import join_on_expression
 from keelson.operators.ranking import order_limit, range_sorted, top_k_per_group
 from keelson.operators.sessions import sessionize
 from keelson.session import work_dir
-from keelson.sinks import read_with_part_index, write_ordered_files, write_tsv
+from keelson.sinks import read_tsv, read_with_part_index, write_ordered_files, write_tsv
 from keelson.sources import logs as logsrc
 from keelson.tables import read_table
 
@@ -60,12 +60,23 @@ def access_log_parse_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+COMBINED_TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"
+COMBINED_TSV_SCHEMA = (
+    "addr string, logname string, user string, ts string, method string, uri string, proto string, "
+    "status int, bytes int, referer string, useragent string"
+)
+
+
 def load_combined_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Combined Log Format lines as eleven columns, also stored as tab-separated text."""
+    """Combined Log Format lines as eleven columns, stored as tab-separated text; the result is
+    read back from that text, so the lines are parsed once."""
     rows = logsrc.load_combined_log(access_lines(spark, data_dir))
     out = out_dir or work_dir(spark, "combined-log")
-    write_tsv(rows.withColumn("ts", F.date_format("ts", "yyyy-MM-dd'T'HH:mm:ssXXX")), out)
-    return rows
+    # The instant is written with its offset (and read back the same way), so the text does
+    # not depend on the session time zone.
+    write_tsv(rows.withColumn("ts", F.date_format("ts", COMBINED_TS_FORMAT)), out)
+    text = read_tsv(spark, out, COMBINED_TSV_SCHEMA)
+    return text.withColumn("ts", F.to_timestamp("ts", COMBINED_TS_FORMAT))
 
 
 def daily_visitors(log: DataFrame) -> DataFrame:
