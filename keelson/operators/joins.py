@@ -163,7 +163,7 @@ def bucketed_tables(
         table = f"{name}_{side}"
         (
             df.filter(F.col(key).isNotNull())
-            .write.mode("overwrite")
+            .write
             .bucketBy(buckets, key)
             .sortBy(key)
             .option("path", f"{location}/{table}")

@@ -115,7 +115,7 @@ def screening_classifier(spark: SparkSession, data_dir: str, model_dir: str | No
     test = rows.filter(F.col("id") % 5 == 0)
     train = rows.filter(F.col("id") % 5 != 0)
     target = model_dir or work_dir(spark, "screening-model")
-    fit_text_classifier(train, ["title", "abstract"]).write().overwrite().save(target)
+    fit_text_classifier(train, ["title", "abstract"]).write().save(target)
     # Scoring uses the stored model, as a later reuse would.
     scored = score_text(PipelineModel.load(target), test)
     return scored.select(

@@ -7,6 +7,9 @@ shared checkpoint folder (see :mod:`keelson.session`) and return the written res
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -91,7 +94,7 @@ def validate_comments_job(comments_df: DataFrame, out_dir: str) -> None:
     classified = classify_comments(comments_df).withColumn(
         "outcome", F.when(F.col("reject_reason").isNull(), F.lit("valid")).otherwise(F.lit("quarantine"))
     )
-    classified.write.mode("overwrite").partitionBy("outcome").parquet(out_dir)
+    classified.write.partitionBy("outcome").parquet(out_dir)
 
 
 def read_validated(spark: SparkSession, out_dir: str, outcome: str = "valid") -> DataFrame:
@@ -407,7 +410,7 @@ def partition_users_by_year_job(users_df: DataFrame, out_dir: str) -> None:
 
     ``rebalance`` on the year evens out file sizes without a global sort.
     """
-    users_with_year(users_df).hint("rebalance", "year").write.mode("overwrite").partitionBy("year").parquet(out_dir)
+    users_with_year(users_df).hint("rebalance", "year").write.partitionBy("year").parquet(out_dir)
 
 
 def partition_users_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -444,43 +447,42 @@ def current_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_user_batch(spark: SparkSession, store_dir: str, batch: DataFrame, batch_id: str) -> str:
     """Merge one export batch into the stored user table and commit a new version.
 
-    The store keeps numbered versions (``v=00001`` ...) and a ``_applied`` log of batch ids.
-    A version is written completely before its log entry, so a stop between the two leaves
-    the previous version current and the batch is simply merged again. Merging keeps the
-    latest row per id, so re-applying a batch changes nothing. Returns the committed path.
+    Each attempt writes the merged table to a fresh folder; an ``_applied`` log records the
+    batch id and that folder once the write is complete. A stop before the log entry leaves
+    the previous version current, and the batch is simply merged again into another fresh
+    folder. Merging keeps the latest row per id, so re-applying a batch changes nothing and
+    any batch order gives the same table. Returns the committed folder.
     """
-    applied = _applied_batches(spark, store_dir)
-    if batch_id in applied:
-        return _version_path(store_dir, len(applied))
+    log = _applied_log(spark, store_dir)
+    if batch_id in log["batches"]:
+        return log["current"]
     current = (
-        spark.read.parquet(_version_path(store_dir, len(applied)))
-        if applied
+        spark.read.parquet(log["current"])
+        if log["current"]
         else spark.createDataFrame([], batch.select(*USER_COLUMNS).schema)
     )
     merged = reduce_current_users(current.unionByName(batch.select(*USER_COLUMNS)))
-    target = _version_path(store_dir, len(applied) + 1)
-    merged.write.mode("overwrite").parquet(target)
-    spark.createDataFrame([(batch_id, len(applied) + 1)], "batch_id string, version int").write.mode("append").json(
-        f"{store_dir}/_applied"
-    )
+    version = len(log["batches"]) + 1
+    target = f"{store_dir}/v={version:05d}-{uuid.uuid4().hex[:8]}"
+    merged.write.parquet(target)
+    spark.createDataFrame([(batch_id, version, target)], "batch_id string, version int, path string").write.mode(
+        "append"
+    ).json(f"{store_dir}/_applied")
     return target
 
 
-def _version_path(store_dir: str, version: int) -> str:
-    return f"{store_dir}/v={version:05d}"
-
-
-def _applied_batches(spark: SparkSession, store_dir: str) -> list[str]:
+def _applied_log(spark: SparkSession, store_dir: str) -> dict:
     try:
-        log = spark.read.schema("batch_id string, version int").json(f"{store_dir}/_applied")
-    except Exception:
-        return []
-    return [r["batch_id"] for r in log.orderBy("version").collect()]
+        rows = spark.read.schema("batch_id string, version int, path string").json(f"{store_dir}/_applied").collect()
+    except AnalysisException:
+        rows = []
+    rows = sorted(rows, key=lambda r: r["version"])
+    return {"batches": [r["batch_id"] for r in rows], "current": rows[-1]["path"] if rows else None}
 
 
 def read_user_store(spark: SparkSession, store_dir: str) -> DataFrame:
     """The current version of a stored user table."""
-    return spark.read.parquet(_version_path(store_dir, len(_applied_batches(spark, store_dir))))
+    return spark.read.parquet(_applied_log(spark, store_dir)["current"])
 
 
 # ---------------------------------------------------------------------------------------------
@@ -503,7 +505,7 @@ def build_reputation_bloom_filter(
         "word", "bits", F.lit(words).alias("words"), F.lit(hashes).alias("hashes")
     )
     out = out_dir or work_dir(spark, "reputation-bloom")
-    table.write.mode("overwrite").parquet(out)
+    table.write.parquet(out)
     return spark.read.parquet(out)
 
 

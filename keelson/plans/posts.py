@@ -95,7 +95,7 @@ def bin_posts_job(binned: DataFrame, out_dir: str, bins=None) -> dict[str, int]:
     names = bins or [f"{t}-tag" for t in BIN_TAGS] + [f"{k}-post" for k in BODY_KEYWORDS]
     obs = Observation("bin_counts")
     observed = binned.observe(obs, *[F.count_if(F.col("bin") == n).alias(n) for n in names])
-    observed.write.mode("overwrite").partitionBy("bin").parquet(out_dir)
+    observed.write.partitionBy("bin").parquet(out_dir)
     return {k: int(v) for k, v in obs.get.items()}
 
 

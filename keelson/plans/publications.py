@@ -134,7 +134,7 @@ def publications_by_topic(spark: SparkSession, data_dir: str, out_dir: str | Non
     topic; titles matching no topic vanish."""
     routed = split_by_topic(export_titles(spark, data_dir), "document_title", STUDY_TOPICS)
     out = out_dir or work_dir(spark, "titles-by-topic")
-    routed.write.mode("overwrite").partitionBy("topic").parquet(out)
+    routed.write.partitionBy("topic").parquet(out)
     return spark.read.parquet(out).select("topic", "document_title")
 
 

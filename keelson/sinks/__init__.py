@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_tsv(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
+def write_tsv(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None) -> None:
     """Write rows as tab-separated text part files.
 
     Leading and trailing spaces are kept; a field holding a tab, quote or line break is
@@ -36,12 +36,12 @@ def read_tsv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     )
 
 
-def write_lines(df: DataFrame, col: str, path: str, mode: str = "overwrite") -> None:
+def write_lines(df: DataFrame, col: str, path: str, mode: str = "errorifexists") -> None:
     """Write one text column untouched, one value per line."""
     df.select(F.col(col).alias("value")).write.mode(mode).text(path)
 
 
-def write_documents(df: DataFrame, target: str, fmt: str = "json", mode: str = "overwrite", **options) -> None:
+def write_documents(df: DataFrame, target: str, fmt: str = "json", mode: str = "errorifexists", **options) -> None:
     """Export one document per row. JSON Lines by default; null fields are written as null."""
     writer = df.write.mode(mode).format(fmt)
     if fmt == "json":
@@ -67,7 +67,7 @@ def read_sequence_file(spark: SparkSession, path: str, key: str = "key", value:
 
 def write_ordered_files(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Write each partition of an already range-partitioned, sorted DataFrame as one file."""
-    df.write.mode("overwrite").format(fmt).save(path)
+    df.write.format(fmt).save(path)
 
 
 def read_with_part_index(spark: SparkSession, path: str, fmt: str = "parquet", name: str = "part") -> DataFrame:
