@@ -89,3 +89,25 @@ def test_xml_folder_converts_to_tsv(spark):
     convert_xml_files(spark, d, out)
     back = read_tsv(spark, out, "title string, abstract string, year int, publisher string").collect()
     assert sorted((r["title"], r["year"], r["publisher"]) for r in back) == [("T1", 2012, None), ("T2", None, "P")]
+
+
+def test_writers_never_replace_an_existing_folder(spark):
+    import pytest
+
+    df = spark.createDataFrame([(1, "a")], "id long, s string")
+    out = _tmp() + "/once"
+    write_tsv(df, out)
+    with pytest.raises(Exception):
+        write_tsv(df, out)
+    assert read_tsv(spark, out, "id long, s string").count() == 1
+
+
+def test_spread_only_applies_to_tables_in_few_splits(spark):
+    from keelson.tables import read_table
+
+    d = _tmp()
+    spark.range(100).coalesce(1).write.parquet(f"{d}/one.parquet")
+    slots = spark.sparkContext.defaultParallelism
+    assert read_table(spark, d, "one", spread=True).rdd.getNumPartitions() == slots
+    assert read_table(spark, d, "one").rdd.getNumPartitions() == 1
+    assert read_table(spark, d, "one", spread=True).count() == 100
