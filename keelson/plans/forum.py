@@ -472,8 +472,11 @@ def merge_user_batch(spark: SparkSession, store_dir: str, batch: DataFrame, batc
 
 
 def _applied_log(spark: SparkSession, store_dir: str) -> dict:
+    schema = "batch_id string, version int, path string"
+    # An empty append creates the log folder of a new store, so reading it never fails.
+    spark.createDataFrame([], schema).write.mode("append").json(f"{store_dir}/_applied")
     try:
-        rows = spark.read.schema("batch_id string, version int, path string").json(f"{store_dir}/_applied").collect()
+        rows = spark.read.schema(schema).json(f"{store_dir}/_applied").collect()
     except AnalysisException:
         rows = []
     rows = sorted(rows, key=lambda r: r["version"])
