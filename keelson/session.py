@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
@@ -14,8 +14,9 @@ def shared_dir(spark: SparkSession) -> str:
     """Return the cluster's shared checkpoint folder.
 
     The folder comes from ``spark.checkpoint.dir`` (or a checkpoint folder already set on the
-    context). Only when neither is set, as in a local test run, a fresh local folder is made and
-    registered, so ``DataFrame.checkpoint()`` and the jobs' written tables work the same way.
+    context). Only when neither is set on a local master, as in a test run, a fresh local folder
+    is made and registered, so ``DataFrame.checkpoint()`` and the jobs' written tables work the
+    same way. On a cluster a missing setting is an error: its machines share no local folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -23,6 +24,8 @@ def shared_dir(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = sc.getConf().get(CHECKPOINT_DIR_KEY, None)
     if not configured:
+        if not sc.master.split("[")[0] == "local":
+            raise ValueError(f"set {CHECKPOINT_DIR_KEY} to a folder that all machines of the cluster share")
         configured = tempfile.mkdtemp(prefix="keelson-checkpoint-")
     sc.setCheckpointDir(configured)
     return (sc.getCheckpointDir() or configured).rstrip("/")
@@ -33,6 +36,17 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/keelson/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stage_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh folder under the shared folder and return it as read from there.
+
+    This cuts the lineage like ``checkpoint()``, but computes ``df`` once, keeps columns prunable
+    and tells the planner the table's real size.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "keelson") -> SparkSession:
     """A session with the settings the jobs are tuned for (AQE on, UI off)."""
     return (
