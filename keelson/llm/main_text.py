@@ -176,6 +176,6 @@ def extract_main_text(pages: DataFrame, min_importance: float = MIN_IMPORTANCE)
     importance = _entropy(branches, "content").join(_entropy(branches, "layout"), ["host", "position"])
     low = importance.where(F.greatest("content", "layout") < min_importance)
     low = stage_table(low.groupBy("host").agg(F.collect_list("position").alias("unimportant")), "unimportant-branches")
-    texts = hosted.join(broadcast_if_small(low, rows=10_000), "host", "left")
+    texts = hosted.join(broadcast_if_small(low, F.size("unimportant") + 4), "host", "left")
     texts = texts.select("page_id", "url", _main_text("html", "unimportant").alias("text"))
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

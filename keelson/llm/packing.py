@@ -1,7 +1,7 @@
 """Packing documents into training sequences with similar documents side by side.
 
-Each document is a vector of hashed word counts, projected to three dimensions. Its place on a
-Hilbert curve through that space is the sort key, so neighbours along the curve have similar
+Each document is a vector of counts of hashed letter triples, projected to three dimensions. Its place on a
+Hilbert curve through that space is the sort key, so neighbours along the curve use similar
 words. Documents are range-partitioned by that key; each partition is encoded in order and cut
 into sequences of full length without gaps. What is left at a partition's end is cut into
 sequences whose lengths are powers of two, which need no padding.
@@ -61,11 +61,12 @@ def _projection() -> np.ndarray:
 
 
 def curve_keys(texts: pd.Series) -> pd.Series:
-    """The Hilbert key of every text; texts without words share one key."""
+    """The Hilbert key of every text; texts of under three bytes share one key."""
     counts = np.zeros((len(texts), BUCKETS))
     for row, text in enumerate(texts):
-        hashes = np.fromiter(map(zlib.crc32, (text or "").encode().split()), np.uint32)
-        counts[row] = np.bincount(hashes % BUCKETS, minlength=BUCKETS)
+        signs = np.frombuffer((text or "").encode(), np.uint8).astype(np.uint32)
+        hashes = (signs[:-2] * 961 + signs[1:-1] * 31 + signs[2:]) * np.uint32(2654435769) >> np.uint32(24)
+        counts[row] = np.bincount(hashes, minlength=BUCKETS)
     length = np.linalg.norm(counts, axis=1, keepdims=True)
     # Unit vectors give coordinates of variance 1; four deviations either way fill the cube.
     spread = (counts / np.maximum(length, 1)) @ _projection() / 8 + 0.5
@@ -103,7 +104,7 @@ def _packer(content: str, size: int) -> Callable[[Iterator[pd.DataFrame]], Itera
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = np.array([*encode(encoding, text), END_OF_DOCUMENT], "<u4")
+                ids = np.append(encode(encoding, text), np.uint32(END_OF_DOCUMENT)).astype("<u4", copy=False)
                 held.append((doc_id, 0, len(ids), ids))
                 filled += len(ids)
                 rows += close([size] * (filled // size))

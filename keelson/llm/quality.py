@@ -5,9 +5,10 @@ compared by the hash of a normal form (lower case, digits as 0, no ASCII punctua
 spaces). Such lines are removed, and a document that keeps too few of its words is rejected, as
 is one that fails the rules on its own text: too short, or made of repeated phrases.
 
-Copies of one document are not boilerplate. Each document is known by the smallest hash among
-its lines, which copies and near copies mostly share; a line counts one document for each of
-these, and it must also occur in more different documents than in copies.
+Copies of one document are not boilerplate. For each of its lines, a document is known by the
+smallest and the largest hash among its other lines, which copies and near copies mostly share.
+A line counts one document for each different hash, by whichever of the two tells more apart,
+and it must also occur in more different documents than in copies.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
-from keelson.llm.tables import packed, replaced_text
+from keelson.llm.tables import broadcast_if_small, packed, replaced_text
 from keelson.session import stage_table
 
 SPACES = " \t\n\x0b\f\r"
@@ -107,14 +108,22 @@ def _judge(docs: DataFrame, keep: Column, host: str, max_line_documents: int, mi
         _measure("text").alias("m"),
     )
     measured = stage_table(measured.withColumn("row", F.monotonically_increasing_id()), "measured")
+    keys = F.array_sort(F.array_distinct(F.array_compact("m.line_keys"))).alias("keys")
     lines = measured.select(
-        "row", "host", F.array_min("m.line_keys").alias("document"),
+        "row", "host", keys,
         F.posexplode(F.arrays_zip("m.line_keys", "m.line_words")).alias("position", "line"),
     ).where("line.line_keys IS NOT NULL")
-    lines = lines.withColumn("line_key", F.xxhash64("host", "line.line_keys"))
+    other = lambda first, next_: F.when(F.try_element_at("keys", F.lit(first)) == F.col("line.line_keys"), F.try_element_at("keys", F.lit(next_))).otherwise(
+        F.try_element_at("keys", F.lit(first))
+    )
+    lines = lines.select(
+        "row", "line", "position", F.xxhash64("host", "line.line_keys").alias("line_key"),
+        other(1, 2).alias("smallest"), other(-1, -2).alias("largest"),
+    )
+    different = F.greatest(F.count_distinct("smallest"), F.count_distinct("largest"))
     common = (
         lines.groupBy("line_key")
-        .agg(F.count_distinct("document").alias("different"), F.count_distinct("row").alias("documents"))
+        .agg(different.alias("different"), F.count_distinct("row").alias("documents"))
         .where((F.col("different") > max_line_documents) & (2 * F.col("different") > F.col("documents")))
     )
     gone = (
@@ -122,6 +131,7 @@ def _judge(docs: DataFrame, keep: Column, host: str, max_line_documents: int, mi
         .groupBy("row")
         .agg(F.sum("line.line_words").alias("words"), F.collect_list("position").alias("positions"))
     )
+    gone = broadcast_if_small(stage_table(gone, "removed-lines"), F.size("positions") + 4)
     n, repeats = F.col("m.n_words"), F.col("m.n_repeat_words")
     failed = (n < MIN_WORDS) | (100 * repeats > MAX_REPEAT_PERCENT * n)
     full = F.coalesce("words", F.lit(0)) <= (1 - min_kept_share) * n

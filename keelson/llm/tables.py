@@ -5,13 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Rows of a few numbers each that may go to every executor: about 50 MB.
-BROADCAST_ROWS = 1_000_000
+#: Numbers that may go to every executor: 8 to 32 MB.
+BROADCAST_VALUES = 4_000_000
 
 
-def broadcast_if_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``df``, a staged table of narrow rows, marked for broadcast if it has at most ``rows``."""
-    return F.broadcast(df) if df.count() <= rows else df
+def broadcast_if_small(df: DataFrame, values: Column | int = 4) -> DataFrame:
+    """``df``, a staged table, marked for broadcast if it is small enough for every executor.
+
+    ``values`` bounds the numbers in a row; a column where rows hold arrays.
+    """
+    held = df.agg(F.coalesce(F.sum(F.lit(values) if isinstance(values, int) else values), F.lit(0))).first()[0]
+    return F.broadcast(df) if held <= BROADCAST_VALUES else df
 
 
 def packed(docs: DataFrame) -> Column:

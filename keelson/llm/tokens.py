@@ -6,6 +6,7 @@ import json
 import os
 from functools import lru_cache
 
+import numpy as np
 import tiktoken
 
 #: The split pattern of byte-level BPE vocabularies with 50,257 entries.
@@ -42,6 +43,6 @@ def load_encoding(content: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte-bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
-def encode(encoding: tiktoken.Encoding, text: str | None) -> list[int]:
+def encode(encoding: tiktoken.Encoding, text: str | None) -> np.ndarray:
     """Ids of a text; null counts as empty. Names of special tokens in the text become their ids."""
-    return encoding.encode(text, allowed_special="all") if text else []
+    return encoding.encode_to_numpy(text or "", allowed_special="all")
