@@ -34,8 +34,10 @@ def parse_iso_millis(col) -> Column:
 
 
 def format_iso_millis(col) -> Column:
-    """Format a timestamp back to the export text format."""
-    return F.date_format(as_col(col), ISO_MILLIS_FORMAT)
+    """Format a wall-clock timestamp back to the export text format, whatever the session's zone."""
+    text = as_col(col).cast("timestamp_ntz").cast("string")
+    parts = (F.substring(text, 1, 10), F.lit("T"), F.substring(text, 12, 8), F.lit("."), F.substring(text, 21, 3))
+    return F.rpad(F.concat(*parts), 23, "0")
 
 
 def instant_from_wall_clock(year, month, day, hour, minute, seconds, offset_seconds) -> Column:

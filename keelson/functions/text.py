@@ -62,8 +62,11 @@ def to_int_strict(col, to: str = "int") -> Column:
 
 
 def xml_unescape(col) -> Column:
-    """Decode XML entities (&lt; &gt; &amp; &quot; &apos; and numeric references) on the JVM."""
+    """Decode XML entities (&lt; &gt; &amp; &quot; &apos; and numeric references) on the JVM.
+
+    Text with a reference to no character, such as ``&#x110000;``, stays as it is.
+    """
     c = as_col(col)
-    decoded = F.reflect(F.lit("org.apache.commons.text.StringEscapeUtils"), F.lit("unescapeXml"), c)
+    decoded = F.coalesce(F.try_reflect(F.lit("org.apache.commons.text.StringEscapeUtils"), F.lit("unescapeXml"), c), c)
     # reflect renders a null result as the text "null", so nulls bypass it.
     return F.when(c.isNotNull(), F.when(c.contains("&"), decoded).otherwise(c))

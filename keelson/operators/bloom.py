@@ -65,10 +65,10 @@ def dense_bits(bloom: DataFrame, words: int) -> Column:
 
     Its size is fixed by the filter parameters, so it can be shipped with every task.
     """
-    as_map = bloom.agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("m"))
-    index = F.sequence(F.lit(0).cast("long"), F.lit(words - 1).cast("long"))
-    dense = F.transform(index, lambda i: F.coalesce(F.col("m")[i], F.lit(0).cast("long")))
-    return as_map.select(dense.alias("bits")).scalar()
+    index = bloom.sparkSession.range(words).join(bloom, F.col("id") == F.col("word"), "left")
+    filled = F.struct("id", F.coalesce("bits", F.lit(0).cast("long")).alias("bits"))
+    dense = F.transform(F.array_sort(F.collect_list(filled)), lambda w: w["bits"])
+    return index.agg(dense.alias("bits")).scalar()
 
 
 def might_contain_expr(key, bits: Column, words: int, hashes: int) -> Column:

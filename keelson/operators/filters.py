@@ -66,13 +66,20 @@ def boolean_search(
 def sample_bernoulli(df: DataFrame, percent: float, seed: int, key_cols: Sequence[str] | None = None) -> DataFrame:
     """Keep each row with probability ``percent / 100`` (so 0.5 means half a percent).
 
-    The draw is a hash of the seed and the row's values (or ``key_cols``), so the sample does
-    not depend on partitioning, and it is one narrow filter with no shuffle.
+    The draw is a hash of the seed and the row's values, so the sample does not depend on
+    partitioning. Equal rows are counted first and each draws with its own number, a thousand to
+    a group so that no row holds a long list. With ``key_cols``, only these columns are hashed:
+    rows equal in them stay or go together, in one narrow filter without a shuffle.
     """
     if not 0 <= percent <= 100:
         raise ValueError("percent must lie in [0, 100]")
-    cols = list(key_cols) if key_cols else df.columns
-    h = F.xxhash64(F.lit(seed).cast("long"), *[F.col(c) for c in cols])
+    if not key_cols:
+        counted = df.select(F.struct(*df.columns).alias("row")).groupBy("row").agg(F.count("*").alias("n"))
+        grouped = counted.select("row", "n", F.explode(F.sequence(F.lit(0).cast("long"), F.expr("(n - 1) div 1000"))).alias("group"))
+        numbers = F.sequence(F.col("group") * 1000, F.least(F.col("group") * 1000 + 999, F.col("n") - 1))
+        numbered = grouped.select("row", F.explode(numbers).alias("number"))
+        return sample_bernoulli(numbered, percent, seed, ["row", "number"]).select("row.*")
+    h = F.xxhash64(F.lit(seed).cast("long"), *[F.col(c) for c in key_cols])
     # 53 random bits mapped to [0, 1).
     u = F.shiftrightunsigned(h, 11).cast("double") / float(2**53)
     return df.filter(u < F.lit(percent / 100.0))

@@ -155,7 +155,8 @@ def bucketed_tables(
 ) -> tuple[DataFrame, DataFrame]:
     """Store both sides bucketed and sorted by their keys into the same number of buckets.
 
-    Tables are written under ``location`` and registered under unique names; the returned
+    Rows are dealt by bucket before the write, so each bucket is one file. All rows of a key share
+    a bucket, which no later step can split. Tables are written under ``location`` and registered under unique names; the returned
     DataFrames read them back, ready for a join that needs no exchange.
     """
     names = []
@@ -163,6 +164,7 @@ def bucketed_tables(
         table = f"{name}_{side}"
         (
             df.filter(F.col(key).isNotNull())
+            .repartition(buckets, key)
             .write
             .bucketBy(buckets, key)
             .sortBy(key)

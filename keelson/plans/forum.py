@@ -416,8 +416,9 @@ def partition_users_by_year_job(users_df: DataFrame, out_dir: str) -> None:
 def partition_users_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users routed to one output partition per last-access year, read back from the folders."""
     out = work_dir(spark, "users-by-year")
-    partition_users_by_year_job(users(spark, data_dir), out)
-    return spark.read.parquet(out).select(*USER_COLUMNS, F.col("year").cast("int").alias("year"))
+    table = users(spark, data_dir)
+    partition_users_by_year_job(table, out)
+    return spark.read.schema(users_with_year(table).schema).parquet(out).select(*USER_COLUMNS, F.col("year").cast("int").alias("year"))
 
 
 def users_by_last_access_year(spark: SparkSession, data_dir: str) -> DataFrame:

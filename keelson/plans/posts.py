@@ -100,7 +100,8 @@ def bin_posts_job(binned: DataFrame, out_dir: str, bins=None) -> dict[str, int]:
 
 
 def read_bins(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(out_dir).select("bin", "id", "line")
+    """The routed posts; none if no post fell into a bin, which leaves a folder without files."""
+    return spark.read.schema("id long, line string, bin string").parquet(out_dir).select("bin", "id", "line")
 
 
 def bin_posts_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -135,7 +135,7 @@ def publications_by_topic(spark: SparkSession, data_dir: str, out_dir: str | Non
     routed = split_by_topic(export_titles(spark, data_dir), "document_title", STUDY_TOPICS)
     out = out_dir or work_dir(spark, "titles-by-topic")
     routed.write.partitionBy("topic").parquet(out)
-    return spark.read.parquet(out).select("topic", "document_title")
+    return spark.read.schema(routed.schema).parquet(out).select("topic", "document_title")
 
 
 def titles_in_all_topics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,12 +159,10 @@ def titles_in_all_topics_join(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count(F.lit(1)).alias(f"n_{topic}")
         )
         joined = joined.join(side, "document_title")
-    product = F.col("n")
-    for topic in STUDY_TOPICS:
-        product = product * F.col(f"n_{topic}")
-    return joined.select("document_title", F.explode(F.sequence(F.lit(1), product.cast("int"))).alias("_i")).select(
-        "document_title"
-    )
+    # One count at a time, so no row ever holds more than the lines of one title.
+    for count in ["n", *(f"n_{topic}" for topic in STUDY_TOPICS)]:
+        joined = joined.withColumn(count, F.explode(F.sequence(F.lit(1).cast("long"), count)))
+    return joined.select("document_title")
 
 
 # ---------------------------------------------------------------------------------------------

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keelson.functions import parse_iso_millis, xml_unescape
+from keelson.functions import parse_iso_millis, strip_whitespace, xml_unescape
 
 COMMENT_COLUMNS = ["id", "post_id", "score", "text", "creation_date", "user_id"]
 USER_COLUMNS = ["id", "reputation", "display_name", "location", "creation_date", "last_access_date", "about_me"]
@@ -100,7 +100,7 @@ def row_attributes(line) -> Column:
 
 def is_row_line(line_col: str = "line"):
     """True for lines that hold one ``<row ... />`` element (declaration and wrappers are not)."""
-    trimmed = F.trim(F.col(line_col))
+    trimmed = strip_whitespace(line_col)
     return trimmed.startswith("<row") & trimmed.endswith("/>")
 
 
