@@ -19,7 +19,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from keelson.llm.tables import broadcast_if_small
 from keelson.session import stage_table
@@ -28,6 +28,8 @@ WINDOW_WORDS = 13
 _RUN_WORDS = 5
 #: The sketch has 2**28 cells in 64 segments. Merged, it takes one bit per cell: 32 MB.
 CELL_BITS, SEGMENT_BITS = 28, 22
+#: Documents whose windows are held at one time.
+_DOCUMENTS = 200
 _FACTORS = np.random.default_rng(0).integers(0, 1 << 63, WINDOW_WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -117,16 +119,25 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     sketch = spark.sparkContext.broadcast(repeated_cells(docs))
 
-    @F.pandas_udf(ArrayType(StructType([StructField("start", IntegerType()), StructField("window", LongType())])))
-    def suspects(texts: pd.Series) -> pd.Series:
-        def of(text):
-            words = _word_hashes(text)
-            cells = _window_cells(words)
-            found = np.flatnonzero(sketch.value[cells >> 3] >> (7 - (cells & 7)).astype(np.uint8) & 1)
-            windows = _roll(words, WINDOW_WORDS)[found].view(np.int64)
-            return [{"start": s, "window": w} for s, w in zip(found.tolist(), windows.tolist())]
-
-        return pd.Series([of(t) for t in texts])
+    def suspects(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """The windows of each document whose cell is repeated, a few documents at a time."""
+        for batch in batches:
+            for at in range(0, len(batch), _DOCUMENTS):
+                rows = batch.iloc[at : at + _DOCUMENTS]
+                starts, windows = [], []
+                for text in rows["text"]:
+                    words = _word_hashes(text)
+                    cells = _window_cells(words)
+                    found = np.flatnonzero(sketch.value[cells >> 3] >> (7 - (cells & 7)).astype(np.uint8) & 1)
+                    starts.append(found.astype(np.int32))
+                    windows.append(_roll(words, WINDOW_WORDS)[found].view(np.int64))
+                times = [len(s) for s in starts]
+                yield pd.DataFrame(
+                    {
+                        "doc_id": np.repeat(rows["doc_id"].to_numpy(), times), "copy": np.repeat(rows["copy"].to_numpy(), times),
+                        "start": np.concatenate(starts), "window": np.concatenate(windows),
+                    }
+                )
 
     # Later copies of a whole text lose all of it and need not list their windows.
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("copy"), F.length("text").alias("size"))
@@ -135,7 +146,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     marked = keyed.join(copies, ["copy", "size"], "left").withColumn("is_copy", F.coalesce(F.expr("doc_id > first"), F.lit(False)))
 
     own = marked.where("NOT is_copy AND doc_id IS NOT NULL")
-    windows = own.select("doc_id", "copy", F.explode(suspects("text")).alias("w")).select("doc_id", "copy", "w.*")
+    windows = own.select("doc_id", "copy", "text").mapInPandas(suspects, "doc_id long, copy long, start int, window long")
     windows = stage_table(windows, "suspect-windows")
     firsts = windows.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     later = windows.join(firsts.drop("last"), "window").where("doc_id > first")
