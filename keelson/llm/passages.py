@@ -19,7 +19,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
 from keelson.llm.tables import broadcast_if_small
 from keelson.session import stage_table
@@ -89,15 +89,27 @@ def repeated_cells(docs: DataFrame) -> np.ndarray:
     return sketch.reshape(-1)
 
 
-def _measure(text: str | None, starts: np.ndarray | None, everything: bool) -> tuple[int, int, str, str]:
+@F.pandas_udf(ArrayType(IntegerType()))
+def _passages(starts: pd.Series) -> pd.Series:
+    """First word and end of each passage that windows with these starts cover without a gap."""
+
+    def of(starts: np.ndarray) -> np.ndarray:
+        starts = np.sort(starts)
+        gaps = np.flatnonzero(np.diff(starts) > WINDOW_WORDS)
+        return np.column_stack([starts[np.r_[0, gaps + 1]], starts[np.r_[gaps, -1]] + WINDOW_WORDS]).reshape(-1)
+
+    return starts.map(of)
+
+
+def _measure(text: str | None, passages: np.ndarray | None, everything: bool) -> tuple[int, int, str, str]:
     """Words, removed words, and the kept words joined by a space with their SHA-256."""
     words = (text or "").encode().split()
     covered = np.zeros(len(words) + 1, np.int64)
     if everything and len(words) >= WINDOW_WORDS:
         covered[0], covered[-1] = 1, -1
-    elif starts is not None:
-        np.add.at(covered, starts, 1)
-        np.add.at(covered, np.asarray(starts) + WINDOW_WORDS, -1)
+    elif passages is not None:
+        np.add.at(covered, passages[::2], 1)
+        np.add.at(covered, passages[1::2], -1)
     gone = np.cumsum(covered[:-1]) > 0
     kept = b" ".join([w for w, g in zip(words, gone) if not g] if gone.any() else words)
     return len(words), int(gone.sum()), kept.decode(), hashlib.sha256(kept).hexdigest()
@@ -151,11 +163,12 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     firsts = windows.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     later = windows.join(firsts.drop("last"), "window").where("doc_id > first")
     starts = later.groupBy("doc_id", "copy").agg(F.collect_set("start").alias("starts"))
+    found = stage_table(starts.select("doc_id", "copy", _passages("starts").alias("passages")), "repeated-passages")
 
     @F.pandas_udf(_RESULT)
-    def cut(texts: pd.Series, starts: pd.Series, everything: pd.Series) -> pd.DataFrame:
-        rows = [_measure(t, s, e) for t, s, e in zip(texts, starts, everything)]
+    def cut(texts: pd.Series, passages: pd.Series, everything: pd.Series) -> pd.DataFrame:
+        rows = [_measure(t, s, e) for t, s, e in zip(texts, passages, everything)]
         return pd.DataFrame(rows, columns=_RESULT.names)
 
-    joined = marked.join(stage_table(starts, "repeated-windows"), ["doc_id", "copy"], "left")
-    return joined.select("doc_id", cut("text", "starts", "is_copy").alias("r")).select("doc_id", "r.*")
+    joined = marked.join(broadcast_if_small(found, F.size("passages") + 4), ["doc_id", "copy"], "left")
+    return joined.select("doc_id", cut("text", "passages", "is_copy").alias("r")).select("doc_id", "r.*")
