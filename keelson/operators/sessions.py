@@ -23,17 +23,16 @@ def sessionize(df: DataFrame, key: str, ts: str, gap_seconds: int = 1800, bucket
 
     Output: ``key, session_start, session_end, requests``.
 
-    Two levels keep a very active key from landing in one task: events are first grouped
-    into sessions within (key, time bucket) partitions; those partial sessions, far fewer than
-    events, are then merged across bucket edges per key with the same gap rule.
+    A very active key never puts all its events in one task. Events of one instant are counted
+    first, on the map side too, so a log with times in seconds leaves at most 86,400 rows per key
+    and day. These are grouped into sessions within (key, time bucket) partitions, and the partial
+    sessions are merged across bucket edges per key with the same gap rule.
     """
-    events = df.select(
-        F.col(key).alias("_key"),
-        F.col(ts).alias("session_start"),
-        F.col(ts).alias("session_end"),
-        F.lit(1).cast("long").alias("requests"),
-        F.floor(F.unix_seconds(F.col(ts)) / bucket_seconds).alias("_bucket"),
-    ).filter(F.col("session_start").isNotNull())
+    counted = df.groupBy(F.col(key).alias("_key"), F.col(ts).alias("session_start")).agg(F.count("*").alias("requests"))
+    events = counted.filter(F.col("session_start").isNotNull()).select(
+        "_key", "session_start", F.col("session_start").alias("session_end"), "requests",
+        F.floor(F.unix_seconds("session_start") / bucket_seconds).alias("_bucket"),
+    )
     partial = _sessions(events, ["_key", "_bucket"], "session_start", "session_end", "requests", gap_seconds)
     merged = _sessions(
         partial.select("_key", "session_start", "session_end", "requests"),

@@ -9,8 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.functions import char_length, format_iso_millis, parse_iso_millis
@@ -39,6 +38,7 @@ from keelson.sources.forum import (
     rejected_comments,
     typed_comments,
 )
+from keelson.streaming.store import read_log
 from keelson.tables import read_table
 
 # Reputation at or above which an author counts as reputable.
@@ -455,38 +455,33 @@ def merge_user_batch(spark: SparkSession, store_dir: str, batch: DataFrame, batc
     any batch order gives the same table. Returns the committed folder.
     """
     log = _applied_log(spark, store_dir)
-    if batch_id in log["batches"]:
-        return log["current"]
+    last = _current_version(log)
+    if not log.where(F.col("batch_id") == batch_id).isEmpty():
+        return last["path"]
     current = (
-        spark.read.parquet(log["current"])
-        if log["current"]
+        spark.read.parquet(last["path"])
+        if last
         else spark.createDataFrame([], batch.select(*USER_COLUMNS).schema)
     )
     merged = reduce_current_users(current.unionByName(batch.select(*USER_COLUMNS)))
-    version = len(log["batches"]) + 1
+    version = last["version"] + 1 if last else 1
     target = f"{store_dir}/v={version:05d}-{uuid.uuid4().hex[:8]}"
     merged.write.parquet(target)
-    spark.createDataFrame([(batch_id, version, target)], "batch_id string, version int, path string").write.mode(
-        "append"
-    ).json(f"{store_dir}/_applied")
+    spark.createDataFrame([(batch_id, version, target)], log.schema).write.mode("append").json(f"{store_dir}/_applied")
     return target
 
 
-def _applied_log(spark: SparkSession, store_dir: str) -> dict:
-    schema = "batch_id string, version int, path string"
-    # An empty append creates the log folder of a new store, so reading it never fails.
-    spark.createDataFrame([], schema).write.mode("append").json(f"{store_dir}/_applied")
-    try:
-        rows = spark.read.schema(schema).json(f"{store_dir}/_applied").collect()
-    except AnalysisException:
-        rows = []
-    rows = sorted(rows, key=lambda r: r["version"])
-    return {"batches": [r["batch_id"] for r in rows], "current": rows[-1]["path"] if rows else None}
+def _applied_log(spark: SparkSession, store_dir: str) -> DataFrame:
+    return read_log(spark, f"{store_dir}/_applied", "batch_id string, version int, path string")
+
+
+def _current_version(log: DataFrame) -> Row | None:
+    return log.orderBy(F.col("version").desc()).first()
 
 
 def read_user_store(spark: SparkSession, store_dir: str) -> DataFrame:
     """The current version of a stored user table."""
-    return spark.read.parquet(_applied_log(spark, store_dir)["current"])
+    return spark.read.parquet(_current_version(_applied_log(spark, store_dir))["path"])
 
 
 # ---------------------------------------------------------------------------------------------
@@ -539,6 +534,10 @@ WHERE user_id IN (SELECT id FROM ({CURRENT_USERS_SQL}) WHERE reputation >= {REPU
 # Random comments
 
 
+# Comments that one task generates.
+ROWS_PER_TASK = 10_000
+
+
 def generate_comments(words: DataFrame, tasks: int, rows_per_task: int, seed: int, word_col: str = "word") -> DataFrame:
     """Generate ``tasks * rows_per_task`` random comments from a word list.
 
@@ -599,10 +598,12 @@ def spark_range(like: DataFrame, total: int, partitions: int) -> DataFrame:
     return like.sparkSession.range(0, total, 1, partitions).withColumnRenamed("id", "gid")
 
 
-def generate_random_comments(spark: SparkSession, data_dir: str, tasks: int | None = None, seed: int = 2024) -> DataFrame:
-    """Random comments from the word list, as many as the comment table holds (rounded up to
-    whole tasks), generated by ``tasks`` parallel tasks (default: the cluster's parallelism)."""
-    tasks = tasks or spark.sparkContext.defaultParallelism
-    n = comments(spark, data_dir).count()
-    rows_per_task = max(1, -(-n // tasks))
+def generate_random_comments(
+    spark: SparkSession, data_dir: str, tasks: int | None = None, rows_per_task: int = ROWS_PER_TASK, seed: int = 2024
+) -> DataFrame:
+    """Random comments from the word list, generated by ``tasks`` parallel tasks.
+
+    By default there are as many tasks as the comment table needs at ``rows_per_task`` comments
+    each, so the rows depend on the tables alone, not on the cluster."""
+    tasks = tasks or max(1, -(-comments(spark, data_dir).count() // rows_per_task))
     return generate_comments(read_table(spark, data_dir, "word_list"), tasks, rows_per_task, seed)

@@ -10,7 +10,7 @@ from keelson.operators.filters import filter_thresholds
 from keelson.operators.joins import join_on_expression
 from keelson.operators.ranking import order_limit, range_sorted, top_k_per_group
 from keelson.operators.sessions import sessionize
-from keelson.session import work_dir
+from keelson.session import stage_table, work_dir
 from keelson.sinks import read_tsv, read_with_part_index, write_ordered_files, write_tsv
 from keelson.sources import logs as logsrc
 from keelson.tables import read_table
@@ -108,10 +108,11 @@ def compare_monthly_traffic(
     out_dir: str | None = None,
 ) -> DataFrame:
     """The first ``n`` days of the month on which both months had more than ``threshold``
-    distinct visitors, paired by day of month, also written in order as tab-separated text."""
-    # Both months read the same daily counts; Spark reuses the one exchange for both sides.
-    daily = daily_visitors(common_log(spark, data_dir))
+    distinct visitors, paired by day of month; written in order as tab-separated text and read
+    back from it."""
     month = F.date_format("day", "yyyy-MM")
+    # One row per day, written once, so the log is parsed once for both months.
+    daily = stage_table(daily_visitors(common_log(spark, data_dir)).filter(month.isin(month_a, month_b)), "daily-visitors")
     a = daily.filter(month == month_a).select(F.col("day").alias("day_a"), F.col("visitors").alias("visitors_a"))
     b = daily.filter(month == month_b).select(F.col("day").alias("day_b"), F.col("visitors").alias("visitors_b"))
     pairs = join_on_expression(a, b, F.dayofmonth("day_a"), F.dayofmonth("day_b"))
@@ -119,7 +120,7 @@ def compare_monthly_traffic(
     first = order_limit(kept, [F.col("day_a"), F.col("day_b")], n)
     out = out_dir or work_dir(spark, "monthly-traffic")
     write_tsv(first.coalesce(1).sortWithinPartitions("day_a", "day_b"), out)
-    return first
+    return read_tsv(spark, out, first.schema)
 
 
 def sort_access_log_by_time(spark: SparkSession, data_dir: str, files: int = SORT_FILES) -> DataFrame:
@@ -129,7 +130,7 @@ def sort_access_log_by_time(spark: SparkSession, data_dir: str, files: int = SOR
     the file index read back from the written file names.
     """
     out = work_dir(spark, "sorted-log")
-    write_ordered_files(range_sorted(common_log(spark, data_dir), ["ts", "addr"], files), out)
+    write_ordered_files(range_sorted(common_log(spark, data_dir), ["ts", "addr"], files), out, files)
     return read_with_part_index(spark, out)
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from keelson.operators.filters import filter_phrases
 from keelson.operators.organize import in_all_topics, split_by_topic
 from keelson.operators.summarize import collect_by_key, count_rows
-from keelson.session import work_dir
-from keelson.sinks import write_tsv
+from keelson.session import stage_table, work_dir
+from keelson.sinks import read_tsv, write_tsv
 from keelson.sources.publications import extract_record_fields, library_export_titles
 from keelson.sources.publications import load_publications as parse_publications
 from keelson.sources.text import read_xml_records
@@ -79,25 +79,23 @@ def screen_publications_job(rows: DataFrame, out_dir: str, phrases=STUDY_PHRASES
     """From one load, write matching ids and titles, matching ids and abstracts, and ids per
     authors string (over all rows) as three tab-separated outputs under ``out_dir``.
 
-    The loaded rows are persisted, so the input is parsed once for the three outputs.
+    The columns in use are staged in the shared folder, so the input is parsed once for the three
+    outputs.
     """
-    rows = rows.persist()
-    try:
-        matches = screened(rows, phrases)
-        write_tsv(matches.select("id", "title"), f"{out_dir}/title")
-        write_tsv(matches.select("id", "abstract"), f"{out_dir}/abstract")
-        grouped = ids_by_authors(rows).select("authors", F.to_json("ids").alias("ids"))
-        write_tsv(grouped, f"{out_dir}/authors-group")
-    finally:
-        rows.unpersist()
+    rows = stage_table(rows.select("id", "title", "abstract", "authors"), "loaded-publications")
+    matches = screened(rows, phrases)
+    write_tsv(matches.select("id", "title"), f"{out_dir}/title")
+    write_tsv(matches.select("id", "abstract"), f"{out_dir}/abstract")
+    grouped = ids_by_authors(rows).select("authors", F.to_json("ids").alias("ids"))
+    write_tsv(grouped, f"{out_dir}/authors-group")
 
 
 def screen_publications(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Id and title of every record whose title or abstract names a study phrase; the job also
-    writes the abstract and authors outputs from the same load."""
-    rows = publications(spark, data_dir)
-    screen_publications_job(rows, work_dir(spark, "screened-publications"))
-    return screened(rows).select("id", "title")
+    """Id and title of every record whose title or abstract names a study phrase, read back from
+    the written titles; the job also writes the abstract and authors outputs from the same load."""
+    rows, out = publications(spark, data_dir), work_dir(spark, "screened-publications")
+    screen_publications_job(rows, out)
+    return read_tsv(spark, f"{out}/title", rows.select("id", "title").schema)
 
 
 def screen_publication_abstracts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,10 +110,11 @@ def publication_ids_by_authors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def xml_records_to_tsv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """XML publication records as rows of title, abstract, year and publisher, written as
-    tab-separated text."""
+    tab-separated text and read back from it."""
     rows = extract_record_fields(read_table(spark, data_dir, "pub_records_xml"), RECORD_FIELDS)
-    write_tsv(rows, out_dir or work_dir(spark, "xml-records"))
-    return rows
+    out = out_dir or work_dir(spark, "xml-records")
+    write_tsv(rows, out)
+    return read_tsv(spark, out, rows.schema)
 
 
 def convert_xml_files(spark: SparkSession, src: str, dst: str, row_tag: str = "record", fields=RECORD_FIELDS) -> None:

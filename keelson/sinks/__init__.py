@@ -5,17 +5,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def write_tsv(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None) -> None:
     """Write rows as tab-separated text part files.
 
     Leading and trailing spaces are kept; a field holding a tab, quote or line break is
-    quoted. Callers format timestamps and arrays as text first.
+    quoted, with its quotes doubled. A null is written as nothing and an empty text as two
+    quotes. Callers format timestamps and arrays as text first.
     """
     writer = (
         df.write.mode(mode)
         .option("sep", "\t")
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
     )
@@ -24,10 +27,17 @@ def write_tsv(df: DataFrame, path: str, mode: str = "errorifexists", partition_b
     writer.csv(path)
 
 
-def read_tsv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+# What the reader takes an absent field for. Were it the empty text, as by default, quoted empty
+# fields would turn into nulls too.
+_ABSENT = "\u0000"
+
+
+def read_tsv(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """Read tab-separated part files written by :func:`write_tsv` with a declared schema."""
     return (
         spark.read.option("sep", "\t")
+        .option("escape", '"')
+        .option("nullValue", _ABSENT)
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("multiLine", "true")
@@ -65,9 +75,16 @@ def read_sequence_file(spark: SparkSession, path: str, key: str = "key", value:
     return spark.sparkContext.sequenceFile(path).toDF([key, value])
 
 
-def write_ordered_files(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Write each partition of an already range-partitioned, sorted DataFrame as one file."""
+def write_ordered_files(df: DataFrame, path: str, files: int, fmt: str = "parquet") -> None:
+    """Write each partition of an already range-partitioned, sorted DataFrame as one file.
+
+    Keys may be too few to fill ``files`` partitions; files without rows make up the number.
+    """
     df.write.format(fmt).save(path)
+    spark = df.sparkSession
+    written = len(spark.read.schema(df.schema).format(fmt).load(path).inputFiles())
+    for _ in range(files - written):
+        spark.createDataFrame([], df.schema).coalesce(1).write.format(fmt).mode("append").save(path)
 
 
 def read_with_part_index(spark: SparkSession, path: str, fmt: str = "parquet", name: str = "part") -> DataFrame:

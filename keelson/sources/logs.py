@@ -43,16 +43,18 @@ def _log_time(line):
     return F.try_to_timestamp(F.regexp_extract(line, _TIME_RE, 1), F.lit(LOG_TIME_FORMAT))
 
 
-# Separator placed between captured groups; it cannot occur in a log line.
-_SEP = "\u0001"
+# Groups of the common fields; none of them can hold a space.
+_COMMON_GROUPS = 17
 
 
 def _groups(line, pattern: str, with_combined: bool):
     """The capture groups of a matching line as an array, from one regex pass: the line is
-    rewritten as its groups joined by a separator, then split."""
-    n_groups = 19 if with_combined else 17
-    template = _SEP.join(f"${i}" for i in range(1, n_groups + 1))
-    return F.split(F.regexp_replace(line, pattern, template), _SEP)
+    rewritten as its groups with a space between them, then split. The last item of a combined
+    line is the referer, a quote (which no referer holds) and the agent."""
+    template = " ".join(f"${i}" for i in range(1, _COMMON_GROUPS + 1))
+    if with_combined:
+        template += ' $18"$19'
+    return F.split(F.regexp_replace(line, pattern, template), " ", _COMMON_GROUPS + with_combined)
 
 
 def _log_fields(groups, ts, with_combined: bool):
@@ -76,7 +78,8 @@ def _log_fields(groups, ts, with_combined: bool):
         F.when(g(17) != "-", g(17).try_cast("int")).alias("bytes"),
     ]
     if with_combined:
-        cols += [g(18).alias("referer"), g(19).alias("useragent")]
+        quoted = F.split(g(18), '"', 2)
+        cols += [F.get(quoted, 0).alias("referer"), F.get(quoted, 1).alias("useragent")]
     return cols
 
 

@@ -1,15 +1,20 @@
 """Cases at the edges of the forum, log and publication jobs. All rows are made up for the tests."""
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from keelson.functions import format_iso_millis, xml_unescape
 from keelson.operators.bloom import dense_bits
 from keelson.operators.components import link_components
 from keelson.operators.filters import sample_bernoulli
 from keelson.operators.joins import bucketed_tables
-from keelson.plans import forum, posts, publications
+from keelson.operators.ranking import range_sorted
+from keelson.operators.sessions import sessionize
+from keelson.plans import forum, logs, posts, publications
 from keelson.session import work_dir
+from keelson.sinks import write_ordered_files
 from keelson.sources.forum import parse_post_dump
+from keelson.streaming.store import read_log
 
 
 def test_a_long_chain_is_one_group(spark):
@@ -68,3 +73,36 @@ def test_nothing_routed_gives_no_rows(spark, job, tmp_path):
         columns = "id long, reputation int, display_name string, location string, creation_date string, last_access_date string, about_me string"
         spark.createDataFrame([(1, 1, "a", "b", "N/A", "N/A", "c")], columns).write.parquet(f"{tmp_path}/forum_users.parquet")
         assert forum.partition_users_by_year(spark, str(tmp_path)).count() == 0
+
+
+def test_log_fields_stay_verbatim(spark, tmp_path):
+    start = '1.2.3.4 - bob [01/Jul/2023:10:00:00 +0200] "GET /a\u0001b HTTP/1.1" 200 -'
+    lines = [f'{start} "" ""', f'{start} "http://x/ y" "a \\"b\\" c"', start, "not a log line"]
+    spark.createDataFrame([(x,) for x in lines], "line string").write.parquet(f"{tmp_path}/access_log.parquet")
+    combined = logs.load_combined_log(spark, str(tmp_path)).select("addr", "uri", "bytes", "referer", "useragent").collect()
+    assert sorted(map(tuple, combined)) == [
+        ("1.2.3.4", "/a\u0001b", None, "", ""), ("1.2.3.4", "/a\u0001b", None, "http://x/ y", 'a \\"b\\" c'),
+    ]
+    assert [r["uri"] for r in logs.load_common_log(spark, str(tmp_path)).collect()] == ["/a\u0001b"] * 3
+
+
+@pytest.mark.parametrize("keys", [0, 2, 50])
+def test_ordered_output_has_the_number_of_files_asked_for(spark, keys, tmp_path):
+    rows = spark.range(100).where(f"id < {keys} * 2").selectExpr(f"id % greatest({keys}, 1) AS k")
+    write_ordered_files(range_sorted(rows, ["k"], 5), f"{tmp_path}/sorted", 5)
+    written = spark.read.schema("k long").parquet(f"{tmp_path}/sorted")
+    assert len(written.inputFiles()) == 5 and written.count() == min(2 * keys, 100)
+
+
+def test_sessions_count_requests_of_the_same_second(spark):
+    seconds = [0, 0, 0, 1800, 3601, 86_399, 86_401, None]
+    events = spark.createDataFrame([("a", s) for s in seconds], "addr string, s long").selectExpr("addr", "timestamp_seconds(s) AS ts")
+    got = sessionize(events, "addr", "ts").selectExpr("unix_seconds(session_start)", "unix_seconds(session_end)", "requests")
+    assert sorted(map(tuple, got.collect())) == [(0, 1800, 4), (3601, 3601, 1), (86_399, 86_401, 2)]
+
+
+def test_only_a_missing_log_counts_as_empty(spark, tmp_path):
+    assert read_log(spark, f"{tmp_path}/none", "version long").count() == 0
+    assert not (tmp_path / "none").exists()
+    with pytest.raises(AnalysisException):
+        read_log(spark, str(tmp_path), "version long, version long").count()

@@ -51,13 +51,12 @@ def test_xml_records_across_lines(spark):
 
 
 def test_tsv_round_trip_with_tabs_quotes_and_newlines(spark):
-    rows = [(1, " a\tb ", 'say "hi"'), (2, "line\nbreak", ""), (3, None, "x")]
+    rows = [(1, " a\tb ", 'say "hi"'), (2, "line\nbreak", ""), (3, None, "x"), (4, 'a \\"quoted\\" \t agent\\', None), (5, '"', "\\")]
     df = spark.createDataFrame(rows, "id long, a string, b string")
     out = _tmp() + "/tsv"
     write_tsv(df, out)
     back = read_tsv(spark, out, "id long, a string, b string").collect()
-    got = sorted((r["id"], r["a"], r["b"]) for r in back)
-    assert got[0] == (1, " a\tb ", 'say "hi"') and got[1][1] == "line\nbreak" and got[2][1] is None
+    assert sorted(map(tuple, back)) == rows
 
 
 def test_sequence_file_round_trip(spark):
