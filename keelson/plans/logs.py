@@ -9,10 +9,11 @@ from keelson.functions import utc_date, utc_hour
 from keelson.operators.filters import filter_thresholds
 from keelson.operators.joins import join_on_expression
 from keelson.operators.ranking import order_limit, range_sorted, top_k_per_group
-from keelson.operators.sessions import sessionize
+from keelson.operators.sessions import count_transitions, sessionize
 from keelson.session import stage_table, work_dir
 from keelson.sinks import read_tsv, read_with_part_index, write_ordered_files, write_tsv
 from keelson.sources import logs as logsrc
+from keelson.sources.text import read_text_lines
 from keelson.tables import read_table
 
 # Visitor threshold and number of paired days of the monthly traffic comparison.
@@ -155,6 +156,34 @@ def visitor_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = SESS
     return sessionize(common_log(spark, data_dir), "addr", "ts", gap_seconds)
 
 
+def page_transitions(spark: SparkSession, data_dir: str, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """How often visitors go from one page to the next within a visit, to see the paths through the site."""
+    log = stage_table(common_log(spark, data_dir).select("addr", "ts", "uri"), "page-requests")
+    steps = count_transitions(log, "addr", "ts", "uri", gap_seconds)
+    return steps.withColumnsRenamed({"from_item": "from_uri", "to_item": "to_uri"})
+
+
+def archive_access_log(
+    spark: SparkSession, data_dir: str, text_path: str | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Archive the log as typed rows, one folder per UTC day, and return the archive's manifest.
+
+    ``text_path`` names raw log files to read instead of the table. Unreadable lines go to a
+    quarantine folder beside the archive, verbatim, and form the manifest's row without a day.
+    Logs are written in time order, so a task's lines fall on few days and need no shuffle.
+    """
+    lines = read_text_lines(spark, text_path) if text_path else access_lines(spark, data_dir)
+    out = out_dir or work_dir(spark, "log-archive")
+    rows = logsrc.load_common_log(lines).withColumn("day", utc_date("ts"))
+    rows.write.partitionBy("day").parquet(f"{out}/days")
+    lines.where(~logsrc.is_readable()).select("line").write.parquet(f"{out}/quarantine")
+
+    archived = spark.read.schema(rows.schema).parquet(f"{out}/days")
+    days = archived.groupBy("day").agg(F.count("*").alias("lines"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+    unread = spark.read.schema("line string").parquet(f"{out}/quarantine").agg(F.count("*").alias("lines")).where("lines > 0")
+    return days.unionByName(unread, allowMissingColumns=True)
+
+
 def load_service_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Request/response records of the service log as four untrimmed text columns."""
     return logsrc.load_service_log(service_lines(spark, data_dir))
@@ -272,6 +301,21 @@ WITH e AS (
 SELECT addr, min(ts) AS session_start, max(ts) AS session_end, count(*) AS requests FROM s GROUP BY addr, sid
 """
 
+PAGE_TRANSITIONS_SQL = f"""
+SELECT uri AS from_uri, next_uri AS to_uri, count(*) AS transitions FROM (
+  SELECT uri, ts, lead(uri) OVER w AS next_uri, lead(ts) OVER w AS next_ts FROM ({LOAD_COMMON_LOG_SQL})
+  WINDOW w AS (PARTITION BY addr ORDER BY ts, uri)
+) WHERE next_ts - ts <= INTERVAL 30 MINUTE GROUP BY uri, next_uri
+"""
+
+ARCHIVE_ACCESS_LOG_SQL = f"""
+WITH log AS ({LOAD_COMMON_LOG_SQL})
+SELECT CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS lines, min(ts) AS first_ts, max(ts) AS last_ts
+FROM log GROUP BY 1
+UNION ALL
+SELECT NULL, n, NULL, NULL FROM (SELECT (SELECT count(*) FROM access_log) - (SELECT count(*) FROM log) AS n) WHERE n > 0
+"""
+
 COMPARE_MONTHLY_TRAFFIC_SQL = f"""
 WITH d AS ({DAILY_UNIQUE_VISITORS_SQL})
 SELECT a.day AS day_a, a.visitors AS visitors_a, b.day AS day_b, b.visitors AS visitors_b

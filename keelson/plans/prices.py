@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from keelson.session import work_dir
 from keelson.sinks import write_documents
+from keelson.sources.text import read_csv_glob
 from keelson.tables import read_table
 
 PRICE_COLUMNS = [
@@ -40,6 +41,26 @@ def store_prices_as_documents(spark: SparkSession, data_dir: str, target: str |
     return spark.read.schema(schema).json(out)
 
 
+def daily_price_documents_by_symbol(
+    spark: SparkSession, data_dir: str, csv_glob: str | None = None, target: str | None = None
+) -> DataFrame:
+    """Export one JSON document per symbol and month with that month's daily rows, by date.
+
+    ``csv_glob`` names price files (without a header line) to read instead of the table. A
+    document holds a month's trading days and their repeats, so its size is bounded by the calendar.
+    """
+    text = ", ".join(f"{c} string" for c in PRICE_COLUMNS)
+    rows = read_csv_glob(spark, csv_glob, text) if csv_glob else prices(spark, data_dir)
+    fields = [c for c in PRICE_COLUMNS if c != "stock_symbol"]
+    by_date = F.array_sort(F.collect_list(F.struct("date", *(c for c in fields if c != "date"))))
+    documents = rows.groupBy("stock_symbol", F.substring("date", 1, 7).alias("month")).agg(
+        F.transform(by_date, lambda day: F.struct(*(day[c].alias(c) for c in fields))).alias("days")
+    )
+    out = target or work_dir(spark, "monthly-price-documents")
+    write_documents(documents, out)
+    return spark.read.schema(documents.schema).json(out)
+
+
 def monthly_price_range_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol and month: trading days, lowest low, highest high and mean close.
 
@@ -76,4 +97,10 @@ SELECT stock_symbol, substr(date, 1, 7) AS month, count(DISTINCT date) AS days,
 FROM v GROUP BY stock_symbol, substr(date, 1, 7)
 """
 
+_DAY_SQL = ", ".join(f"{c} := {c}" for c in PRICE_COLUMNS if c != "stock_symbol")
+DAILY_PRICE_DOCUMENTS_BY_SYMBOL_SQL = f"""
+SELECT stock_symbol, substr(date, 1, 7) AS month, list(struct_pack({_DAY_SQL}) ORDER BY date) AS days
+FROM daily_prices GROUP BY stock_symbol, substr(date, 1, 7)
+"""
+
 STORE_PRICES_AS_DOCUMENTS_SQL = f"SELECT {', '.join(PRICE_COLUMNS)} FROM daily_prices"

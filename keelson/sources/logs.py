@@ -109,11 +109,15 @@ def load_combined_log(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return _load(lines, COMBINED_LOG_PATTERN, True, line_col)
 
 
+def is_readable(pattern: str = COMMON_LOG_PATTERN, line_col: str = "line"):
+    """Whether a loader keeps the line; false for a null line."""
+    line = F.col(line_col)
+    return F.coalesce(line.rlike(pattern) & _log_time(line).isNotNull(), F.lit(False))
+
+
 def count_rejected(lines: DataFrame, pattern: str = COMMON_LOG_PATTERN, line_col: str = "line"):
     """Column expression counting lines a loader skips, for use with ``DataFrame.observe``."""
-    line = F.col(line_col)
-    ok = line.rlike(pattern) & _log_time(line).isNotNull()
-    return F.count_if(~F.coalesce(ok, F.lit(False))).alias("rejected_lines")
+    return F.count_if(~is_readable(pattern, line_col)).alias("rejected_lines")
 
 
 def load_regex_log(lines: DataFrame, pattern: str, names: list[str], line_col: str = "line") -> DataFrame:

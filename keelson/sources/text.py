@@ -20,8 +20,13 @@ def read_gzip_text(spark: SparkSession, path: str, partitions: int | None = None
 
 def read_key_value_text(spark: SparkSession, path: str, sep: str = "\t") -> DataFrame:
     """Key/value text: each line splits at its first ``sep``; a line without one has a null value."""
-    parts = F.split(F.col("value"), _quote_regex(sep), 2)
-    return spark.read.text(path).select(F.get(parts, 0).alias("key"), F.get(parts, 1).alias("value"))
+    return split_key_value(read_text_lines(spark, path), sep)
+
+
+def split_key_value(lines: DataFrame, sep: str = "\t", line_col: str = "line") -> DataFrame:
+    """``key, value`` of each line, verbatim; null lines are skipped."""
+    parts = F.split(F.col(line_col), _quote_regex(sep), 2)
+    return lines.where(F.col(line_col).isNotNull()).select(F.get(parts, 0).alias("key"), F.get(parts, 1).alias("value"))
 
 
 def _quote_regex(text: str) -> str:

@@ -7,6 +7,8 @@ from keelson.session import build_session
 
 TABLES = [
     "forum_users",
+    "keyed_user_lines",
+    "keyed_comment_lines",
     "forum_comments",
     "post_dump",
     "access_log",
@@ -50,6 +52,8 @@ def duck(sf001):
 
 
 def norm(v):
+    if isinstance(v, dict):
+        v = tuple(v.values())
     if isinstance(v, float):
         return round(v, 6)
     if isinstance(v, dt.datetime):

@@ -14,7 +14,7 @@ from keelson.operators.filters import sample_bernoulli
 from keelson.operators.joins import join_pairs, prefixed
 from keelson.operators.organize import bin_rows
 from keelson.operators.ranking import top_k_distinct_scores
-from keelson.operators.sessions import sessionize
+from keelson.operators.sessions import count_transitions, sessionize
 from keelson.operators.summarize import (
     collect_by_key,
     count_and_average,
@@ -210,3 +210,11 @@ def test_results_do_not_depend_on_partitioning(spark):
         b = as_sorted_rows(op(df.repartition(11)).collect())
         c = as_sorted_rows(op(df.coalesce(1)).collect())
         assert a == b == c
+
+
+def test_transitions_follow_sessions_across_time_buckets(spark):
+    """Repeats follow each other, ties go by item, and a pause of over 30 minutes ends the visit."""
+    seconds = [(3590, "/b"), (3590, "/a"), (3590, "/a"), (3610, "/c"), (3610 + 1800, "/d"), (3610 + 3601, "/e")]
+    df = spark.createDataFrame([("x", t, u) for t, u in seconds] + [("y", 3600, "/a"), (None, 3600, "/z")], "addr string, t long, uri string")
+    got = count_transitions(df.selectExpr("addr", "timestamp_seconds(t) AS ts", "uri"), "addr", "ts", "uri")
+    assert sorted(map(tuple, got.collect())) == [("/a", "/a", 1), ("/a", "/b", 1), ("/b", "/c", 1), ("/c", "/d", 1)]

@@ -2,7 +2,7 @@
 
 import pytest
 
-from keelson.plans import corpus, forum, forum_joins, logs, posts, prices, publications
+from keelson.plans import corpus, forum, forum_joins, key_value, logs, posts, prices, publications
 from tests.conftest import as_sorted_rows
 
 CASES = [
@@ -38,6 +38,8 @@ CASES = [
     (logs.hourly_status_counts, logs.HOURLY_STATUS_COUNTS_SQL),
     (logs.top_uris_by_day, logs.TOP_URIS_BY_DAY_SQL),
     (logs.visitor_sessions, logs.VISITOR_SESSIONS_SQL),
+    (logs.page_transitions, logs.PAGE_TRANSITIONS_SQL),
+    (logs.archive_access_log, logs.ARCHIVE_ACCESS_LOG_SQL),
     (logs.compare_monthly_traffic, logs.COMPARE_MONTHLY_TRAFFIC_SQL),
     (logs.load_service_log, logs.LOAD_SERVICE_LOG_SQL),
     (logs.filter_service_log_lines, logs.FILTER_SERVICE_LOG_LINES_SQL),
@@ -55,6 +57,8 @@ CASES = [
     (publications.titles_in_all_topics, publications.TITLES_IN_ALL_TOPICS_SQL),
     (publications.titles_in_all_topics_join, publications.TITLES_IN_ALL_TOPICS_JOIN_SQL),
     (prices.store_prices_as_documents, prices.STORE_PRICES_AS_DOCUMENTS_SQL),
+    (prices.daily_price_documents_by_symbol, prices.DAILY_PRICE_DOCUMENTS_BY_SYMBOL_SQL),
+    (key_value.key_value_text_join, key_value.KEY_VALUE_TEXT_JOIN_SQL),
     (prices.monthly_price_range_by_symbol, prices.MONTHLY_PRICE_RANGE_BY_SYMBOL_SQL),
     (corpus.boolean_search_publications, corpus.BOOLEAN_SEARCH_PUBLICATIONS_SQL),
     (corpus.merge_deduplicate_publications, corpus.MERGE_DEDUPLICATE_PUBLICATIONS_SQL),
