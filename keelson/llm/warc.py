@@ -25,6 +25,8 @@ MAGIC = b"\x1f\x8b\x08"
 #: Archives are closed once they reach this size, and read in ranges of this size.
 ARCHIVE_BYTES = 1 << 30
 RANGE_BYTES = 16 << 20
+#: On large inputs a task reads this many ranges.
+RANGES_PER_TASK = 8
 _BLOCK = 1 << 20
 
 
@@ -183,7 +185,10 @@ def _records(rows: list[tuple]) -> pd.DataFrame:
 
 
 def read_archives(files: DataFrame, folder: str, range_bytes: int = RANGE_BYTES, with_payload: bool = True) -> DataFrame:
-    """All records of ``files`` (``path, bytes``), read in ranges of ``range_bytes``.
+    """All records of ``files`` (``path, bytes``; a stored table), read in ranges of ``range_bytes``.
+
+    The ranges are dealt to a stated number of tasks. Their table is tiny, so adaptive execution
+    would otherwise give it, and with it all archives, to a single task.
 
     Output: ``page_id, url, payload_bytes, payload_digest, record_type, refers_to, html``; ``html``
     is null for revisits, and everywhere unless ``with_payload``.
@@ -191,7 +196,9 @@ def read_archives(files: DataFrame, folder: str, range_bytes: int = RANGE_BYTES,
     start = F.explode(F.sequence(F.lit(0).cast("long"), F.col("bytes") - 1, F.lit(range_bytes).cast("long"))).alias("start")
     ranges = files.where("bytes > 0").select("path", start)
     ranges = ranges.select("path", "start", (F.col("start") + range_bytes).alias("end"), F.lit(folder).alias("folder"))
-    return ranges.repartition("path", "start").mapInPandas(_read_ranges(with_payload), _RECORDS)
+    count = ranges.count()
+    tasks = max(min(count, files.sparkSession.sparkContext.defaultParallelism), count // RANGES_PER_TASK, 1)
+    return ranges.repartition(tasks).mapInPandas(_read_ranges(with_payload), _RECORDS)
 
 
 def archive_folder(spark) -> str:
