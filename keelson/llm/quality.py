@@ -5,10 +5,8 @@ compared by the hash of a normal form (lower case, digits as 0, no ASCII punctua
 spaces). Such lines are removed, and a document that keeps too few of its words is rejected, as
 is one that fails the rules on its own text: too short, or made of repeated phrases.
 
-Copies of one document are not boilerplate. For each of its lines, a document is known by the
-smallest and the largest hash among its other lines, which copies and near copies mostly share.
-A line counts one document for each different hash, by whichever of the two tells more apart,
-and it must also occur in more different documents than in copies.
+Copies of one document are not boilerplate. A document is known by a fingerprint of its text, and a
+line counts as often as documents with different fingerprints carry it.
 """
 
 from __future__ import annotations
@@ -105,27 +103,17 @@ def _judge(docs: DataFrame, keep: Column, host: str, max_line_documents: int, mi
     measured = docs.select(
         keep,
         F.xxhash64(F.col(host), F.col(host).isNull()).alias("host"),
+        F.xxhash64("text").alias("document"),
         _measure("text").alias("m"),
     )
     measured = stage_table(measured.withColumn("row", F.monotonically_increasing_id()), "measured")
-    keys = F.array_sort(F.array_distinct(F.array_compact("m.line_keys"))).alias("keys")
     lines = measured.select(
-        "row", "host", keys,
+        "row", "host", "document",
         F.posexplode(F.arrays_zip("m.line_keys", "m.line_words")).alias("position", "line"),
     ).where("line.line_keys IS NOT NULL")
-    other = lambda first, next_: F.when(F.try_element_at("keys", F.lit(first)) == F.col("line.line_keys"), F.try_element_at("keys", F.lit(next_))).otherwise(
-        F.try_element_at("keys", F.lit(first))
-    )
-    lines = lines.select(
-        "row", "line", "position", F.xxhash64("host", "line.line_keys").alias("line_key"),
-        other(1, 2).alias("smallest"), other(-1, -2).alias("largest"),
-    )
-    different = F.greatest(F.count_distinct("smallest"), F.count_distinct("largest"))
-    common = (
-        lines.groupBy("line_key")
-        .agg(different.alias("different"), F.count_distinct("row").alias("documents"))
-        .where((F.col("different") > max_line_documents) & (2 * F.col("different") > F.col("documents")))
-    )
+    lines = lines.select("row", "document", "line", "position", F.xxhash64("host", "line.line_keys").alias("line_key"))
+    carried = lines.select("line_key", "document").distinct()
+    common = carried.groupBy("line_key").count().where(F.col("count") > max_line_documents)
     gone = (
         lines.join(stage_table(common.select("line_key"), "common-lines"), "line_key")
         .groupBy("row")
