@@ -9,12 +9,13 @@ Inner products are not angles, so vectors get one more component that brings all
 length of the longest; queries have 0 there. Then the largest product is the smallest angle.
 
 The table is searched in blocks of rows, each with a forest of its own, and queries in blocks too.
-A block supplies candidates in proportion to its share of all rows, so a query's work does not
-grow with the table.
+A query is compared with a fixed share of every block, so large tables are searched as thoroughly as
+small ones and a query's work grows with the table.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,8 +27,10 @@ from keelson.session import stage_table
 
 NEIGHBOURS = 20
 TREES, HASH_BITS = 12, 32
-#: Rows that a query is compared with, before those met in several trees are counted once.
+#: Rows that a query is compared with at least, before those met in several trees are counted once.
 CANDIDATES = 60_000
+#: Share of the rows that each tree supplies at least.
+TREE_SHARE = 0.1
 QUERY_BLOCK, ROW_BLOCK = 20_000, 20_000
 
 _FOUND = "query_id long, vec_id long, score double"
@@ -106,6 +109,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, candida
     asked = usable_vectors(queries).distinct()
     length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda s, v: s + v * v))
     total, longest = rows.agg(F.count("*"), F.max(length)).first()
+    candidates = max(candidates, math.ceil(TREE_SHARE * TREES * total))
     n_asked = asked.count()
     blocks = -(-n_asked // QUERY_BLOCK)
     found = spark.createDataFrame([], _FOUND)
