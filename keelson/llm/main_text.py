@@ -4,8 +4,9 @@ The pages of a host are merged into one tree of element positions (tags and clas
 root). A position is unimportant if, over the host's pages, both the text below it and the layout
 of its children hardly vary, measured by their entropy. Such branches are removed from each page,
 and so are branches whose tag or class names them as furniture: menus, adverts, comments and so
-on. Where a page marks its article, the article is taken and the tree judges nothing inside it, so
-a site full of copies of one article keeps it.
+on. Where a page marks its article, the article is taken whole.
+
+Equal pages of a host count once, and so do equal articles, so a site full of copies keeps their text.
 """
 
 from __future__ import annotations
@@ -36,6 +37,7 @@ _BLOCKS = set(
     "address article aside blockquote body button caption center dd details dialog div dl dt fieldset figcaption figure footer form"
     " h1 h2 h3 h4 h5 h6 head header html li main menu nav ol option p pre section select summary table tbody td tfoot th thead tr ul".split()
 )
+_ARTICLES = {"article", "main"}
 _CLOSED_BY_NEXT = {"p", "li", "dt", "dd", "td", "th", "tr", "option"}
 _FURNITURE_TAGS = {"head", "nav", "footer", "aside", "form", "menu", "dialog", "button", "select", "option"}
 _FURNITURE_NAMES = re.compile(
@@ -46,43 +48,53 @@ _FURNITURE_NAMES = re.compile(
 )
 
 
-@dataclass
+@dataclass(eq=False)
 class Branch:
-    """An open block element: its position, and what was found below it."""
+    """A block element: its position, the page or article around it, and what was found below it."""
 
     tag: str
     path: str
-    furniture: bool
-    article: bool
+    around: Branch | None = None
+    above: tuple[Branch, ...] = ()
+    by_tag: bool = False
+    by_name: bool = False
+    article: bool = False
+    size: int = 0
     text: list[int] = field(default_factory=list)
     children: list[str] = field(default_factory=list)
 
 
-def read_blocks(page: str | None) -> tuple[list[tuple[str, tuple[str, ...], bool, bool]], list[tuple[str, int, int]]]:
+def _is_furniture(branches: tuple[Branch, ...]) -> bool:
+    """Whether a tag or name among ``branches`` marks what is below as furniture."""
+    return any(b.by_tag or b.by_name for b in branches)
+
+
+def read_blocks(page: str | None) -> tuple[list[tuple[str, tuple[str, ...], bool, bool]], list[tuple[str, int, int, int]]]:
     """Blocks of text of a page in order, and its branches.
 
-    A block has its text, the positions from the root down to it, whether it is furniture by name,
-    and whether it is in an article. A branch outside articles has its position and the hashes of
-    its text and of its children's tags.
+    A block has its text, the positions above it that the site's tree may judge, whether it is
+    furniture by name, and whether it is in an article. A branch has its position and the hashes of
+    its text, of its children's tags, and of the text of the article or page around it.
     """
     page = page or ""
-    stack = [Branch("", "", False, False)]
-    blocks, branches, parts = [], [], []
+    root = Branch("", "")
+    stack = [root]
+    found, closed, parts = [], [], []
 
     def end_block() -> None:
         if parts and (text := " ".join(entities.unescape("".join(parts)).split())):
-            blocks.append((text, tuple(b.path for b in stack[1:]), stack[-1].furniture, stack[-1].article))
+            found.append((text, tuple(stack[1:])))
             key = xxhash.xxh64_intdigest(text)
-            for branch in stack[1:]:
+            for branch in stack:
                 branch.text.append(key)
+                branch.size += len(text)
         parts.clear()
 
     def close(depth: int) -> None:
         end_block()
         while len(stack) > depth:
-            b = stack.pop()
-            if not b.article and b.text:
-                branches.append((b.path, hash(tuple(b.text)), hash(tuple(map(xxhash.xxh32_intdigest, b.children)))))
+            if (b := stack.pop()).text:
+                closed.append(b)
 
     at = 0
     while token := _TOKEN.search(page, at):
@@ -109,13 +121,25 @@ def read_blocks(page: str | None) -> tuple[list[tuple[str, tuple[str, ...], bool
                 close(len(stack) - 1)
             parent, names = stack[-1], " ".join(a or b or c for a, b, c in _NAMES.findall(token[3]))
             parent.children.append(tag)
-            article = parent.article or tag in ("article", "main")
-            named = tag in _FURNITURE_TAGS or tag == "header" and not parent.article
-            named = named or tag not in ("html", "body") and bool(_FURNITURE_NAMES.search(names))
+            by_tag = tag in _FURNITURE_TAGS or tag == "header" and not parent.article
+            by_name = tag not in ("html", "body") and bool(_FURNITURE_NAMES.search(names))
             path = f"{parent.path}/{tag}.{names}" if names else f"{parent.path}/{tag}"
-            stack.append(Branch(tag, path, parent.furniture or named, article))
+            around = parent if parent.tag in _ARTICLES else parent.around or root
+            stack.append(Branch(tag, path, around, tuple(stack[1:]), by_tag, by_name, parent.article or tag in _ARTICLES))
     parts.append(page[at:])
     close(1)
+
+    texts = {b: hash(tuple(b.text)) for b in {root, *(b.around for b in closed)}}
+
+    def judged(b: Branch, in_article: bool) -> bool:
+        # What surrounds an article is not judged for it, nor is the branch with most of a page's or article's text.
+        return b.tag not in ("html", "body") and b.around.article == in_article and not (b.tag in _ARTICLES and 2 * b.size > b.around.size)
+
+    blocks = [
+        (text, tuple(b.path for b in above if judged(b, above[-1].article)), _is_furniture(above), bool(above) and above[-1].article)
+        for text, above in found
+    ]
+    branches = [(b.path, hash(tuple(b.text)), hash(tuple(map(xxhash.xxh32_intdigest, b.children))), texts[b.around]) for b in closed]
     return blocks, branches
 
 
@@ -134,18 +158,18 @@ def main_text(page: str | None, unimportant: set[int] = frozenset()) -> str:
     return "\n\n".join(b[0] for b in blocks)
 
 
-_BRANCH = ArrayType(StructType([StructField(c, LongType()) for c in ("position", "content", "layout")]))
+_BRANCH = ArrayType(StructType([StructField(c, LongType()) for c in ("position", "content", "layout", "around")]))
 
 
 @F.pandas_udf(_BRANCH)
 def _branches(pages: pd.Series) -> pd.Series:
     def of(page):
         # Siblings at one position are one node of the site's tree.
-        merged: dict[str, tuple[int, int]] = {}
-        for path, content, layout in read_blocks(page)[1]:
-            a, b = merged.get(path, (0, 0))
-            merged[path] = (hash((a, content)), hash((b, layout)))
-        return [{"position": _position(p), "content": a, "layout": b} for p, (a, b) in merged.items()]
+        merged: dict[tuple[str, int], tuple[int, int]] = {}
+        for path, content, layout, around in read_blocks(page)[1]:
+            a, b = merged.get((path, around), (0, 0))
+            merged[path, around] = (hash((a, content)), hash((b, layout)))
+        return [{"position": _position(p), "content": a, "layout": b, "around": c} for (p, c), (a, b) in merged.items()]
 
     return pd.Series([of(p) for p in pages])
 
@@ -172,7 +196,7 @@ def extract_main_text(pages: DataFrame, min_importance: float = MIN_IMPORTANCE)
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^(?:[^/:?#]+:)?//([^/?#]*)", 1))
     hosted = pages.select("page_id", "url", "html", host.alias("host"))
-    branches = stage_table(hosted.select("host", F.inline(_branches("html"))), "page-branches")
+    branches = stage_table(hosted.select("host", F.inline(_branches("html"))).distinct(), "page-branches")
     importance = _entropy(branches, "content").join(_entropy(branches, "layout"), ["host", "position"])
     low = importance.where(F.greatest("content", "layout") < min_importance)
     low = stage_table(low.groupBy("host").agg(F.collect_list("position").alias("unimportant")), "unimportant-branches")
