@@ -4,7 +4,7 @@ The pages of a host are merged into one tree of element positions (tags and clas
 root). A position is unimportant if, over the host's pages, both the text below it and the layout
 of its children hardly vary, measured by their entropy. Such branches are removed from each page,
 and so are branches whose tag or class names them as furniture: menus, adverts, comments and so
-on. Where a page marks its article, the article is taken whole.
+on. Where a page marks its article, the article is taken, and the tree judges the branches inside it.
 
 Equal pages of a host count once, and so do equal articles, so a site full of copies keeps their text.
 """
@@ -153,7 +153,7 @@ def main_text(page: str | None, unimportant: set[int] = frozenset()) -> str:
     blocks = [b for b in blocks if not b[2]]
     if any(b[3] for b in blocks):
         blocks = [b for b in blocks if b[3]]
-    elif unimportant:
+    if unimportant:
         blocks = [b for b in blocks if not any(_position(p) in unimportant for p in b[1])]
     return "\n\n".join(b[0] for b in blocks)
 
