@@ -6,7 +6,8 @@ of its children hardly vary, measured by their entropy. Such branches are remove
 and so are branches whose tag or class names them as furniture: menus, adverts, comments and so
 on. Where a page marks its article, the article is taken, and the tree judges the branches inside it.
 
-Equal pages of a host count once, and so do equal articles, so a site full of copies keeps their text.
+Equal pages of a host count once, and so do equal articles, so a site full of copies keeps their text. A name
+removes no branch that holds the page's article or most of its text.
 """
 
 from __future__ import annotations
@@ -64,9 +65,10 @@ class Branch:
     children: list[str] = field(default_factory=list)
 
 
-def _is_furniture(branches: tuple[Branch, ...]) -> bool:
+def _is_furniture(branches: tuple[Branch, ...], root: Branch, main: Branch | None) -> bool:
     """Whether a tag or name among ``branches`` marks what is below as furniture."""
-    return any(b.by_tag or b.by_name for b in branches)
+    holds_main = lambda b: b is main or main is not None and b in main.above
+    return any(b.by_tag or b.by_name and not holds_main(b) and 2 * b.size <= root.size for b in branches)
 
 
 def read_blocks(page: str | None) -> tuple[list[tuple[str, tuple[str, ...], bool, bool]], list[tuple[str, int, int, int]]]:
@@ -129,6 +131,8 @@ def read_blocks(page: str | None) -> tuple[list[tuple[str, tuple[str, ...], bool
     parts.append(page[at:])
     close(1)
 
+    articles = [b for b in closed if b.tag in _ARTICLES and not b.by_name]
+    main = max(articles, key=lambda b: b.size, default=None)
     texts = {b: hash(tuple(b.text)) for b in {root, *(b.around for b in closed)}}
 
     def judged(b: Branch, in_article: bool) -> bool:
@@ -136,7 +140,7 @@ def read_blocks(page: str | None) -> tuple[list[tuple[str, tuple[str, ...], bool
         return b.tag not in ("html", "body") and b.around.article == in_article and not (b.tag in _ARTICLES and 2 * b.size > b.around.size)
 
     blocks = [
-        (text, tuple(b.path for b in above if judged(b, above[-1].article)), _is_furniture(above), bool(above) and above[-1].article)
+        (text, tuple(b.path for b in above if judged(b, above[-1].article)), _is_furniture(above, root, main), bool(above) and above[-1].article)
         for text, above in found
     ]
     branches = [(b.path, hash(tuple(b.text)), hash(tuple(map(xxhash.xxh32_intdigest, b.children))), texts[b.around]) for b in closed]
