@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.llm import (
+    clusters,
+    exact_copies,
     fuzzy_lines,
+    grid,
     main_text,
     mixing,
     neighbours,
@@ -16,6 +19,7 @@ from keelson.llm import (
     simhash,
     token_lengths,
     warc,
+    whitening,
 )
 from keelson.session import stage_table
 from keelson.tables import read_table
@@ -78,3 +82,23 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
     """Every document's text once lines that repeat across the corpus are left in one place only."""
     marked = fuzzy_lines.mark_repeated_lines(read_table(spark, data_dir, "documents"))
     return marked.selectExpr("doc.doc_id", "n_lines", "n_removed", "cleaned AS text")
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sixteen strongest uncorrelated components of every embedding, at unit variance."""
+    points = grid.grid_points(read_table(spark, data_dir, "embeddings"), scale=64, offset=1_000_000)
+    return whitening.whiten(points)
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every embedding with 64 entries, and how tight the clusters are.
+
+    The vectors that start as centroids are drawn by the hash of a seed and their ids.
+    """
+    points = grid.grid_points(read_table(spark, data_dir, "embeddings").where("size(embedding) = 64"), scale=64)
+    return clusters.cluster_vectors(points, F.sha2(F.concat(F.lit("1:"), F.col("vec_id").cast("string")), 256))
+
+
+def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, which one stays of all whose texts differ in white space at most."""
+    return exact_copies.group_exact_copies(read_table(spark, data_dir, "documents"))
