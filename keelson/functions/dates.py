@@ -40,6 +40,16 @@ def format_iso_millis(col) -> Column:
     return F.rpad(F.concat(*parts), 23, "0")
 
 
+def wall_clock_millis(col) -> Column:
+    """A wall-clock timestamp as milliseconds since 1970-01-01 00:00 on the same clock.
+
+    Differences of such numbers don't depend on the session time zone.
+    """
+    c = as_col(col)
+    of_day = (F.hour(c) * 60 + F.minute(c)) * 60_000 + (F.date_part(F.lit("SECOND"), c) * 1000).cast("long")
+    return F.unix_date(c.cast("date")).cast("long") * 86_400_000 + of_day
+
+
 def instant_from_wall_clock(year, month, day, hour, minute, seconds, offset_seconds) -> Column:
     """The instant of a wall-clock time at a fixed UTC offset (seconds east of UTC).
 

@@ -61,12 +61,28 @@ def to_int_strict(col, to: str = "int") -> Column:
     return F.when(c.rlike(r"^[+-]?[0-9]+$"), c.try_cast(to))
 
 
+# Numeric references that XML text can't hold: zero, and the halves of surrogate pairs (D800 to
+# DFFF, 55296 to 57343). The decoder would turn them into other characters.
+_NO_CHARACTER = (
+    r"&#(?:[xX]?0+|[xX]0*[dD][89a-fA-F][0-9a-fA-F]{2}"
+    r"|0*(?:5529[6-9]|55[3-9]\d{2}|56\d{3}|57[0-2]\d{2}|573[0-3]\d|5734[0-3]));"
+)
+
+
 def xml_unescape(col) -> Column:
-    """Decode XML entities (&lt; &gt; &amp; &quot; &apos; and numeric references) on the JVM.
+    """Decode XML entities (&lt; &gt; &amp; &quot; &apos; and numeric references) once, on the JVM.
 
-    Text with a reference to no character, such as ``&#x110000;``, stays as it is.
+    A reference to no character, such as ``&#x110000;``, stays as it is, and all others around it
+    are decoded.
     """
     c = as_col(col)
-    decoded = F.coalesce(F.try_reflect(F.lit("org.apache.commons.text.StringEscapeUtils"), F.lit("unescapeXml"), c), c)
+
+    def decode(text: Column) -> Column:
+        # reflect fails on references to no character, which gives null.
+        return F.try_reflect(F.lit("org.apache.commons.text.StringEscapeUtils"), F.lit("unescapeXml"), text)
+
+    # Text with a bad reference is decoded in pieces of one reference each.
+    pieces = F.transform(F.split(c, "(?=&)"), lambda p: F.when(p.rlike(_NO_CHARACTER), p).otherwise(F.coalesce(decode(p), p)))
+    decoded = F.when(c.rlike(_NO_CHARACTER), F.array_join(pieces, "")).otherwise(F.coalesce(decode(c), F.array_join(pieces, "")))
     # reflect renders a null result as the text "null", so nulls bypass it.
     return F.when(c.isNotNull(), F.when(c.contains("&"), decoded).otherwise(c))

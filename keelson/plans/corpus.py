@@ -7,13 +7,17 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.functions import strip_whitespace, title_key, to_int_strict
+from keelson.functions import full_match, strip_whitespace, title_key, to_int_strict, xml_unescape
 from keelson.operators.classify import fit_text_classifier, score_text
 from keelson.operators.components import link_components
 from keelson.operators.dedupe import latest_per_key
 from keelson.operators.filters import boolean_search
-from keelson.plans.publications import LOAD_PUBLICATIONS_SQL, publications
+from keelson.plans.posts import unescape_sql
+from keelson.plans.publications import LOAD_PUBLICATIONS_SQL, element_sql, publications
 from keelson.session import work_dir
+from keelson.sources.publications import extract_record_fields, library_export_fields
+from keelson.sources.text import read_xml_records
+from keelson.tables import read_table
 
 # Synonym groups and year range of the study's Boolean search.
 SEARCH_GROUPS = [
@@ -21,6 +25,8 @@ SEARCH_GROUPS = [
     ["resource allocation", "resource scheduling", "resource management", "virtual machine"],
 ]
 SEARCH_YEARS = (2010, 2014)
+# Names for the first fields of the digital library's export.
+LIBRARY_FIELDS = ["title", "authors", "affiliations", "publication", "date_added", "year"]
 # Libraries in order of preference when the same work was exported by several.
 SOURCE_PREFERENCE = ["ieee", "acm", "scopus", "springer"]
 
@@ -55,6 +61,27 @@ def merge_deduplicate_publications(spark: SparkSession, data_dir: str, preferenc
     return best.select("title_key", "source", "id", "title", "year", "status", "url_doi")
 
 
+def merge_study_sources(spark: SparkSession, data_dir: str, xml_dir: str | None = None) -> DataFrame:
+    """One catalogue of works over all sources: the search exports, the digital library's export and
+    the XML records, which are read from a folder of XML files if ``xml_dir`` is given.
+
+    Each record is reduced to a source, title and year text first. Works are told apart by their
+    normalized title; each has its ``sources``, its ``records`` and the first year that four digits state.
+    """
+    searches = publications(spark, data_dir).select("source", "title", "year")
+    fields = library_export_fields(read_table(spark, data_dir, "library_export_lines"), LIBRARY_FIELDS)
+    library = fields.select(F.lit("library").alias("source"), "title", "year")
+    records = read_xml_records(spark, xml_dir) if xml_dir else read_table(spark, data_dir, "pub_records_xml")
+    texts = extract_record_fields(records, {"title": "string", "year": "string"})
+    xml = texts.select(F.lit("xml").alias("source"), xml_unescape("title").alias("title"), "year")
+    works = keyed(searches.union(library).union(xml)).where("title_key <> ''")
+    return works.groupBy("title_key").agg(
+        F.sort_array(F.collect_set("source")).alias("sources"),
+        F.count("*").alias("records"),
+        F.min(F.when(full_match("year", "[0-9]{4}"), F.col("year").cast("int"))).alias("first_year"),
+    )
+
+
 def screening_tally(spark: SparkSession, data_dir: str) -> DataFrame:
     """Included, excluded and total records per library, with a grand-total row (null source)."""
     rows = publications(spark, data_dir)
@@ -188,3 +215,19 @@ SELECT year, label, count(DISTINCT title_key) AS works
 FROM (SELECT year, title_key, unnest({_LABELS_SQL}) AS label FROM k) WHERE year IS NOT NULL
 GROUP BY year, label
 """
+
+_LIBRARY_FIELD_SQL = (
+    "NULLIF(CASE WHEN length({f}) >= 2 AND starts_with({f}, '\"') AND ends_with({f}, '\"') "
+    "THEN replace({f}[2:-2], '\"\"', '\"') ELSE {f} END, '')"
+)
+MERGE_STUDY_SOURCES_SQL = f"""
+WITH r AS (
+  SELECT source, title, year FROM ({LOAD_PUBLICATIONS_SQL})
+  UNION ALL SELECT 'library', {_LIBRARY_FIELD_SQL.format(f='f[1]')}, {_LIBRARY_FIELD_SQL.format(f='f[6]')}
+  FROM (SELECT regexp_extract_all(line, '(?:^|,)("(?:[^"]|"")*"|[^,"]*|[^,]*)', 1) AS f
+        FROM library_export_lines WHERE NOT starts_with(line, 'Document Title,'))
+  UNION ALL SELECT 'xml', {unescape_sql(element_sql('title'))}, {element_sql('year')} FROM pub_records_xml)
+SELECT {_TITLE_KEY_SQL} AS title_key, list(DISTINCT source ORDER BY source) AS sources, count(*) AS records,
+  min(CASE WHEN regexp_full_match(year, '[0-9]{{4}}') THEN CAST(year AS INTEGER) END) AS first_year
+FROM r WHERE {_TITLE_KEY_SQL} <> '' GROUP BY 1
+"""

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.functions import char_length, format_iso_millis, parse_iso_millis
@@ -33,6 +33,7 @@ from keelson.session import work_dir
 from keelson.sinks import read_sequence_file, read_tsv, write_sequence_file, write_tsv
 from keelson.sources.forum import (
     USER_COLUMNS,
+    USER_SCHEMA,
     classify_comments,
     dated_comments,
     rejected_comments,
@@ -43,6 +44,8 @@ from keelson.tables import read_table
 
 # Reputation at or above which an author counts as reputable.
 REPUTABLE_MIN = 1500
+# Parts that the stored user table is kept in.
+USER_BUCKETS = 32
 # Pattern of the comment grep job (Java regex, matched against the whole text).
 GREP_PATTERN = r".*\berror\b.*"
 
@@ -445,43 +448,54 @@ def current_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce_current_users(users(spark, data_dir))
 
 
-def merge_user_batch(spark: SparkSession, store_dir: str, batch: DataFrame, batch_id: str) -> str:
-    """Merge one export batch into the stored user table and commit a new version.
+def merge_user_batch(
+    spark: SparkSession, store_dir: str, batch: DataFrame, batch_id: str, buckets: int = USER_BUCKETS
+) -> list[int]:
+    """Merge one export batch into the stored user table. Returns the buckets that it rewrote.
 
-    Each attempt writes the merged table to a fresh folder; an ``_applied`` log records the
-    batch id and that folder once the write is complete. A stop before the log entry leaves
-    the previous version current, and the batch is simply merged again into another fresh
-    folder. Merging keeps the latest row per id, so re-applying a batch changes nothing and
-    any batch order gives the same table. Returns the committed folder.
+    The table is stored in buckets by id, and a batch rewrites only those that its accounts fall
+    into; a small batch leaves most files as they are. The rewritten buckets go to a fresh folder,
+    and once they are complete an entry in the ``_applied`` log makes them current. A stop before
+    that leaves the previous ones current, and the batch is simply merged again. Merging keeps the
+    latest row per id, so re-applying a batch changes nothing and any batch order gives the same
+    table. ``buckets`` counts when the first batch is stored; about one per 500 MB of users is right.
     """
     log = _applied_log(spark, store_dir)
-    last = _current_version(log)
-    if not log.where(F.col("batch_id") == batch_id).isEmpty():
-        return last["path"]
-    current = (
-        spark.read.parquet(last["path"])
-        if last
-        else spark.createDataFrame([], batch.select(*USER_COLUMNS).schema)
-    )
-    merged = reduce_current_users(current.unionByName(batch.select(*USER_COLUMNS)))
-    version = last["version"] + 1 if last else 1
+    applied = log.where(F.col("batch_id") == batch_id).first()
+    if applied:
+        return applied["touched"]
+    last = log.orderBy(F.col("version").desc()).first()
+    version, buckets = (last["version"] + 1, last["buckets"]) if last else (1, buckets)
+    bucket = F.pmod(F.hash("id"), F.lit(buckets))
+    batch = batch.select(*USER_COLUMNS)
+    touched = sorted(r[0] for r in batch.select(bucket).distinct().collect())
+    merged = reduce_current_users(_stored_users(spark, log, touched).unionByName(batch))
     target = f"{store_dir}/v={version:05d}-{uuid.uuid4().hex[:8]}"
-    merged.write.parquet(target)
-    spark.createDataFrame([(batch_id, version, target)], log.schema).write.mode("append").json(f"{store_dir}/_applied")
-    return target
+    # Partitioned by id into as many parts as there are buckets, each bucket is one file.
+    merged.repartition(buckets, "id").withColumn("bucket", bucket).write.partitionBy("bucket").parquet(target)
+    entry = spark.createDataFrame([(batch_id, version, target, buckets, touched)], log.schema)
+    entry.write.mode("append").json(f"{store_dir}/_applied")
+    return touched
 
 
 def _applied_log(spark: SparkSession, store_dir: str) -> DataFrame:
-    return read_log(spark, f"{store_dir}/_applied", "batch_id string, version int, path string")
+    return read_log(spark, f"{store_dir}/_applied", "batch_id string, version int, path string, buckets int, touched array<int>")
 
 
-def _current_version(log: DataFrame) -> Row | None:
-    return log.orderBy(F.col("version").desc()).first()
+def _stored_users(spark: SparkSession, log: DataFrame, wanted: list[int] | None = None) -> DataFrame:
+    """The current rows of the ``wanted`` buckets (default: all) of a store with this log."""
+    written = log.select("version", "path", F.explode("touched").alias("bucket"))
+    if wanted is not None:
+        written = written.where(F.col("bucket").isin(wanted))
+    current = written.groupBy("bucket").agg(F.max_by("path", "version").alias("path")).collect()
+    if not current:
+        return spark.createDataFrame([], USER_SCHEMA)
+    return spark.read.schema(USER_SCHEMA).parquet(*[f"{r['path']}/bucket={r['bucket']}" for r in current])
 
 
 def read_user_store(spark: SparkSession, store_dir: str) -> DataFrame:
-    """The current version of a stored user table."""
-    return spark.read.parquet(_current_version(_applied_log(spark, store_dir))["path"])
+    """The current rows of a stored user table; none before the first batch."""
+    return _stored_users(spark, _applied_log(spark, store_dir))
 
 
 # ---------------------------------------------------------------------------------------------
@@ -599,11 +613,9 @@ def spark_range(like: DataFrame, total: int, partitions: int) -> DataFrame:
 
 
 def generate_random_comments(
-    spark: SparkSession, data_dir: str, tasks: int | None = None, rows_per_task: int = ROWS_PER_TASK, seed: int = 2024
+    spark: SparkSession, data_dir: str, tasks: int = 4, rows_per_task: int = ROWS_PER_TASK, seed: int = 2024
 ) -> DataFrame:
     """Random comments from the word list, generated by ``tasks`` parallel tasks.
 
-    By default there are as many tasks as the comment table needs at ``rows_per_task`` comments
-    each, so the rows depend on the tables alone, not on the cluster."""
-    tasks = tasks or max(1, -(-comments(spark, data_dir).count() // rows_per_task))
+    The rows depend on the word list and the parameters alone, not on the cluster."""
     return generate_comments(read_table(spark, data_dir, "word_list"), tasks, rows_per_task, seed)

@@ -257,11 +257,11 @@ FROM (SELECT regexp_extract(line, '{_LOG_RE}{tail}', {groups}) AS g
 """
 
 
-_COMMON_ROWS = _log_rows_sql(r"(?: .*)?$").replace("{extra}", "")
+_COMMON_ROWS = _log_rows_sql(r"(?s:\s.*)?$").replace("{extra}", "")
 LOAD_COMMON_LOG_SQL = f"SELECT * FROM ({_COMMON_ROWS}) WHERE ts IS NOT NULL"
 LOAD_COMBINED_LOG_SQL = (
     "SELECT * FROM ("
-    + _log_rows_sql(r' "([^"]*)" "(.*)"$', "'referer','useragent'").replace(
+    + _log_rows_sql(r' "([^"]*)" "((?s:.*))"$', "'referer','useragent'").replace(
         "{extra}", ", g.referer AS referer, g.useragent AS useragent"
     )
     + ") WHERE ts IS NOT NULL"

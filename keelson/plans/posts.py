@@ -13,20 +13,25 @@ from keelson.operators.summarize import collect_by_key
 from keelson.session import work_dir
 from keelson.sinks import read_tsv, write_tsv
 from keelson.sources.forum import parse_post_dump as parse_dump
+from keelson.sources.text import read_text_lines
 from keelson.tables import read_table
 
 # Links of interest start with this text (matched on the lower-cased body, inside quotes).
 WIKIPEDIA_PREFIX = "http://en.wikipedia.org"
 
 
-def posts(spark: SparkSession, data_dir: str, keep_line: bool = False) -> DataFrame:
+def posts(spark: SparkSession, data_dir: str, keep_line: bool = False, dump_files: str | None = None) -> DataFrame:
+    """The posts of the ``post_dump`` table or, if given, of the raw XML text files at ``dump_files``
+    (a file, folder or pattern)."""
+    if dump_files:
+        return parse_dump(read_text_lines(spark, dump_files), keep_line=keep_line)
     # Parsing a dump line is costly, so a dump stored in few splits is spread over all slots.
     return parse_dump(read_table(spark, data_dir, "post_dump", spread=True), keep_line=keep_line)
 
 
-def parse_post_dump(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_post_dump(spark: SparkSession, data_dir: str, dump_files: str | None = None) -> DataFrame:
     """The posts dump as a typed table: one row per ``<row/>`` line, values unescaped."""
-    return posts(spark, data_dir)
+    return posts(spark, data_dir, dump_files=dump_files)
 
 
 def first_link(body_col: str = "body", prefix: str = WIKIPEDIA_PREFIX):
@@ -41,24 +46,26 @@ def with_first_link(df: DataFrame) -> DataFrame:
     return df.withColumn("link", first_link()).filter(F.col("link").isNotNull())
 
 
-def first_wikipedia_link(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_wikipedia_link(spark: SparkSession, data_dir: str, dump_files: str | None = None) -> DataFrame:
     """For every post with one, its first quoted Wikipedia link without fragment."""
-    return with_first_link(posts(spark, data_dir)).select("id", "link")
+    return with_first_link(posts(spark, data_dir, dump_files=dump_files)).select("id", "link")
 
 
-def _index_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+def _index_postings(spark: SparkSession, data_dir: str, dump_files: str | None = None) -> DataFrame:
     """``(link, id)`` of each non-question post with an id and a first Wikipedia link."""
-    p = posts(spark, data_dir)
+    p = posts(spark, data_dir, dump_files=dump_files)
     p = p.filter(F.col("id").isNotNull() & ~F.coalesce(F.col("post_type_id") == 1, F.lit(False)))
     return with_first_link(p).select("link", "id")
 
 
-def wikipedia_link_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def wikipedia_link_index(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, dump_files: str | None = None
+) -> DataFrame:
     """Inverted index: each Wikipedia link and the ascending ids of the answer posts citing it.
 
     The index is also written as tab-separated text, ``link<TAB>id id id``.
     """
-    index = collect_by_key(_index_postings(spark, data_dir), "link", "id", "post_ids")
+    index = collect_by_key(_index_postings(spark, data_dir, dump_files), "link", "id", "post_ids")
     out = out_dir or work_dir(spark, "wikipedia-link-index")
     write_tsv(index.select("link", F.array_join(F.col("post_ids").cast("array<string>"), " ").alias("ids")), out)
     # The result is read back from the written text, so the index is computed once.
@@ -81,9 +88,9 @@ def approx_wikipedia_link_counts(
     return hitters.select("link", F.col("estimate").alias("approx_posts"))
 
 
-def binned_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+def binned_posts(spark: SparkSession, data_dir: str, dump_files: str | None = None) -> DataFrame:
     """``(bin, id, line)`` for each post line and each of its bins."""
-    return bin_rows(posts(spark, data_dir, keep_line=True), "tags", "body", ["id", "line"]).select("bin", "id", "line")
+    return bin_rows(posts(spark, data_dir, keep_line=True, dump_files=dump_files), "tags", "body", ["id", "line"]).select("bin", "id", "line")
 
 
 def bin_posts_job(binned: DataFrame, out_dir: str, bins=None) -> dict[str, int]:
@@ -104,17 +111,17 @@ def read_bins(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.schema("id long, line string, bin string").parquet(out_dir).select("bin", "id", "line")
 
 
-def bin_posts_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
+def bin_posts_by_tag(spark: SparkSession, data_dir: str, dump_files: str | None = None) -> DataFrame:
     """Post lines copied into one folder per matching tag bin and the hadoop-post bin."""
     out = work_dir(spark, "post-bins")
-    bin_posts_job(binned_posts(spark, data_dir), out)
+    bin_posts_job(binned_posts(spark, data_dir, dump_files), out)
     return read_bins(spark, out)
 
 
-def post_bin_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def post_bin_counts(spark: SparkSession, data_dir: str, dump_files: str | None = None) -> DataFrame:
     """Rows written to each bin folder by the binning job."""
     out = work_dir(spark, "post-bins")
-    bin_posts_job(binned_posts(spark, data_dir), out)
+    bin_posts_job(binned_posts(spark, data_dir, dump_files), out)
     return read_bins(spark, out).groupBy("bin").agg(F.count(F.lit(1)).alias("row_count"))
 
 
@@ -160,7 +167,7 @@ _ENTITIES_SQL = [
 ]
 
 
-def _unescape_sql(expr: str) -> str:
+def unescape_sql(expr: str) -> str:
     out = expr
     for entity, replacement in _ENTITIES_SQL:
         out = f"replace({out}, '{entity}', {replacement})"
@@ -178,9 +185,9 @@ SELECT {_int_sql('Id', 'BIGINT')} AS id, {_int_sql('PostTypeId', 'INTEGER')} AS
   CASE WHEN regexp_full_match({_attr_sql('CreationDate')}, '\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:[0-5]\\d\\.\\d{{3}}')
        AND NOT starts_with({_attr_sql('CreationDate')}, '0000')
        THEN try_strptime({_attr_sql('CreationDate')}, '%Y-%m-%dT%H:%M:%S.%g') END AS creation_date,
-  {_int_sql('Score', 'INTEGER')} AS score, {_unescape_sql(_attr_sql('Body'))} AS body,
-  {_int_sql('OwnerUserId', 'BIGINT')} AS owner_user_id, {_unescape_sql(_attr_sql('Title'))} AS title,
-  {_unescape_sql(_attr_sql('Tags'))} AS tags
+  {_int_sql('Score', 'INTEGER')} AS score, {unescape_sql(_attr_sql('Body'))} AS body,
+  {_int_sql('OwnerUserId', 'BIGINT')} AS owner_user_id, {unescape_sql(_attr_sql('Title'))} AS title,
+  {unescape_sql(_attr_sql('Tags'))} AS tags
 FROM post_dump WHERE starts_with(trim(line), '<row') AND ends_with(trim(line), '/>')
 """
 _POSTS_WITH_LINE_SQL = PARSE_POST_DUMP_SQL.replace(" AS tags\n", " AS tags, line\n")

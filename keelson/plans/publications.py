@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.operators.filters import filter_phrases
@@ -117,11 +119,20 @@ def xml_records_to_tsv(spark: SparkSession, data_dir: str, out_dir: str | None =
     return read_tsv(spark, out, rows.schema)
 
 
-def convert_xml_files(spark: SparkSession, src: str, dst: str, row_tag: str = "record", fields=RECORD_FIELDS) -> None:
+def convert_xml_files(spark: SparkSession, src: str, dst: str, row_tag: str = "record", fields=RECORD_FIELDS) -> DataFrame:
     """Convert a folder of XML files holding ``<row_tag>`` records to tab-separated rows of the
-    given child fields."""
-    records = read_xml_records(spark, src, row_tag)
-    write_tsv(extract_record_fields(records, fields), dst)
+    given child fields, in one folder ``file=<name>`` per file under ``dst``.
+
+    Returns, per file, ``records`` and how many of them are ``incomplete``, that is, lack a field
+    or have one that can't be read. The counts come from the written rows, so the XML is read once.
+    """
+    records = read_xml_records(spark, src, row_tag, file="file")
+    rows = extract_record_fields(records, fields, keep=("file",))
+    write_tsv(rows, dst, partition_by=["file"])
+    columns = ", ".join(f"`{name}` {kind}" for name, kind in fields.items())
+    written = read_tsv(spark, dst, f"{columns}, file string")
+    incomplete = reduce(Column.__or__, [F.col(name).isNull() for name in fields])
+    return written.groupBy("file").agg(F.count("*").alias("records"), F.count_if(incomplete).alias("incomplete"))
 
 
 def export_titles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,7 +213,7 @@ SELECT authors, list(id ORDER BY id ASC NULLS FIRST) AS ids FROM ({LOAD_PUBLICAT
 """
 
 
-def _element_sql(tag: str) -> str:
+def element_sql(tag: str) -> str:
     return (
         f"CASE WHEN regexp_matches(record, '(?s)<{tag}>.*?</{tag}>') "
         f"THEN regexp_extract(record, '(?s)<{tag}>(.*?)</{tag}>', 1) END"
@@ -210,9 +221,9 @@ def _element_sql(tag: str) -> str:
 
 
 XML_RECORDS_TO_TSV_SQL = f"""
-SELECT {_element_sql('title')} AS title, {_element_sql('abstract')} AS abstract,
-  CASE WHEN regexp_full_match({_element_sql('year')}, '[+-]?[0-9]+') THEN TRY_CAST({_element_sql('year')} AS INTEGER) END AS year,
-  {_element_sql('publisher')} AS publisher
+SELECT {element_sql('title')} AS title, {element_sql('abstract')} AS abstract,
+  CASE WHEN regexp_full_match({element_sql('year')}, '[+-]?[0-9]+') THEN TRY_CAST({element_sql('year')} AS INTEGER) END AS year,
+  {element_sql('publisher')} AS publisher
 FROM pub_records_xml
 """
 

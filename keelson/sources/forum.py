@@ -5,10 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keelson.functions import parse_iso_millis, strip_whitespace, xml_unescape
+from keelson.functions import parse_iso_millis, strip_whitespace, to_int_strict, xml_unescape
 
 COMMENT_COLUMNS = ["id", "post_id", "score", "text", "creation_date", "user_id"]
 USER_COLUMNS = ["id", "reputation", "display_name", "location", "creation_date", "last_access_date", "about_me"]
+USER_SCHEMA = (
+    "id long, reputation int, display_name string, location string, creation_date string, "
+    "last_access_date string, about_me string"
+)
 
 # Attribute name, output column and type of the typed post table.
 POST_ATTRIBUTES = [
@@ -117,16 +121,16 @@ def parse_post_dump(lines: DataFrame, line_col: str = "line", keep_line: bool =
         F.regexp_extract_all(line, F.lit(_ATTRIBUTE_RE), 1).alias("_names"),
         F.regexp_extract_all(line, F.lit(_ATTRIBUTE_RE), 2).alias("_values"),
     )
+    # The raw values are a projection of their own, so each is looked up once however often it is used.
+    raw = [_attribute(F.col("_names"), F.col("_values"), attr).alias(name) for attr, name, _ in POST_ATTRIBUTES]
+    rows = rows.select(*raw, *([line.alias("line")] if keep_line else []))
     cols = []
-    for attr, name, typ in POST_ATTRIBUTES:
-        raw = _attribute(F.col("_names"), F.col("_values"), attr)
+    for _, name, typ in POST_ATTRIBUTES:
         if typ == "string":
-            value = xml_unescape(raw)
+            value = xml_unescape(name)
         elif typ == "timestamp_ntz":
-            value = parse_iso_millis(xml_unescape(raw))
+            value = parse_iso_millis(xml_unescape(name))
         else:
-            value = F.when(raw.rlike(r"^[+-]?[0-9]+$"), raw.try_cast(typ))
+            value = to_int_strict(name, typ)
         cols.append(value.alias(name))
-    if keep_line:
-        cols.append(line.alias("line"))
-    return rows.select(*cols)
+    return rows.select(*cols, *(["line"] if keep_line else []))

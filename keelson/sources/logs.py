@@ -18,11 +18,12 @@ _COMMON_PREFIX = (
     r'"([^ "]+) ([^ "]+) ([^ "]+)" '  # request
     r'(\d{3}) (\d+|-)'  # status, bytes
 )
-# Common Log Format; whatever follows the byte count (the combined fields) is ignored.
-COMMON_LOG_PATTERN = _COMMON_PREFIX + r'(?: .*)?\z'
+# Common Log Format; whatever follows the byte count (the combined fields) is ignored. "(?s)" lets
+# it hold line separators, such as a carriage return at the end or U+2028 in an agent.
+COMMON_LOG_PATTERN = "(?s)" + _COMMON_PREFIX + r'(?:\s.*)?\z'
 # Combined Log Format: the common fields, a quoted referer and a quoted agent that ends the line.
 COMMON_FIELDS = ["addr", "logname", "user", "ts", "method", "uri", "proto", "status", "bytes"]
-COMBINED_LOG_PATTERN = _COMMON_PREFIX + r' "([^"]*)" "(.*)"\z'
+COMBINED_LOG_PATTERN = "(?s)" + _COMMON_PREFIX + r' "([^"]*)" "(.*)"\z'
 COMBINED_FIELDS = COMMON_FIELDS + ["referer", "useragent"]
 
 # A service bus record: kind, service, request id and a CST time stamp.

@@ -48,12 +48,15 @@ def load_publications(lines: DataFrame, quoted: bool = True, line_col: str = "li
     )
 
 
+def library_export_fields(lines: DataFrame, names: list[str], line_col: str = "line") -> DataFrame:
+    """The first comma-separated fields of each non-header export line, under ``names``."""
+    line = F.col(line_col)
+    return lines.filter(~line.startswith(LIBRARY_EXPORT_HEADER_PREFIX)).select(split_delimited(line, names, ",").alias("f")).select("f.*")
+
+
 def library_export_titles(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """The ``Document Title`` (first comma-separated field) of each non-header export line."""
-    line = F.col(line_col)
-    return lines.filter(~line.startswith(LIBRARY_EXPORT_HEADER_PREFIX)).select(
-        split_delimited(line, ["document_title"], ",").getField("document_title").alias("document_title")
-    )
+    return library_export_fields(lines, ["document_title"], line_col)
 
 
 def first_element_text(record, tag: str):
@@ -65,8 +68,11 @@ def first_element_text(record, tag: str):
     return F.get(F.regexp_extract_all(record, F.lit(f"(?s)<{tag}>(.*?)</{tag}>"), 1), 0)
 
 
-def extract_record_fields(records: DataFrame, fields: dict[str, str], record_col: str = "record") -> DataFrame:
-    """One column per child element of an XML record; ``int`` fields are read strictly."""
+def extract_record_fields(
+    records: DataFrame, fields: dict[str, str], record_col: str = "record", keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """One column per child element of an XML record, behind the columns in ``keep``; ``int`` fields
+    are read strictly."""
     rec = F.col(record_col)
     cols = []
     for name, typ in fields.items():
@@ -74,4 +80,4 @@ def extract_record_fields(records: DataFrame, fields: dict[str, str], record_col
         if typ in ("int", "long"):
             value = to_int_strict(value, typ)
         cols.append(value.alias(name))
-    return records.select(*cols)
+    return records.select(*keep, *cols)

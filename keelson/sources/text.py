@@ -50,15 +50,21 @@ def read_csv_glob(spark: SparkSession, glob: str, schema: str, header: bool = Fa
     )
 
 
-def read_xml_records(spark: SparkSession, path: str, row_tag: str = "record", name: str = "record") -> DataFrame:
+def read_xml_records(
+    spark: SparkSession, path: str, row_tag: str = "record", name: str = "record", file: str | None = None
+) -> DataFrame:
     """The raw text of each ``<row_tag>...</row_tag>`` element of XML files, one row per element.
 
     Files are read as records separated by the closing tag, so an element may span lines and
-    a file is still split across tasks. The prologue and anything after the last element are
-    dropped.
+    a file is still split across tasks; an element across a split is read once, by the task whose
+    part it starts in. The prologue and anything after the last element are dropped. ``file``
+    names a column for the name of the element's file.
     """
     closing = f"</{row_tag}>"
     chunks = spark.read.option("lineSep", closing).text(path)
     start = F.locate(f"<{row_tag}>", F.col("value"))
     element = F.concat(F.substring(F.col("value"), start, 1 << 30), F.lit(closing))
-    return chunks.filter(start > 0).select(element.alias(name))
+    # Spark gives the name as in a URL, where a plus sign stands for itself.
+    decoded = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    source = [decoded.alias(file)] if file else []
+    return chunks.filter(start > 0).select(*source, element.alias(name))

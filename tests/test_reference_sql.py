@@ -2,7 +2,7 @@
 
 import pytest
 
-from keelson.plans import corpus, forum, forum_joins, key_value, logs, posts, prices, publications
+from keelson.plans import corpus, forum, forum_joins, key_value, logs, posts, prices, publications, questions
 from tests.conftest import as_sorted_rows
 
 CASES = [
@@ -62,6 +62,9 @@ CASES = [
     (prices.monthly_price_range_by_symbol, prices.MONTHLY_PRICE_RANGE_BY_SYMBOL_SQL),
     (corpus.boolean_search_publications, corpus.BOOLEAN_SEARCH_PUBLICATIONS_SQL),
     (corpus.merge_deduplicate_publications, corpus.MERGE_DEDUPLICATE_PUBLICATIONS_SQL),
+    (corpus.merge_study_sources, corpus.MERGE_STUDY_SOURCES_SQL),
+    (questions.export_question_threads, questions.EXPORT_QUESTION_THREADS_SQL),
+    (questions.answer_times_by_tag, questions.ANSWER_TIMES_BY_TAG_SQL),
     (corpus.screening_tally, corpus.SCREENING_TALLY_SQL),
     (corpus.facet_crosstab, corpus.FACET_CROSSTAB_SQL),
     (corpus.facet_trend, corpus.FACET_TREND_SQL),

@@ -13,7 +13,8 @@ from keelson.operators.sessions import sessionize
 from keelson.plans import forum, logs, posts, publications
 from keelson.session import work_dir
 from keelson.sinks import write_ordered_files
-from keelson.sources.forum import parse_post_dump
+from keelson.sources.forum import USER_SCHEMA, parse_post_dump
+from keelson.sources.logs import load_combined_log, load_common_log
 from keelson.streaming.store import read_log
 
 
@@ -28,8 +29,34 @@ def test_row_lines_may_have_tabs_and_carriage_returns(spark):
 
 
 def test_a_reference_to_no_character_stays(spark):
-    df = spark.createDataFrame([("&#x110000; &amp;",), ("&lt;",), (None,)], "t string")
-    assert [r[0] for r in df.select(xml_unescape("t")).collect()] == ["&#x110000; &amp;", "<", None]
+    texts = ["&#x110000; &amp;lt;", "&lt;", None, "&#xD800;&gt;&#0;&#57343;&#57344;", "a & b; &x; &#xZZ; &quot;", ""]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    want = ["&#x110000; &lt;", "<", None, "&#xD800;>&#0;&#57343;\ue000", 'a & b; &x; &#xZZ; "', ""]
+    assert [r[0] for r in df.select(xml_unescape("t")).collect()] == want
+
+
+def test_log_lines_may_hold_line_separators(spark):
+    line = '1.2.3.4 - - [01/Aug/2023:00:00:01 +0000] "GET / HTTP/1.1" 200 5'
+    rows = [(line,), (line + "\r",), (line + ' "r" "an\u2028agent"',), (line + ' "r" "a \r"b\u0085"',), (line + "x",)]
+    lines = spark.createDataFrame(rows, "line string")
+    assert [r["bytes"] for r in load_common_log(lines).collect()] == [5, 5, 5, 5]
+    assert [r["useragent"] for r in load_combined_log(lines).collect()] == ["an\u2028agent", 'a \r"b\u0085']
+
+
+def test_a_small_batch_of_users_rewrites_only_its_buckets(spark):
+    users = lambda rows: spark.createDataFrame([(i, rep, None, None, None, f"2020-01-{day:02d}T00:00:00.000", None) for i, rep, day in rows], USER_SCHEMA)
+    store = work_dir(spark, "users")
+    assert forum.read_user_store(spark, store).count() == 0
+    forum.merge_user_batch(spark, store, users((i, 1, 5) for i in range(200)), "first", buckets=8)
+    before = set(forum.read_user_store(spark, store).inputFiles())
+    small = users([(7, 2, 6), (7, 3, 6), (9, 9, 4), (500, 4, 1)])
+    touched = forum.merge_user_batch(spark, store, small, "second")
+    after = forum.read_user_store(spark, store)
+    assert len(before) == 8 and len(before - set(after.inputFiles())) == len(touched) <= 3
+    assert forum.merge_user_batch(spark, store, small, "second") == touched
+    forum.merge_user_batch(spark, store, users([]), "empty")
+    got = {r["id"]: r["reputation"] for r in forum.read_user_store(spark, store).collect()}
+    assert got == {i: 1 for i in range(200)} | {7: 3, 500: 4}
 
 
 def test_equal_rows_draw_for_themselves(spark):
