@@ -54,7 +54,7 @@ def source_targets(
     ).over(after)
     filled = weighted.withColumn("level", level).withColumn("full", F.col("cap") <= F.col("weight") * F.col("level"))
     # The first source that does not fill up sets the level for all after it.
-    common = F.min(F.when(~F.col("full"), F.struct(F.col("cap") / F.col("weight"), "source", "level"))).over(everything)["level"]
+    common = F.min(F.when(~F.col("full"), F.struct(F.col("cap") / F.col("weight"), F.col("source").isNull(), "source", "level"))).over(everything)["level"]
     return filled.withColumn("target", F.least("cap", F.coalesce(F.col("weight") * common, F.col("cap")))).select(
         "source", "source_size", "target"
     )
