@@ -13,6 +13,7 @@ import re
 import uuid
 import zlib
 from collections.abc import Callable, Iterator
+from datetime import datetime, timezone
 
 import pandas as pd
 from pyarrow import fs
@@ -34,18 +35,19 @@ def _digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def _record_id(page_id: object) -> str:
-    return f"<urn:page:{'' if pd.isna(page_id) else int(page_id)}>"
+def _record_id(page_id: str | None) -> str:
+    return f"<urn:page:{page_id or ''}>"
 
 
-def encode_record(page_id: object, url: str | None, payload: bytes, refers_to: object = None) -> bytes:
+def encode_record(page_id: str | None, url: str | None, payload: bytes, refers_to: str | None = None) -> bytes:
     """A gzipped response record, or a revisit record without the payload if ``refers_to`` is set."""
-    revisit = not pd.isna(refers_to)
+    revisit = refers_to is not None
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
     block = http if revisit else http + payload
     fields = {
         "WARC-Type": "revisit" if revisit else "response",
         "WARC-Record-ID": _record_id(page_id),
+        "WARC-Date": datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ"),
         "WARC-Target-URI": re.sub(r"[\r\n]+", " ", url or ""),
         "WARC-Payload-Digest": f"sha1:{_digest(payload)}",
         "Content-Type": "application/http; msgtype=response",
@@ -72,7 +74,7 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0) -> DataFra
     payloads = payloads.withColumn("digest", F.sha1("html"))
     firsts = payloads.where(F.octet_length("html") >= min_bytes).groupBy("digest").agg(F.min("page_id").alias("first"))
     joined = payloads.join(firsts, "digest", "left")
-    refers = F.when(F.col("page_id") > F.col("first"), F.col("first")).alias("refers_to")
+    refers = F.when(F.col("page_id") > F.col("first"), F.col("first"))
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, root = fs.FileSystem.from_uri(folder)
@@ -94,7 +96,9 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0) -> DataFra
             file.close()
             yield pd.DataFrame({"path": [name], "bytes": [size]})
 
-    return joined.select("page_id", "url", "html", refers).mapInPandas(write, "path string, bytes long")
+    # Ids travel as text: pandas would turn a column of numbers and nulls into inexact ones.
+    ids = [F.col("page_id").cast("string"), refers.cast("string").alias("refers_to")]
+    return joined.select(*ids, "url", "html").mapInPandas(write, "path string, bytes long")
 
 
 def _starts_record(data: bytes) -> bool:
@@ -180,7 +184,7 @@ _RECORDS = "page_id long, url string, payload_bytes long, payload_digest string,
 
 
 def _records(rows: list[tuple]) -> pd.DataFrame:
-    frame = pd.DataFrame(rows, columns=[c.split()[0] for c in _RECORDS.split(", ")])
+    frame = pd.DataFrame(rows, columns=[c.split()[0] for c in _RECORDS.split(", ")], dtype=object)
     return frame.astype({"page_id": "Int64", "payload_bytes": "int64", "refers_to": "Int64"})
 
 
