@@ -1,8 +1,9 @@
 """Removing passages that an earlier document holds already.
 
 A passage is any window of 13 consecutive words. Most windows occur once, so a count-min sketch
-sorts them out first. A window counts in the cell of the smallest hash among its five-word runs;
-neighbouring windows mostly share that run, so a document touches few cells. Equal windows share
+sorts them out first. A window counts in the cell of the smallest hash among its nine-word runs;
+neighbouring windows often share that run, so a document touches a third as many cells as it has
+windows, yet runs of that length hardly repeat by chance. Equal windows share
 a cell, hence a cell's count is never below a window's own. Each partition lists the cells of its
 documents, the lists are merged, and a second pass over the texts groups exactly those windows
 whose cell counts two documents or more. No repeated window is lost; a crowded sketch only sends
@@ -25,9 +26,9 @@ from keelson.llm.tables import broadcast_if_small
 from keelson.session import stage_table
 
 WINDOW_WORDS = 13
-_RUN_WORDS = 5
-#: The sketch has 2**28 cells in 64 segments. Merged, it takes one bit per cell: 32 MB.
-CELL_BITS, SEGMENT_BITS = 28, 22
+_RUN_WORDS = 9
+#: The sketch has 2**29 cells in 128 segments. Merged, it takes one bit per cell: 64 MB.
+CELL_BITS, SEGMENT_BITS = 29, 22
 #: Documents whose windows are held at one time.
 _DOCUMENTS = 200
 _FACTORS = np.random.default_rng(0).integers(0, 1 << 63, WINDOW_WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -128,8 +129,13 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     Rows without a ``doc_id`` keep all words and take none from others; rows that share one don't
     take words from each other.
     """
-    spark = docs.sparkSession
-    sketch = spark.sparkContext.broadcast(repeated_cells(docs))
+    # Later copies of a whole text lose all of it, so their windows count nowhere.
+    keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("copy"), F.length("text").alias("size"))
+    copies = keyed.where("doc_id IS NOT NULL").groupBy("copy", "size").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    copies = broadcast_if_small(stage_table(copies.where("first < last").drop("last"), "copied-texts"))
+    marked = keyed.join(copies, ["copy", "size"], "left").withColumn("is_copy", F.coalesce(F.expr("doc_id > first"), F.lit(False)))
+    own = marked.where("NOT is_copy AND doc_id IS NOT NULL")
+    sketch = docs.sparkSession.sparkContext.broadcast(repeated_cells(own))
 
     def suspects(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """The windows of each document whose cell is repeated, a few documents at a time."""
@@ -151,15 +157,8 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
                     }
                 )
 
-    # Later copies of a whole text lose all of it and need not list their windows.
-    keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("copy"), F.length("text").alias("size"))
-    copies = keyed.where("doc_id IS NOT NULL").groupBy("copy", "size").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    copies = broadcast_if_small(stage_table(copies.where("first < last").drop("last"), "copied-texts"))
-    marked = keyed.join(copies, ["copy", "size"], "left").withColumn("is_copy", F.coalesce(F.expr("doc_id > first"), F.lit(False)))
-
-    own = marked.where("NOT is_copy AND doc_id IS NOT NULL")
+    # Listed once for each use: a second look at the texts is cheaper than a table of windows.
     windows = own.select("doc_id", "copy", "text").mapInPandas(suspects, "doc_id long, copy long, start int, window long")
-    windows = stage_table(windows, "suspect-windows")
     firsts = windows.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     later = windows.join(firsts.drop("last"), "window").where("doc_id > first")
     starts = later.groupBy("doc_id", "copy").agg(F.collect_set("start").alias("starts"))
