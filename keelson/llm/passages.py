@@ -6,7 +6,8 @@ neighbouring windows often share that run, so a document touches a third as many
 windows, yet runs of that length hardly repeat by chance. Equal windows share
 a cell, hence a cell's count is never below a window's own. Each partition lists the cells of its
 documents, the lists are merged, and a second pass over the texts groups exactly those windows
-whose cell counts two documents or more. No repeated window is lost; a crowded sketch only sends
+whose cell counts two documents or more. Documents read together settle their common windows among
+themselves, so a window that many documents share reaches its group once per batch of documents. No repeated window is lost; a crowded sketch only sends
 more windows to the exact grouping.
 """
 
@@ -18,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
@@ -27,10 +28,9 @@ from keelson.session import stage_table
 
 WINDOW_WORDS = 13
 _RUN_WORDS = 9
-#: The sketch has 2**29 cells in 128 segments. Merged, it takes one bit per cell: 64 MB.
-CELL_BITS, SEGMENT_BITS = 29, 22
-#: Documents whose windows are held at one time.
-_DOCUMENTS = 200
+#: The sketch has 2**29 cells, in segments whose cells two bytes can number. Merged, it takes one
+#: bit per cell: 64 MB.
+CELL_BITS, SEGMENT_BITS = 29, 16
 _FACTORS = np.random.default_rng(0).integers(0, 1 << 63, WINDOW_WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -63,7 +63,7 @@ def _list_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         cells = [np.unique(_window_cells(_word_hashes(t))) for t in batch["text"]]
         cells = np.sort(np.concatenate([*cells, np.empty(0, np.uint32)]))
         segments, starts = np.unique(cells >> SEGMENT_BITS, return_index=True)
-        parts = np.split(cells & np.uint32((1 << SEGMENT_BITS) - 1), starts[1:])
+        parts = np.split(cells.astype(np.uint16), starts[1:])
         yield pd.DataFrame({"segment": segments.astype("int32"), "cells": [p.tobytes() for p, _ in zip(parts, segments)]})
 
 
@@ -72,11 +72,13 @@ def _merge_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     once: dict[int, np.ndarray] = {}
     twice: dict[int, np.ndarray] = {}
     for batch in batches:
-        for segment, cells in zip(batch["segment"], batch["cells"]):
-            counts = np.bincount(np.frombuffer(cells, np.uint32), minlength=1 << SEGMENT_BITS)
+        for segment, listed in zip(batch["segment"], batch["cells"]):
+            cells = np.frombuffer(listed, np.uint16)
             seen = once.setdefault(segment, np.zeros(1 << SEGMENT_BITS, bool))
-            twice.setdefault(segment, np.zeros(1 << SEGMENT_BITS, bool))[(counts > 1) | (counts > 0) & seen] = True
-            seen |= counts > 0
+            repeated = twice.setdefault(segment, np.zeros(1 << SEGMENT_BITS, bool))
+            repeated[cells[seen[cells]]] = True
+            repeated[cells[1:][cells[1:] == cells[:-1]]] = True
+            seen[cells] = True
     yield pd.DataFrame({"segment": list(twice), "bits": [np.packbits(t).tobytes() for t in twice.values()]})
 
 
@@ -91,15 +93,37 @@ def repeated_cells(docs: DataFrame) -> np.ndarray:
 
 
 @F.pandas_udf(ArrayType(IntegerType()))
-def _passages(starts: pd.Series) -> pd.Series:
-    """First word and end of each passage that windows with these starts cover without a gap."""
+def _passages(spans: pd.Series) -> pd.Series:
+    """First word and end of each passage that spans cover without a gap.
 
-    def of(starts: np.ndarray) -> np.ndarray:
-        starts = np.sort(starts)
-        gaps = np.flatnonzero(np.diff(starts) > WINDOW_WORDS)
-        return np.column_stack([starts[np.r_[0, gaps + 1]], starts[np.r_[gaps, -1]] + WINDOW_WORDS]).reshape(-1)
+    A span is a long with its first word in the upper half and its end in the lower half.
+    """
 
-    return starts.map(of)
+    def of(spans: np.ndarray) -> np.ndarray:
+        spans = np.sort(spans)
+        starts, ends = spans >> 32, np.maximum.accumulate(spans & 0xFFFFFFFF)
+        gaps = np.flatnonzero(starts[1:] > ends[:-1])
+        return np.column_stack([starts[np.r_[0, gaps + 1]], ends[np.r_[gaps, -1]]]).reshape(-1).astype(np.int32)
+
+    return spans.map(of)
+
+
+def _settle(found: pd.DataFrame) -> pd.DataFrame:
+    """Windows (``doc_id, copy, row, start, window``) of documents read together, less those that one of
+    these documents has with a smaller ``doc_id``; those become spans with an ``end``."""
+    if found.empty:
+        return pd.DataFrame({"doc_id": [], "copy": [], "start": [], "end": [], "window": []}, dtype="int64")
+    ids, windows = found["doc_id"].to_numpy(), found["window"].to_numpy()
+    order = np.argsort(windows)
+    heads = np.flatnonzero(np.r_[True, np.diff(windows[order]) != 0])
+    repeated = np.empty(len(ids), bool)
+    repeated[order] = ids[order] > np.repeat(np.minimum.reduceat(ids[order], heads), np.diff(np.r_[heads, len(ids)]))
+    known, open_ = found[repeated], found[~repeated]
+    breaks = (known["row"].diff() != 0) | (known["start"].diff() > WINDOW_WORDS)
+    spans = known[breaks].assign(end=known["start"][breaks.shift(-1, fill_value=True)].to_numpy() + WINDOW_WORDS)
+    # Spans need no group, so any key that spreads them will do.
+    spans["window"] = spans["copy"] ^ spans["start"]
+    return pd.concat([open_.assign(end=0), spans])[["doc_id", "copy", "start", "end", "window"]]
 
 
 def _measure(text: str | None, passages: np.ndarray | None, everything: bool) -> tuple[int, int, str, str]:
@@ -138,31 +162,26 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     sketch = docs.sparkSession.sparkContext.broadcast(repeated_cells(own))
 
     def suspects(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """The windows of each document whose cell is repeated, a few documents at a time."""
+        """The windows of each document whose cell is repeated, settled within each batch."""
         for batch in batches:
-            for at in range(0, len(batch), _DOCUMENTS):
-                rows = batch.iloc[at : at + _DOCUMENTS]
-                starts, windows = [], []
-                for text in rows["text"]:
-                    words = _word_hashes(text)
-                    cells = _window_cells(words)
-                    found = np.flatnonzero(sketch.value[cells >> 3] >> (7 - (cells & 7)).astype(np.uint8) & 1)
-                    starts.append(found.astype(np.int32))
-                    windows.append(_roll(words, WINDOW_WORDS)[found].view(np.int64))
-                times = [len(s) for s in starts]
-                yield pd.DataFrame(
-                    {
-                        "doc_id": np.repeat(rows["doc_id"].to_numpy(), times), "copy": np.repeat(rows["copy"].to_numpy(), times),
-                        "start": np.concatenate(starts), "window": np.concatenate(windows),
-                    }
-                )
-
-    # Listed once for each use: a second look at the texts is cheaper than a table of windows.
-    windows = own.select("doc_id", "copy", "text").mapInPandas(suspects, "doc_id long, copy long, start int, window long")
-    firsts = windows.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    later = windows.join(firsts.drop("last"), "window").where("doc_id > first")
-    starts = later.groupBy("doc_id", "copy").agg(F.collect_set("start").alias("starts"))
-    found = stage_table(starts.select("doc_id", "copy", _passages("starts").alias("passages")), "repeated-passages")
+            starts, windows = [], []
+            for text in batch["text"]:
+                words = _word_hashes(text)
+                cells = _window_cells(words)
+                found = np.flatnonzero(sketch.value[cells >> 3] >> (7 - (cells & 7)).astype(np.uint8) & 1)
+                starts.append(found.astype(np.int32))
+                windows.append(_roll(words, WINDOW_WORDS)[found].view(np.int64))
+            rows = np.repeat(np.arange(len(batch)), [len(s) for s in starts])
+            columns = {"start": np.concatenate([*starts, np.empty(0, np.int32)]), "window": np.concatenate([*windows, np.empty(0, np.int64)])}
+            yield _settle(pd.DataFrame({"doc_id": batch["doc_id"].to_numpy()[rows], "copy": batch["copy"].to_numpy()[rows], "row": rows, **columns}))
+
+    windows = own.select("doc_id", "copy", "text").mapInPandas(suspects, "doc_id long, copy long, start int, end int, window long")
+    # The running minimum over ascending ids is a window's first holder; it needs no buffer.
+    same = Window.partitionBy("window", F.col("end") > 0).orderBy("doc_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    later = windows.withColumn("first", F.min("doc_id").over(same)).where("end > 0 OR doc_id > first")
+    span = F.expr(f"shiftleft(CAST(start AS BIGINT), 32) | IF(end > 0, end, start + {WINDOW_WORDS})")
+    spans = later.groupBy("doc_id", "copy").agg(F.collect_set(span).alias("spans"))
+    found = stage_table(spans.select("doc_id", "copy", _passages("spans").alias("passages")), "repeated-passages")
 
     @F.pandas_udf(_RESULT)
     def cut(texts: pd.Series, passages: pd.Series, everything: pd.Series) -> pd.DataFrame:
