@@ -15,6 +15,7 @@ from keelson.operators.filters import boolean_search
 from keelson.plans.posts import unescape_sql
 from keelson.plans.publications import LOAD_PUBLICATIONS_SQL, element_sql, publications
 from keelson.session import work_dir
+from keelson.sinks import write_tsv
 from keelson.sources.publications import extract_record_fields, library_export_fields
 from keelson.sources.text import read_xml_records
 from keelson.tables import read_table
@@ -25,6 +26,8 @@ SEARCH_GROUPS = [
     ["resource allocation", "resource scheduling", "resource management", "virtual machine"],
 ]
 SEARCH_YEARS = (2010, 2014)
+# Years of the works that the study screens.
+STUDY_YEARS = (1998, 2014)
 # Names for the first fields of the digital library's export.
 LIBRARY_FIELDS = ["title", "authors", "affiliations", "publication", "date_added", "year"]
 # Libraries in order of preference when the same work was exported by several.
@@ -82,6 +85,28 @@ def merge_study_sources(spark: SparkSession, data_dir: str, xml_dir: str | None
     )
 
 
+def select_study_works(spark: SparkSession, data_dir: str, years=STUDY_YEARS, out_dir: str | None = None) -> DataFrame:
+    """Each distinct work of the study's years with its number of records and screening outcome.
+
+    Records that disagree make a ``conflict``. Under ``out_dir`` go the works as ``works``, the
+    included ones as ``collection``, and as ``report`` how many records were found and works are left,
+    in all and per outcome.
+    """
+    year = F.when(full_match("year", "[0-9]{4}"), F.col("year").cast("int"))
+    rows = keyed(publications(spark, data_dir)).where(year.between(*years)).where("title_key <> ''")
+    has = lambda status: F.coalesce(F.bool_or(F.col("status") == status), F.lit(False))
+    works = rows.groupBy("title_key").agg(F.count("*").alias("records"), has("included").alias("yes"), has("excluded").alias("no"))
+    outcome = F.expr("CASE WHEN yes AND no THEN 'conflict' WHEN yes THEN 'included' WHEN no THEN 'excluded' ELSE 'undecided' END")
+    works = works.select("title_key", "records", outcome.alias("outcome"))
+    out = out_dir or work_dir(spark, "study-works")
+    works.write.parquet(f"{out}/works")
+    works = spark.read.schema(works.schema).parquet(f"{out}/works")
+    write_tsv(works.where("outcome = 'included'").select("title_key", "records"), f"{out}/collection")
+    report = works.rollup("outcome").agg(F.sum("records").alias("records"), F.count("*").alias("works"))
+    write_tsv(report.withColumn("outcome", F.coalesce("outcome", F.lit("all"))), f"{out}/report")
+    return works
+
+
 def screening_tally(spark: SparkSession, data_dir: str) -> DataFrame:
     """Included, excluded and total records per library, with a grand-total row (null source)."""
     rows = publications(spark, data_dir)
@@ -191,6 +216,15 @@ SELECT title_key, source, id, title, year, status, url_doi FROM (
 ) WHERE rn = 1
 """
 
+SELECT_STUDY_WORKS_SQL = f"""
+SELECT title_key, count(*) AS records, CASE
+  WHEN count(*) FILTER (WHERE status = 'included') > 0 AND count(*) FILTER (WHERE status = 'excluded') > 0 THEN 'conflict'
+  WHEN count(*) FILTER (WHERE status = 'included') > 0 THEN 'included'
+  WHEN count(*) FILTER (WHERE status = 'excluded') > 0 THEN 'excluded' ELSE 'undecided' END AS outcome
+FROM ({_KEYED_SQL}) WHERE title_key <> '' AND regexp_full_match(year, '[0-9]{{4}}') AND year BETWEEN '1998' AND '2014'
+GROUP BY title_key
+"""
+
 SCREENING_TALLY_SQL = f"""
 SELECT source, count(*) FILTER (WHERE status = 'included') AS included,
        count(*) FILTER (WHERE status = 'excluded') AS excluded, count(*) AS total

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keelson.functions import utc_date, utc_hour
@@ -91,6 +91,35 @@ def daily_unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_visitors(common_log(spark, data_dir))
 
 
+def peak_active_visitors(spark: SparkSession, data_dir: str, active_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Per UTC day, the most addresses active at one moment and the first moment with that many.
+
+    An address is active for ``active_seconds`` from each request. These stretches are cut at
+    midnight and joined per address and day. A day then has one row per moment at which somebody
+    comes or goes, so no task holds more than a day's seconds, however busy the site or an address.
+    """
+    day_length, length = 86_400_000_000, active_seconds * 1_000_000
+    seen = common_log(spark, data_dir).select("addr", F.unix_micros("ts").alias("begin")).distinct()
+    days = F.expr(f"sequence(floor(begin / {day_length}), floor((begin + {length} - 1) / {day_length}))")
+    parts = seen.select("addr", "begin", F.explode(days).alias("day")).select(
+        "addr", "day", F.greatest("begin", F.col("day") * day_length).alias("begin"),
+        F.least(F.col("begin") + length, (F.col("day") + 1) * day_length).alias("end"),
+    )
+    by_visitor = Window.partitionBy("addr", "day").orderBy("begin", "end")
+    edges = parts.select(
+        "day", "begin", "end", F.lag("end").over(by_visitor).alias("before"), F.lead("begin").over(by_visitor).alias("next")
+    )
+    comes = F.when(F.col("before").isNull() | (F.col("before") < F.col("begin")), F.struct(F.col("begin").alias("at"), F.lit(1).alias("change")))
+    goes = F.when(F.col("next").isNull() | (F.col("next") > F.col("end")), F.struct(F.col("end").alias("at"), F.lit(-1).alias("change")))
+    changes = edges.select("day", F.inline(F.array_compact(F.array(comes, goes)))).groupBy("day", "at").agg(F.sum("change").alias("change"))
+    active = changes.withColumn("active", F.sum("change").over(Window.partitionBy("day").orderBy("at")))
+    best = active.groupBy("day").agg(F.max(F.struct("active", (-F.col("at")).alias("before"))).alias("peak"))
+    return best.select(
+        F.date_from_unix_date(F.col("day").cast("int")).alias("day"), F.col("peak.active").alias("peak"),
+        F.timestamp_micros(-F.col("peak.before")).alias("peak_ts"),
+    )
+
+
 def approx_daily_unique_visitors(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct addresses per UTC day with a fixed-size HyperLogLog++ sketch per day."""
     log = common_log(spark, data_dir)
@@ -278,6 +307,16 @@ SELECT CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day, count(DISTINCT addr) AS visit
 FROM ({LOAD_COMMON_LOG_SQL}) GROUP BY 1
 """
 
+# An address is active at a moment if it has a request in the 30 minutes before. The most are active
+# at midnight or right at a request.
+PEAK_ACTIVE_VISITORS_SQL = f"""
+WITH r AS (SELECT DISTINCT addr, ts AT TIME ZONE 'UTC' AS ts FROM ({LOAD_COMMON_LOG_SQL})),
+m AS (SELECT ts AS moment FROM r UNION SELECT date_trunc('day', ts + INTERVAL 30 MINUTE) FROM r),
+n AS (SELECT moment, count(DISTINCT addr) AS peak FROM m JOIN r ON r.ts <= moment AND r.ts > moment - INTERVAL 30 MINUTE GROUP BY moment)
+SELECT CAST(moment AS DATE) AS day, peak, moment AT TIME ZONE 'UTC' AS peak_ts
+FROM n QUALIFY row_number() OVER (PARTITION BY CAST(moment AS DATE) ORDER BY peak DESC, moment) = 1
+"""
+
 HOURLY_STATUS_COUNTS_SQL = f"""
 SELECT date_trunc('hour', ts AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS hour, status,
        count(*) AS requests, CAST(sum(bytes) AS BIGINT) AS bytes

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from keelson.functions import full_match
 from keelson.session import work_dir
 from keelson.sinks import write_documents
 from keelson.sources.text import read_csv_glob
@@ -81,6 +82,37 @@ def monthly_price_range_by_symbol(spark: SparkSession, data_dir: str) -> DataFra
     )
 
 
+def stock_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol: days with a price, total return, volatility of daily returns and deepest fall.
+
+    Prices are adjusted closes above 0; other days are skipped. A symbol has one row per trading
+    day once repeats are gone, so its series is bounded by the calendar.
+    """
+    price = F.when(full_match("stock_price_adj_close", r"[0-9]+(\.[0-9]+)?"), F.col("stock_price_adj_close").try_cast("double"))
+    daily = prices(spark, data_dir).select("stock_symbol", "date", price.alias("price")).where("price > 0")
+    daily = daily.groupBy("stock_symbol", "date").agg(F.max("price").alias("price"))
+    by_date = Window.partitionBy("stock_symbol").orderBy("date")
+    series = daily.select(
+        "stock_symbol", "date", "price", (F.col("price") / F.lag("price").over(by_date) - 1).alias("daily_return"),
+        (1 - F.col("price") / F.max("price").over(by_date)).alias("drawdown"),
+    )
+    return series.groupBy("stock_symbol").agg(
+        F.count("*").alias("days"), (F.max_by("price", "date") / F.min_by("price", "date") - 1).alias("total_return"),
+        F.when(F.count("daily_return") > 1, F.stddev_samp("daily_return")).alias("volatility"), F.max("drawdown").alias("max_drawdown"),
+    )
+
+
+STOCK_RISK_SUMMARY_SQL = """
+WITH p AS (
+  SELECT DISTINCT stock_symbol, date, CAST(stock_price_adj_close AS DOUBLE) AS price FROM daily_prices
+  WHERE regexp_full_match(stock_price_adj_close, '[0-9]+(\\.[0-9]+)?') AND TRY_CAST(stock_price_adj_close AS DOUBLE) > 0),
+s AS (SELECT *, price / lag(price) OVER w - 1 AS r, 1 - price / max(price) OVER w AS fall
+      FROM p WINDOW w AS (PARTITION BY stock_symbol ORDER BY date))
+SELECT stock_symbol, count(*) AS days, arg_max(price, date) / arg_min(price, date) - 1 AS total_return,
+  stddev_samp(r) AS volatility, max(fall) AS max_drawdown
+FROM s GROUP BY stock_symbol
+"""
+
 MONTHLY_PRICE_RANGE_BY_SYMBOL_SQL = """
 WITH v AS (
   SELECT DISTINCT stock_symbol, date,

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.functions import parse_iso_millis, strip_whitespace, to_int_strict, xml_unescape
+from keelson.sources.text import read_text_lines
 
 COMMENT_COLUMNS = ["id", "post_id", "score", "text", "creation_date", "user_id"]
 USER_COLUMNS = ["id", "reputation", "display_name", "location", "creation_date", "last_access_date", "about_me"]
@@ -134,3 +135,21 @@ def parse_post_dump(lines: DataFrame, line_col: str = "line", keep_line: bool =
             value = to_int_strict(name, typ)
         cols.append(value.alias(name))
     return rows.select(*cols, *(["line"] if keep_line else []))
+
+
+def _read_row_files(spark: SparkSession, path: str, schema: dict[str, str]) -> DataFrame:
+    """Columns of raw ``<row .../>`` lines; a column's attribute has its name in camel case."""
+    rows = read_text_lines(spark, path).where(is_row_line("line")).select(row_attributes("line").alias("a"))
+    raw = rows.select(*(F.try_element_at("a", F.lit(c.title().replace("_", ""))).alias(c) for c in schema))
+    return raw.select(*((xml_unescape(c) if t == "string" else to_int_strict(c, t)).alias(c) for c, t in schema.items()))
+
+
+def read_comment_files(spark: SparkSession, path: str) -> DataFrame:
+    """Comments from XML row files (a file, folder or pattern, also gzip-compressed)."""
+    types = {"id": "long", "post_id": "long", "score": "int", "user_id": "long"}
+    return _read_row_files(spark, path, {c: types.get(c, "string") for c in COMMENT_COLUMNS})
+
+
+def read_user_files(spark: SparkSession, path: str) -> DataFrame:
+    """Users from XML row files (a file, folder or pattern, also gzip-compressed)."""
+    return _read_row_files(spark, path, {c: {"id": "long", "reputation": "int"}.get(c, "string") for c in USER_COLUMNS})

@@ -2,7 +2,7 @@
 
 import pytest
 
-from keelson.plans import corpus, forum, forum_joins, key_value, logs, posts, prices, publications, questions
+from keelson.plans import activity, corpus, forum, forum_joins, key_value, logs, posts, prices, publications, questions, search
 from tests.conftest import as_sorted_rows
 
 CASES = [
@@ -75,6 +75,13 @@ CASES = [
     (posts.bin_posts_by_tag, posts.BIN_POSTS_BY_TAG_SQL),
     (posts.post_bin_counts, posts.POST_BIN_COUNTS_SQL),
     (posts.comment_stats_by_post_bin, posts.COMMENT_STATS_BY_POST_BIN_SQL),
+    (activity.user_activity_summary, activity.USER_ACTIVITY_SUMMARY_SQL),
+    (activity.contributor_retention, activity.CONTRIBUTOR_RETENTION_SQL),
+    (activity.check_forum_references, activity.CHECK_FORUM_REFERENCES_SQL),
+    (search.search_posts, search.SEARCH_POSTS_SQL),
+    (logs.peak_active_visitors, logs.PEAK_ACTIVE_VISITORS_SQL),
+    (corpus.select_study_works, corpus.SELECT_STUDY_WORKS_SQL),
+    (prices.stock_risk_summary, prices.STOCK_RISK_SUMMARY_SQL),
 ]
 
 
