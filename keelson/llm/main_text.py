@@ -29,6 +29,8 @@ from keelson.session import stage_table
 MIN_PAGES = 5
 #: Entropy, as a share of the highest possible, below which a position is furniture.
 MIN_IMPORTANCE = 0.3
+#: Elements nested deeper count as siblings, as in browsers. Pages that never close an element stay readable.
+MAX_DEPTH = 64
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+|[^>]*)>""", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
@@ -98,11 +100,14 @@ def read_blocks(page: str | None) -> tuple[list[tuple[str, tuple[str, ...], bool
             if (b := stack.pop()).text:
                 closed.append(b)
 
-    at = 0
-    while token := _TOKEN.search(page, at):
+    # No tag ends behind the last ">", so looking for one there would only take time.
+    at, last = 0, page.rfind(">") + 1
+    while token := _TOKEN.search(page, at, last):
         parts.append(page[at : token.start()])
         at = token.end()
         if not token[2]:
+            if at == last and token[0].startswith("<!--") and not token[0].endswith("-->"):
+                at = len(page)
             continue
         closing, tag = bool(token[1]), token[2].lower()
         if tag in _RAW and not closing:
@@ -121,6 +126,8 @@ def read_blocks(page: str | None) -> tuple[list[tuple[str, tuple[str, ...], bool
             end_block()
             if stack[-1].tag == "p" or stack[-1].tag == tag and tag in _CLOSED_BY_NEXT:
                 close(len(stack) - 1)
+            if len(stack) > MAX_DEPTH:
+                close(MAX_DEPTH)
             parent, names = stack[-1], " ".join(a or b or c for a, b, c in _NAMES.findall(token[3]))
             parent.children.append(tag)
             by_tag = tag in _FURNITURE_TAGS or tag == "header" and not parent.article
@@ -128,7 +135,7 @@ def read_blocks(page: str | None) -> tuple[list[tuple[str, tuple[str, ...], bool
             path = f"{parent.path}/{tag}.{names}" if names else f"{parent.path}/{tag}"
             around = parent if parent.tag in _ARTICLES else parent.around or root
             stack.append(Branch(tag, path, around, tuple(stack[1:]), by_tag, by_name, parent.article or tag in _ARTICLES))
-    parts.append(page[at:])
+    parts.append(page[at:].partition("<!--")[0])
     close(1)
 
     articles = [b for b in closed if b.tag in _ARTICLES and not b.by_name]
@@ -196,7 +203,8 @@ def extract_main_text(pages: DataFrame, min_importance: float = MIN_IMPORTANCE)
     """``page_id, url, text, n_chars`` of every row of ``pages`` (``page_id, url, html``).
 
     The host is the part of ``url`` after the scheme, in lower case; rows without one form a host.
-    A null html gives an empty text, and so does a page that holds furniture only.
+    A null html gives an empty text, and so does a page that holds furniture only. Repeated rows all
+    stay, and no rows give an empty table.
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^(?:[^/:?#]+:)?//([^/?#]*)", 1))
     hosted = pages.select("page_id", "url", "html", host.alias("host"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -12,6 +13,9 @@ import tiktoken
 #: The split pattern of byte-level BPE vocabularies with 50,257 entries.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 TOKENIZER_FILE = "byte_bpe_50k.json"
+#: The pattern's engine runs out of stack on white space of about a million characters.
+LONG_SPACE = 50_000
+_LONG_SPACE = re.compile(f"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{{{LONG_SPACE},}}")
 
 
 def tokenizer_json(path: str | None = None) -> str:
@@ -44,5 +48,17 @@ def load_encoding(content: str) -> tiktoken.Encoding:
 
 
 def encode(encoding: tiktoken.Encoding, text: str | None) -> np.ndarray:
-    """Ids of a text; null counts as empty. Names of special tokens in the text become their ids."""
-    return encoding.encode_to_numpy(text or "", allowed_special="all")
+    """Ids of a text; null counts as empty. Names of special tokens in the text become their ids.
+
+    The pattern takes white space as one piece, but for a last character before a word. Very long
+    white space is cut out the same way and encoded by itself, which gives the same ids.
+    """
+    text = text or ""
+    ids, at = [], 0
+    for space in _LONG_SPACE.finditer(text) if len(text) >= LONG_SPACE else ():
+        before_word = space.end() < len(text) and not text.startswith(tuple(encoding.special_tokens_set), space.end())
+        end = space.end() - before_word
+        ids.append(encoding.encode_to_numpy(text[at : space.start()], allowed_special="all"))
+        ids.append(np.array(encoding._encode_single_piece(text[space.start() : end]), np.uint32))
+        at = end
+    return np.concatenate([*ids, encoding.encode_to_numpy(text[at:], allowed_special="all")])
