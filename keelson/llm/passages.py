@@ -7,7 +7,7 @@ windows, yet runs of that length hardly repeat by chance. Equal windows share
 a cell, hence a cell's count is never below a window's own. Each partition lists the cells of its
 documents, the lists are merged, and a second pass over the texts groups exactly those windows
 whose cell counts two documents or more. Documents read together settle their common windows among
-themselves, so a window that many documents share reaches its group once per batch of documents. No repeated window is lost; a crowded sketch only sends
+themselves, so a window that many documents share reaches its group once per thousand documents. No repeated window is lost; a crowded sketch only sends
 more windows to the exact grouping.
 """
 
@@ -31,6 +31,8 @@ _RUN_WORDS = 9
 #: The sketch has 2**29 cells, in segments whose cells two bytes can number. Merged, it takes one
 #: bit per cell: 64 MB.
 CELL_BITS, SEGMENT_BITS = 29, 16
+#: Documents whose windows are held, and settled, together.
+_DOCUMENTS = 1000
 _FACTORS = np.random.default_rng(0).integers(0, 1 << 63, WINDOW_WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -162,18 +164,20 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     sketch = docs.sparkSession.sparkContext.broadcast(repeated_cells(own))
 
     def suspects(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """The windows of each document whose cell is repeated, settled within each batch."""
+        """The windows of each document whose cell is repeated, settled some documents at a time."""
         for batch in batches:
-            starts, windows = [], []
-            for text in batch["text"]:
-                words = _word_hashes(text)
-                cells = _window_cells(words)
-                found = np.flatnonzero(sketch.value[cells >> 3] >> (7 - (cells & 7)).astype(np.uint8) & 1)
-                starts.append(found.astype(np.int32))
-                windows.append(_roll(words, WINDOW_WORDS)[found].view(np.int64))
-            rows = np.repeat(np.arange(len(batch)), [len(s) for s in starts])
-            columns = {"start": np.concatenate([*starts, np.empty(0, np.int32)]), "window": np.concatenate([*windows, np.empty(0, np.int64)])}
-            yield _settle(pd.DataFrame({"doc_id": batch["doc_id"].to_numpy()[rows], "copy": batch["copy"].to_numpy()[rows], "row": rows, **columns}))
+            for at in range(0, len(batch), _DOCUMENTS):
+                docs = batch.iloc[at : at + _DOCUMENTS]
+                starts, windows = [np.empty(0, np.int32)], [np.empty(0, np.int64)]
+                for text in docs["text"]:
+                    words = _word_hashes(text)
+                    cells = _window_cells(words)
+                    found = np.flatnonzero(sketch.value[cells >> 3] >> (7 - (cells & 7)).astype(np.uint8) & 1)
+                    starts.append(found.astype(np.int32))
+                    windows.append(_roll(words, WINDOW_WORDS)[found].view(np.int64))
+                rows = np.repeat(np.arange(len(docs), dtype=np.int32), [len(s) for s in starts[1:]])
+                columns = {"start": np.concatenate(starts), "window": np.concatenate(windows)}
+                yield _settle(pd.DataFrame({"doc_id": docs["doc_id"].to_numpy()[rows], "copy": docs["copy"].to_numpy()[rows], "row": rows, **columns}))
 
     windows = own.select("doc_id", "copy", "text").mapInPandas(suspects, "doc_id long, copy long, start int, end int, window long")
     # The running minimum over ascending ids is a window's first holder; it needs no buffer.
