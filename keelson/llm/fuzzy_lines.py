@@ -12,10 +12,11 @@ short lines have four, and each of them and each pair is a block. Digits count a
 differ in numbers meet too. At least nine in ten pairs of lines with a similarity of 0.9 are found,
 whatever their length, and fewer of those below.
 
-Lines meet in buckets, one per block. Each line is compared with the two lines of its bucket that have
-the least and the greatest hash, never with all others, so a bucket costs no more than twice its
-lines. Similar lines share several buckets, and whatever connects them links them. Of every
-connected group of lines, only the first occurrence stays.
+Lines meet in buckets, one per block. Each line is first compared with the two lines of its bucket that
+have the least and the greatest hash, which connects most similar lines at twice a bucket's lines.
+Then all pairs of a bucket that are not connected yet are compared, but for those that can't be similar
+because they share none of their rarest words. So any two similar lines that share a bucket are
+connected, however crowded it is. Of every connected group of lines, only the first occurrence stays.
 
 Everything here is DataFrame expressions; no Python runs on the executors.
 """
@@ -46,8 +47,12 @@ UNSPACED = "[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff]"
 PUNCTUATION = "[!-/:-@\\[-`{-~\u00a1-\u00bf\u2010-\u205e\u3001-\u303f]+"
 #: One bit in each byte of a long but the highest, so that sums stay positive.
 _BYTES = 0x0001010101010101
-#: The first of 20,000 characters that stand for words when lines are compared.
-_FIRST_SIGN, _SIGNS = 0x4E00, 20_000
+#: The first of 917,504 characters that stand for words when lines are compared; all have five hex digits.
+_FIRST_SIGN, _SIGNS = 0x20000, 0xE0000
+#: Frequent words that are told apart by how frequent they are, and the first character for them.
+_FREQUENT, _FIRST_FREQUENT = 10_000, 0x100000
+#: Lines that one task compares with all others of a crowded bucket.
+_CHUNK = 1000
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -124,26 +129,87 @@ def _buckets(lines: DataFrame) -> DataFrame:
 
 def _line_signs(lines: DataFrame, keys: DataFrame) -> DataFrame:
     """``line_key, signs`` of the lines in ``keys``: one character per word, so that edits count words."""
-    signs = F.transform(_words(F.col("line")), lambda w: F.hex(F.pmod(F.xxhash64(w), F.lit(_SIGNS)) + _FIRST_SIGN))
-    text = F.decode(F.unhex(F.array_join(signs, "")), "UTF-16BE").alias("signs")
+    signs = F.transform(_words(F.col("line")), lambda w: F.concat(F.lit("000"), F.hex(F.pmod(F.xxhash64(w), F.lit(_SIGNS)) + _FIRST_SIGN)))
+    text = F.decode(F.unhex(F.array_join(signs, "")), "UTF-32").alias("signs")
     found = lines.select("line_key", "line").join(broadcast_if_small(keys, 1), "line_key").select("line_key", text)
     return stage_table(found.groupBy("line_key").agg(F.min("signs").alias("signs")), "line-signs")
 
 
+def _allowed_edits(words: Column, min_similarity: float) -> Column:
+    return F.floor((1 - min_similarity) * words + 1e-9).cast("int")
+
+
+def _similar(one: str, other: str, min_similarity: float) -> Column:
+    allowed = _allowed_edits(F.greatest(F.length(one), F.length(other)), min_similarity)
+    return F.levenshtein(F.col(one), F.col(other)) <= allowed
+
+
+def _rarest_signs(members: DataFrame, min_similarity: float) -> Column | None:
+    """The signs of a line of which every similar line shares one; None if there are no ``members``.
+
+    Lines with at most ``d`` edits lack at most ``d`` of each other's words. If words have one order for all
+    lines, the first ``d + 1`` of both share one, and with rare words first few other lines do.
+    """
+    counts = members.select(F.explode(F.split("signs", "")).alias("sign")).groupBy("sign").count()
+    frequent = "".join(r["sign"] for r in counts.orderBy(F.desc("count"), "sign").limit(_FREQUENT).collect())
+    if not frequent:
+        return None
+    last = "".join(chr(_FIRST_FREQUENT + _FREQUENT - i) for i in range(len(frequent)))
+    ranked = F.array_sort(F.split(F.translate("signs", frequent, last), ""))
+    return F.array_distinct(F.slice(ranked, 1, _allowed_edits(F.length("signs"), min_similarity) + 1))
+
+
+def _links_between_groups(members: DataFrame, groups: DataFrame, signs: DataFrame, min_similarity: float) -> DataFrame:
+    """``a, b``: groups with similar lines among those of a bucket (``bucket, line_key``).
+
+    ``groups`` (``line_key, component``) tells what is connected already; other lines are groups of
+    their own. Within a bucket, lines outside its largest group are compared with those of all other groups.
+    """
+    group = F.coalesce("component", "line_key").alias("group")
+    grouped = stage_table(members.join(groups, "line_key", "left").select("bucket", "line_key", group), "grouped-lines")
+    mixed = grouped.groupBy("bucket").agg(F.min("group").alias("a"), F.max("group").alias("b")).where("a <> b")
+    apart = stage_table(grouped.join(mixed.select("bucket"), "bucket").join(signs, "line_key"), "unconnected-lines")
+    rarest = _rarest_signs(apart, min_similarity)
+    if rarest is None:
+        return apart.select(F.col("group").alias("a"), F.col("group").alias("b"))
+    keyed = apart.select(F.explode(rarest).alias("sign"), "bucket", "line_key", "group", "signs")
+    keyed = stage_table(keyed.withColumn("key", F.xxhash64("bucket", "sign")).drop("bucket", "sign"), "keyed-lines")
+    sizes = keyed.groupBy("key", "group").agg(F.count("*").alias("n"))
+    largest = sizes.groupBy("key").agg(F.max(F.struct("n", "group"))["group"].alias("largest"), F.sum("n").alias("n"), F.count("*").alias("groups"))
+    crowd = largest.where("groups > 1").select("key", "largest", F.ceil((F.col("n") / _CHUNK)).alias("chunks"))
+    found = keyed.join(crowd, "key")
+    ones = found.where("group <> largest").select(
+        "key", F.expr("pmod(line_key, chunks)").alias("chunk"), F.col("line_key").alias("one"), F.col("group").alias("a"), F.col("signs").alias("ta")
+    )
+    others = found.select(
+        "key", F.explode(F.expr("sequence(0L, chunks - 1)")).alias("chunk"), F.col("line_key").alias("other"),
+        F.col("group").alias("b"), F.col("signs").alias("tb"), (F.col("group") == F.col("largest")).alias("in_largest"),
+    )
+    pairs = ones.join(others, ["key", "chunk"]).where("a <> b AND (in_largest OR one < other)")
+    return pairs.where(_similar("ta", "tb", min_similarity)).select("a", "b").distinct()
+
+
 def link_lines(lines: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """``line_key, component`` of the lines (``line_key, line``) that are linked with another line."""
     buckets = stage_table(_buckets(lines), "line-buckets")
     ends = buckets.groupBy("bucket").agg(F.min("line_key").alias("least"), F.max("line_key").alias("greatest"))
     shared = broadcast_if_small(stage_table(ends.where("least <> greatest"), "shared-buckets"), 3)
-    met = buckets.join(shared, "bucket").select("line_key", F.explode(F.array("least", "greatest")).alias("other"))
-    pairs = met.where("line_key <> other").select(F.least("line_key", "other").alias("a"), F.greatest("line_key", "other").alias("b"))
+    between = buckets.join(shared, "bucket").where("line_key <> least AND line_key <> greatest").distinct()
+    between = stage_table(between, "lines-between")
+    met = between.select("line_key", F.explode(F.array("least", "greatest")).alias("other"))
+    met = met.union(shared.select("least", "greatest"))
+    pairs = met.select(F.least("line_key", "other").alias("a"), F.greatest("line_key", "other").alias("b"))
     pairs = stage_table(pairs.distinct(), "line-pairs")
     signs = _line_signs(lines, stage_table(pairs.select("a").union(pairs.select("b")).distinct().toDF("line_key"), "paired-lines"))
     text = lambda end: signs.select(F.col("line_key").alias(end), F.col("signs").alias(f"t{end}"))
-    allowed = F.floor((1 - min_similarity) * F.greatest(F.length("ta"), F.length("tb")) + 1e-9).cast("int")
-    both = pairs.join(text("a"), "a").join(text("b"), "b").withColumn("allowed", allowed)
-    links = both.where("levenshtein(ta, tb, allowed) >= 0").select("a", "b")
-    return connected_components(links, "a", "b").withColumnRenamed("node", "line_key")
+    both = pairs.join(text("a"), "a").join(text("b"), "b")
+    links = both.where(_similar("ta", "tb", min_similarity)).select("a", "b")
+    groups = stage_table(connected_components(links, "a", "b").withColumnRenamed("node", "line_key"), "line-groups")
+    more = _links_between_groups(between.select("bucket", "line_key"), groups, signs, min_similarity)
+    merged = stage_table(connected_components(more, "a", "b").toDF("old", "new"), "merged-groups")
+    moved = groups.join(merged, F.col("component") == F.col("old"), "left").select("line_key", F.coalesce("new", "component").alias("component"))
+    single = merged.join(groups, F.col("old") == F.col("line_key"), "left_anti")
+    return moved.union(single)
 
 
 def repeated_lines(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:

@@ -322,6 +322,24 @@ def test_crowded_buckets_form_no_pairs_of_all_lines(spark):
     assert {(r["line_key"], r["component"]) for r in linked} == {(1000 + i, 1000) for i in range(400)}
 
 
+def crowded_pairs(n):
+    """Pairs of similar lines: all lines share twelve words, and those of a pair one more of sixteen."""
+    own = iter([f"word{i}".translate(LETTERS) for i in random.Random(10).sample(range(10**6), 7 * n + 12)])
+    some = lambda k: " ".join(next(own) for _ in range(k))
+    start = some(12)
+    return list(enumerate(f"{start} {both} {some(3)}" for both in [some(1) for _ in range(n)] for _ in range(2)))
+
+
+def test_similar_lines_meet_in_crowded_buckets(spark):
+    lines = spark.createDataFrame(crowded_pairs(300), "line_key long, line string")
+    buckets = defaultdict(set)
+    for r in fuzzy_lines._buckets(lines).collect():
+        buckets[r["line_key"]].add(r["bucket"])
+    want = {(k + i, k) for k in range(0, 600, 2) if buckets[k] & buckets[k + 1] for i in range(2)}
+    linked = fuzzy_lines.link_lines(lines).collect()
+    assert len(want) > 200 and {(r["line_key"], r["component"]) for r in linked} == want
+
+
 def test_lines_of_short_words_or_without_spaces_are_linked(spark):
     lines = ["we are to go up to the old mill house near water", "we are to go on to the old mill house near water"]
     lines += ["今日は天気がいいから散歩に行きます", "今日は天気がいいから散歩に出ます", "ほかの行とはまったく似ていない文章"]
