@@ -340,6 +340,16 @@ def test_similar_lines_meet_in_crowded_buckets(spark):
     assert len(want) > 200 and {(r["line_key"], r["component"]) for r in linked} == want
 
 
+def test_pipeline_drops_similar_lines_from_crowded_buckets(spark):
+    rows = crowded_pairs(100)
+    buckets = defaultdict(set)
+    for r in fuzzy_lines._buckets(spark.createDataFrame(rows, "line_key long, line string")).collect():
+        buckets[r["line_key"]].add(r["bucket"])
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = corpus_pipeline.drop_repeated_lines(spark, docs, "").collect()
+    assert {r["doc_id"] for r in left if not r["text"]} == {k + 1 for k in range(0, 200, 2) if buckets[k] & buckets[k + 1]}
+
+
 def test_lines_of_short_words_or_without_spaces_are_linked(spark):
     lines = ["we are to go up to the old mill house near water", "we are to go on to the old mill house near water"]
     lines += ["今日は天気がいいから散歩に行きます", "今日は天気がいいから散歩に出ます", "ほかの行とはまったく似ていない文章"]
