@@ -24,19 +24,20 @@ def link_authority(
     by more than ``tolerance`` of itself in one step; what is missing then is about six times as
     much. ``ArithmeticError`` says that ``max_steps`` did not suffice.
 
-    A step is one join and one aggregation, which combines what a node gets before the shuffle.
+    A step is one join and one aggregation, which combines what a node gets before the shuffle. Joins
+    are by shuffle: sent to every machine, the authorities of each step would all pass the Spark driver.
     Every few steps are written to the shared folder, so a lost executor costs no more than those.
     Links with a null end are ignored; without links there are no rows.
     """
     ends = links.select(F.col(source).alias("source"), F.col(target).alias("target")).dropna().distinct()
     ends = stage_table(ends, "links")
     fan_out = ends.groupBy("source").agg((F.lit(damping) / F.count("*")).alias("share"))
-    ends = stage_table(ends.join(fan_out, "source"), "weighted-links")
+    ends = stage_table(ends.join(fan_out.hint("shuffle_merge"), "source"), "weighted-links")
     nodes = ends.select(F.col("source").alias("node")).union(ends.select("target")).distinct()
     base = stage_table(nodes.withColumn("sum", F.lit(1.0)), "linked-nodes")
 
     def step(sums: DataFrame) -> DataFrame:
-        passed = ends.join(sums.withColumnRenamed("node", "source"), "source")
+        passed = ends.join(sums.withColumnRenamed("node", "source").hint("shuffle_merge"), "source")
         received = passed.select(F.col("target").alias("node"), (F.col("sum") * F.col("share")).alias("sum"))
         return received.union(base).groupBy("node").agg(F.sum("sum").alias("sum"))
 
@@ -46,7 +47,7 @@ def link_authority(
             sums = step(sums)
         before = stage_table(sums, "authority")
         sums = stage_table(step(before), "authority")
-        grown = sums.join(before.withColumnRenamed("sum", "old"), "node").agg(F.max(1 - F.col("old") / F.col("sum")), F.sum("sum"))
+        grown = sums.join(before.withColumnRenamed("sum", "old").hint("shuffle_merge"), "node").agg(F.max(1 - F.col("old") / F.col("sum")), F.sum("sum"))
         growth, total = grown.first()
         if growth is None or growth <= tolerance:
             return sums.select("node", (F.col("sum") / (total or 1.0)).alias("authority"))

@@ -7,9 +7,10 @@ import json
 import numpy as np
 import pytest
 
+from keelson.operators import link_rank
 from keelson.operators.link_rank import link_authority
 from keelson.plans import corpus, forum_joins, posts, publications, questions
-from keelson.session import work_dir
+from keelson.session import stage_table, work_dir
 
 
 def row(**attributes):
@@ -117,6 +118,18 @@ def test_authority_equals_a_direct_solution(spark):
         link_authority(table, "a", "b", max_steps=5)
 
 
+def test_authorities_are_not_broadcast(spark, monkeypatch):
+    plans = []
+
+    def noted(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return stage_table(df, name)
+
+    monkeypatch.setattr(link_rank, "stage_table", noted)
+    link_authority(spark.createDataFrame([(1, 2), (2, 1), (3, 1)], "a long, b long"), "a", "b")
+    assert len(plans) > 4 and not any("Broadcast" in plan for plan in plans)
+
+
 XML = ["<record><title>On  Pigs &amp;lt; &#x110000;</title><abstract>a</abstract><year>2011</year><publisher>p</publisher></record>",
        "<record>\n<title>Other</title><abstract></abstract>\n<year>MMXII</year></record>"]
 
