@@ -7,9 +7,9 @@ Similar lines are found by SimHash fingerprints cut into blocks. In a plain fing
 votes on every bit, so one changed word of twenty flips six bits of 64, and hardly a block stays as
 it was. Here each word votes only in the segment that its own hash picks. A changed word then
 touches two segments at most, and by the pigeonhole principle the others stay equal. Segments hold
-some four to eight words: longer lines have more segments, of which the first six are blocks;
-short lines have four, and each of them and each pair is a block. Digits count as equal there, so lines that
-differ in numbers meet too. At least nine in ten pairs of lines with a similarity of 0.9 are found,
+some four to eight words, so longer lines have more of them, and every segment is a block, however many
+there are. Short lines have four, and each pair of them is a block as well. Digits count as equal there, so
+lines that differ in numbers meet too. At least nine in ten pairs of lines with a similarity of 0.9 are found,
 whatever their length, and fewer of those below.
 
 Lines meet in buckets, one per block. Each line is first compared with the two lines of its bucket that
@@ -38,9 +38,8 @@ MIN_SIMILARITY = 0.8
 MIN_WORDS = 5
 #: Different words below which a line has four segments; each doubling of the words doubles them.
 SHORT = 30
-BLOCKS = 6
-#: Blocks of fewer words are left out, as lines share them by chance. So are words of up to three
-#: letters, such as "the", if at least ``ENOUGH`` others are left.
+#: Segments of fewer words are joined with another one, as lines share them by chance. Words of up to
+#: three letters, such as "the", are left out if at least ``ENOUGH`` others are left.
 BLOCK_WORDS, SHORT_LETTERS, ENOUGH = 3, 3, 12
 #: Characters of scripts that put no spaces between words: Thai, Lao, Burmese, Khmer, Japanese and Chinese.
 UNSPACED = "[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff]"
@@ -101,22 +100,28 @@ def _buckets(lines: DataFrame) -> DataFrame:
     # Too short lines get no level here; a filter would be moved ahead and split each line once more.
     leveled = hashes.select("line_key", "hashes", F.explode(F.when(F.col("n") >= MIN_WORDS, levels)).alias("level"))
     # The first hash of each further segment is sorted in among the words, which parts them.
-    segments = F.when(F.col("level") == 0, 3).otherwise(BLOCKS)
+    last = F.expr("shiftleft(4, level) - 1")
     start = lambda i: F.call_function("shiftleft", i.cast("long"), F.lit(62) - F.col("level")).bitwiseXOR(F.lit(-(1 << 63)))
-    starts = F.transform(F.sequence(F.lit(1), segments), start)
-    parted = leveled.withColumn("starts", starts).withColumn("sorted", F.sort_array(F.concat("hashes", "starts")))
-    ends = F.concat(F.array(F.lit(0).cast("long")), F.transform("starts", lambda s: F.array_position("sorted", s)))
-    cut = parted.select("line_key", "level", "sorted", ends.alias("ends"))
-    last = F.when(F.col("level") == 0, 3).otherwise(BLOCKS - 1)
+    starts = F.transform(F.sequence(F.lit(1), last), start)
+    parted = leveled.select("line_key", "level", F.sort_array(F.concat("hashes", starts)).alias("sorted"), F.expr("shiftleft(1L, 62 - level) - 1").alias("below"))
+    # Only these first hashes end in so many zeros; one pass finds them all, however long the line is.
+    found = F.transform("sorted", lambda h, i: F.when(h.bitwiseAND(F.col("below")) == 0, i + 1))
+    cut = parted.select("line_key", "level", "sorted", F.concat(F.array(F.lit(0)), F.array_compact(found)).alias("ends"))
 
     def segment(i: Column) -> Column:
-        # The last segment of a short line goes on to the end.
+        # The last segment goes on to the end.
         end = F.coalesce(F.get("ends", i + 1), F.size("sorted") + 1)
         return F.slice("sorted", F.get("ends", i) + 1, end - F.get("ends", i) - 1)
 
     cut = cut.select("line_key", "level", F.transform(F.sequence(F.lit(0), last), segment).alias("segments"))
     prints = cut.select("line_key", "level", F.transform("segments", lambda s: F.struct(F.size(s).alias("n"), _simhash(s).alias("bits"))).alias("p"))
-    single = F.transform("p", lambda p, i: F.when(p["n"] >= BLOCK_WORDS, F.xxhash64("level", i, p["bits"])))
+
+    def block(p: Column, i: Column) -> Column:
+        after = F.get("p", (i + 1) % F.size("p"))
+        joined = (F.col("level") > 0) & (p["n"] > 0) & (p["n"] + after["n"] >= BLOCK_WORDS)
+        return F.when(p["n"] >= BLOCK_WORDS, F.xxhash64("level", i, p["bits"])).when(joined, F.xxhash64("level", i, p["bits"], after["bits"]))
+
+    single = F.transform("p", block)
 
     def pair(a: int, b: int) -> Column:
         one, other = F.get("p", a), F.get("p", b)
@@ -141,7 +146,8 @@ def _allowed_edits(words: Column, min_similarity: float) -> Column:
 
 def _similar(one: str, other: str, min_similarity: float) -> Column:
     allowed = _allowed_edits(F.greatest(F.length(one), F.length(other)), min_similarity)
-    return F.levenshtein(F.col(one), F.col(other)) <= allowed
+    # Given a limit, the distance is -1 beyond it, and most of the comparison is spared.
+    return F.call_function("levenshtein", F.col(one), F.col(other), allowed) >= 0
 
 
 def _rarest_signs(members: DataFrame, min_similarity: float) -> Column | None:

@@ -313,6 +313,19 @@ def test_lines_with_few_words_changed_are_linked(spark, share, least):
     assert all(found[n] >= 100 * least for n in sizes), found
 
 
+def test_long_lines_meet_in_any_of_their_segments(spark):
+    """All words that differ have the smallest hashes, so they fill the first segments of the lines."""
+    rng, lines = random.Random(11), []
+    for pair in range(5):
+        line = words(rng, 400, 99_999).translate(LETTERS).split()
+        signed = {w: (xxhash.xxh64_intdigest(w, 42) + (1 << 63)) % (1 << 64) for w in line}
+        new = [f"new{w}" if signed[w] < 6 << 58 else w for w in line]
+        assert 20 < sum(a != b for a, b in zip(line, new)) < 60
+        lines += [(2 * pair, " ".join(line)), (2 * pair + 1, " ".join(new))]
+    linked = fuzzy_lines.link_lines(spark.createDataFrame(lines, "line_key long, line string")).collect()
+    assert {(r["line_key"], r["component"]) for r in linked} == {(i, i - i % 2) for i in range(10)}
+
+
 def test_crowded_buckets_form_no_pairs_of_all_lines(spark):
     rng = random.Random(7)
     start = words(rng, 8, 99_999).translate(LETTERS)
