@@ -182,10 +182,13 @@ def drop_near_copies(docs: DataFrame) -> DataFrame:
     """One row of each group of near copies, in the columns of ``docs``.
 
     The row with the smallest ``doc_id`` stays, rows without one coming last; rows that share it
-    are told apart by their place in the table, so of repeated rows one stays.
+    are told apart by their place in the table, so of repeated rows one stays. The rows that go are
+    looked up, as they are few, and the texts stay where they are.
     """
     marked = docs.select(packed(docs), _fingerprint("text").alias("fingerprint"))
     marked = stage_table(marked.withColumn("row", F.monotonically_increasing_id()), "fingerprints")
     place = F.struct(F.col("doc.doc_id").isNull().alias("last"), F.col("doc.doc_id").alias("doc_id"), "row")
-    stay = stage_table(_group(marked, place).select("first.row").distinct(), "rows-to-keep")
-    return marked.join(stay, "row", "left_semi").select("doc.*")
+    groups = _group(marked, place).select("fingerprint", F.col("first.row").alias("first"))
+    gone = marked.select("row", "fingerprint").join(groups, "fingerprint").where("row <> first").select("row")
+    gone = broadcast_if_small(stage_table(gone, "rows-to-drop"), 1)
+    return marked.join(gone, "row", "left_anti").select("doc.*")

@@ -370,6 +370,21 @@ def test_lines_of_short_words_or_without_spaces_are_linked(spark):
     assert rows_of(fuzzy_lines.link_lines(table).select("line_key", "component")) == [(0, 0), (1, 0), (2, 2), (3, 2)]
 
 
+def test_near_copies_go_without_moving_texts(spark):
+    rng = random.Random(12)
+    texts = [words(rng, 60) for _ in range(50)]
+    docs = spark.createDataFrame(list(enumerate(texts + texts[:5])), "doc_id long, text string")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        left = simhash.drop_near_copies(docs)
+        plan = left._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r["doc_id"] for r in left.collect()) == list(range(50))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_pipeline_stages(spark, docs, no_docs):
     for table, filled in ((docs, True), (no_docs, False)):
         for name, stage in corpus_pipeline.STAGES:
