@@ -70,24 +70,30 @@ def _list_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _merge_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """One bit per cell of each segment: whether two documents or more list it."""
-    once: dict[int, np.ndarray] = {}
-    twice: dict[int, np.ndarray] = {}
+    """One bit per cell of each segment: whether two documents or more list it.
+
+    Rows come sorted by segment, so only one segment is held at a time.
+    """
+    current, seen, repeated = None, np.zeros(1 << SEGMENT_BITS, bool), np.zeros(1 << SEGMENT_BITS, bool)
     for batch in batches:
+        merged = []
         for segment, listed in zip(batch["segment"], batch["cells"]):
+            if segment != current:
+                merged += [] if current is None else [(current, np.packbits(repeated).tobytes())]
+                current, seen[:], repeated[:] = segment, False, False
             cells = np.frombuffer(listed, np.uint16)
-            seen = once.setdefault(segment, np.zeros(1 << SEGMENT_BITS, bool))
-            repeated = twice.setdefault(segment, np.zeros(1 << SEGMENT_BITS, bool))
             repeated[cells[seen[cells]]] = True
             repeated[cells[1:][cells[1:] == cells[:-1]]] = True
             seen[cells] = True
-    yield pd.DataFrame({"segment": list(twice), "bits": [np.packbits(t).tobytes() for t in twice.values()]})
+        yield pd.DataFrame(merged, columns=["segment", "bits"])
+    if current is not None:
+        yield pd.DataFrame({"segment": [current], "bits": [np.packbits(repeated).tobytes()]})
 
 
 def repeated_cells(docs: DataFrame) -> np.ndarray:
     """The merged sketch: a bit for each cell that two documents or more touch."""
     lists = docs.select("text").mapInPandas(_list_cells, "segment int, cells binary")
-    merged = lists.repartition("segment").mapInPandas(_merge_cells, "segment int, bits binary")
+    merged = lists.repartition("segment").sortWithinPartitions("segment").mapInPandas(_merge_cells, "segment int, bits binary")
     sketch = np.zeros((1 << CELL_BITS - SEGMENT_BITS, 1 << SEGMENT_BITS - 3), np.uint8)
     for row in merged.collect():
         sketch[row["segment"]] = np.frombuffer(row["bits"], np.uint8)

@@ -6,6 +6,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 from tokenizers import Tokenizer
@@ -370,6 +371,23 @@ def test_lines_of_short_words_or_without_spaces_are_linked(spark):
     assert rows_of(fuzzy_lines.link_lines(table).select("line_key", "component")) == [(0, 0), (1, 0), (2, 2), (3, 2)]
 
 
+def test_merged_cells_leave_as_soon_as_their_segment_ends():
+    """Only one segment is held, so memory does not grow with the number of segments."""
+    read = []
+
+    def batches():
+        for segment in range(4):
+            read.append(segment)
+            yield pd.DataFrame({"segment": [segment] * 2, "cells": [np.array([1, 5], np.uint16).tobytes(), np.array([5, 9], np.uint16).tobytes()]})
+
+    merged = {}
+    for part in passages._merge_cells(batches()):
+        merged |= dict(zip(part["segment"], part["bits"]))
+        assert len(merged) >= len(read) - 1
+    assert list(merged) == [0, 1, 2, 3]
+    assert all(np.flatnonzero(np.unpackbits(np.frombuffer(b, np.uint8))).tolist() == [5] for b in merged.values())
+
+
 def test_near_copies_go_without_moving_texts(spark):
     rng = random.Random(12)
     texts = [words(rng, 60) for _ in range(50)]
