@@ -62,6 +62,11 @@ def _projection() -> np.ndarray:
 
 def curve_keys(texts: pd.Series) -> pd.Series:
     """The Hilbert key of every text; texts of under three bytes share one key."""
+    # A thousand texts at a time, as each takes 2 KB of counts, several times over.
+    return pd.Series(np.concatenate([_curve_keys(texts.iloc[at : at + 1000]) for at in range(0, max(len(texts), 1), 1000)]))
+
+
+def _curve_keys(texts: pd.Series) -> np.ndarray:
     counts = np.zeros((len(texts), BUCKETS))
     for row, text in enumerate(texts):
         signs = np.frombuffer((text or "").encode(), np.uint8).astype(np.uint32)
@@ -70,7 +75,7 @@ def curve_keys(texts: pd.Series) -> pd.Series:
     length = np.linalg.norm(counts, axis=1, keepdims=True)
     # Unit vectors give coordinates of variance 1; four deviations either way fill the cube.
     spread = (counts / np.maximum(length, 1)) @ _projection() / 8 + 0.5
-    return pd.Series(hilbert_key(np.clip(spread * (1 << BITS), 0, (1 << BITS) - 1)))
+    return hilbert_key(np.clip(spread * (1 << BITS), 0, (1 << BITS) - 1))
 
 
 def _cut(tokens: int, size: int) -> list[int]:

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -259,6 +260,16 @@ def test_hilbert_curve_moves_one_step_at_a_time():
     assert (np.abs(np.diff(grid[np.argsort(keys)], axis=0)).sum(axis=1) == 1).all()
 
 
+def test_curve_keys_take_little_memory():
+    texts = pd.Series([f"text number {i}" for i in range(10_000)])
+    packing.curve_keys(texts[:1])
+    tracemalloc.start()
+    keys = packing.curve_keys(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 16_000_000 and len(keys) == 10_000 and packing.curve_keys(texts[:0]).empty
+
+
 def test_quality_counts(docs, no_docs):
     got = quality.score_documents(docs).collect()
     assert len(got) == len(made_up_rows()) and quality.score_documents(no_docs).count() == 0
