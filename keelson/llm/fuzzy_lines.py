@@ -8,7 +8,7 @@ votes on every bit, so one changed word of twenty flips six bits of 64, and hard
 it was. Here each word votes only in the segment that its own hash picks. A changed word then
 touches two segments at most, and by the pigeonhole principle the others stay equal. Segments hold
 some four to eight words, so longer lines have more of them, and every segment is a block, however many
-there are. Short lines have four, and each pair of them is a block as well. Digits count as equal there, so
+there are. Short lines have four; those of one or two words are blocks in pairs only. Digits count as equal there, so
 lines that differ in numbers meet too. At least nine in ten pairs of lines with a similarity of 0.9 are found,
 whatever their length, and fewer of those below.
 
@@ -23,6 +23,7 @@ Everything here is DataFrame expressions; no Python runs on the executors.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 from itertools import combinations
 
@@ -44,8 +45,8 @@ BLOCK_WORDS, SHORT_LETTERS, ENOUGH = 3, 3, 12
 #: Characters of scripts that put no spaces between words: Thai, Lao, Burmese, Khmer, Japanese and Chinese.
 UNSPACED = "[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff]"
 PUNCTUATION = "[!-/:-@\\[-`{-~\u00a1-\u00bf\u2010-\u205e\u3001-\u303f]+"
-#: One bit in each byte of a long but the highest, so that sums stay positive.
-_BYTES = 0x0001010101010101
+#: One bit in each half byte, or byte, of a long but the highest, so that sums stay positive.
+_HALF_BYTES, _BYTES = 0x0111111111111111, 0x0001010101010101
 #: The first of 917,504 characters that stand for words when lines are compared; all have five hex digits.
 _FIRST_SIGN, _SIGNS = 0x20000, 0xE0000
 #: Frequent words that are told apart by how frequent they are, and the first character for them.
@@ -54,67 +55,81 @@ _FREQUENT, _FIRST_FREQUENT = 10_000, 0x100000
 _CHUNK = 1000
 
 
-def _lines(docs: DataFrame) -> DataFrame:
+def _lines(docs: DataFrame, places: DataFrame | None = None) -> DataFrame:
     """``doc_id, row, position, line_key, line`` of every line that holds more than spaces.
 
-    A line of punctuation only keeps it.
+    A line of punctuation only keeps it. With ``places`` (``row, position``), only the lines there are read.
     """
     hashed = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), "text")
     lines = hashed.select("doc_id", "row", F.posexplode(F.split("text", "\n")).alias("position", "raw"))
-    trimmed = lines.withColumn("raw", F.lower(F.btrim("raw", F.lit(" \t\r\f\x0b")))).where("raw <> ''")
+    if places is not None:
+        lines = lines.join(places, ["row", "position"])
+    trimmed = lines.withColumn("raw", F.btrim("raw", F.lit(" \t\r\f\x0b"))).where("raw <> ''").withColumn("raw", F.lower("raw"))
     bare = trimmed.withColumn("line", F.btrim(F.regexp_replace("raw", PUNCTUATION, "")))
     bare = bare.withColumn("line", F.when(F.col("line") == "", F.col("raw")).otherwise(F.col("line")))
     return bare.select("doc_id", "row", "position", F.xxhash64("line").alias("line_key"), "line")
 
 
 def _words(line: Column) -> Column:
-    spaced = F.when(line.rlike(UNSPACED), F.regexp_replace(line, f"({UNSPACED})", " $1 ")).otherwise(line)
+    # Most lines are all ASCII, which is seen faster than by the pattern.
+    spaced = F.when((F.octet_length(line) > F.length(line)) & line.rlike(UNSPACED), F.regexp_replace(line, f"({UNSPACED})", " $1 ")).otherwise(line)
     return F.array_remove(F.split(spaced, " "), "")
 
 
-def _simhash(hashes: Column) -> Column:
-    """35 bits, each set if it is set in more than half of ``hashes`` (255 at most).
+def _majority(hashes: Column, ones: int, width: int, shifts: int) -> Column:
+    """Bits that are set in more than half of ``hashes``.
 
-    Seven bits are counted at a time, in the bytes of a long. What a byte lacks to 128 beyond half of
-    the hashes is added to it, and its highest bit tells the majority.
+    One bit of each field of ``width`` bits is counted at a time, in that field. What a field lacks to its
+    highest bit beyond half of the hashes is added to it, and its highest bit tells the majority.
     """
-    lacking = (F.lit(127) - F.shiftright(F.size(hashes), 1)) * F.lit(_BYTES)
-    count = lambda bit: F.aggregate(hashes, F.lit(0).cast("long"), lambda n, h: n + F.shiftrightunsigned(h, bit).bitwiseAND(F.lit(_BYTES)))
-    majority = lambda bit: F.shiftrightunsigned(count(bit) + lacking, 7).bitwiseAND(F.lit(_BYTES))
-    return reduce(Column.bitwiseOR, [F.shiftleft(majority(bit), bit) for bit in range(5)])
+    lacking = (F.lit((1 << width - 1) - 1) - F.shiftright(F.size(hashes), 1)) * F.lit(ones)
+    count = lambda bit: F.aggregate(hashes, F.lit(0).cast("long"), lambda n, h: n + F.shiftrightunsigned(h, bit).bitwiseAND(F.lit(ones)))
+    majority = lambda bit: F.shiftrightunsigned(count(bit) + lacking, width - 1).bitwiseAND(F.lit(ones))
+    return reduce(Column.bitwiseOR, [F.shiftleft(majority(bit), bit) for bit in range(shifts)])
 
 
-def _buckets(lines: DataFrame) -> DataFrame:
-    """``bucket, line_key``: where each line meets others."""
-    words = lines.select("line_key", _words(F.regexp_replace("line", "[0-9]+", "0")).alias("words"))
+def _simhash(hashes: Column) -> Column:
+    """45 bits, or 35 from 16 hashes on, each set if it is set in more than half of ``hashes`` (255 at most)."""
+    return F.when(F.size(hashes) < 16, _majority(hashes, _HALF_BYTES, 4, 3)).otherwise(_majority(hashes, _BYTES, 8, 5))
+
+
+def _blocks(lines: DataFrame) -> DataFrame:
+    """The columns of ``lines`` but for ``line``, and ``buckets``: where each line meets others.
+
+    Some lines have two rows, numbered by ``nth``, and lines that meet no others have null ``buckets``.
+    """
+    own = [c for c in lines.columns if c != "line"]
+    # A column of its own, or every use of it below would replace the digits again.
+    numbered = lines.select(*own, F.regexp_replace("line", "[0-9]+", "0").alias("line"))
+    words = numbered.select(*own, _words(F.col("line")).alias("words"))
     words = words.withColumn("long", F.filter("words", lambda w: F.length(w) > SHORT_LETTERS))
     voters = F.when(F.size("long") >= ENOUGH, F.col("long")).otherwise(F.col("words"))
     distinct = F.array_distinct(F.transform(voters, lambda w: F.xxhash64(w)))
-    hashes = words.select("line_key", F.size("words").alias("n"), distinct.alias("hashes"))
+    hashes = words.select(*own, F.size("words").alias("n"), distinct.alias("hashes"))
 
     def level(n: Column) -> Column:
         return F.when(n < SHORT, 0).otherwise(F.floor(F.log2(n / SHORT)) + 1).cast("int")
 
     # A line that is nearly long enough for the next level meets the lines there as well.
     levels = F.array_distinct(F.array(level(F.size("hashes")), level(F.size("hashes") * 1.12)))
-    # Too short lines get no level here; a filter would be moved ahead and split each line once more.
-    leveled = hashes.select("line_key", "hashes", F.explode(F.when(F.col("n") >= MIN_WORDS, levels)).alias("level"))
+    leveled = hashes.select(*own, "hashes", F.posexplode_outer(F.when(F.col("n") >= MIN_WORDS, levels)).alias("nth", "level"))
+    own.append("nth")
     # The first hash of each further segment is sorted in among the words, which parts them.
     last = F.expr("shiftleft(4, level) - 1")
     start = lambda i: F.call_function("shiftleft", i.cast("long"), F.lit(62) - F.col("level")).bitwiseXOR(F.lit(-(1 << 63)))
     starts = F.transform(F.sequence(F.lit(1), last), start)
-    parted = leveled.select("line_key", "level", F.sort_array(F.concat("hashes", starts)).alias("sorted"), F.expr("shiftleft(1L, 62 - level) - 1").alias("below"))
+    parted = leveled.select(*own, "level", F.sort_array(F.concat("hashes", starts)).alias("sorted"), F.expr("shiftleft(1L, 62 - level) - 1").alias("below"))
     # Only these first hashes end in so many zeros; one pass finds them all, however long the line is.
     found = F.transform("sorted", lambda h, i: F.when(h.bitwiseAND(F.col("below")) == 0, i + 1))
-    cut = parted.select("line_key", "level", "sorted", F.concat(F.array(F.lit(0)), F.array_compact(found)).alias("ends"))
+    cut = parted.select(*own, "level", "sorted", F.concat(F.array(F.lit(0)), F.array_compact(found)).alias("ends"))
 
     def segment(i: Column) -> Column:
         # The last segment goes on to the end.
         end = F.coalesce(F.get("ends", i + 1), F.size("sorted") + 1)
         return F.slice("sorted", F.get("ends", i) + 1, end - F.get("ends", i) - 1)
 
-    cut = cut.select("line_key", "level", F.transform(F.sequence(F.lit(0), last), segment).alias("segments"))
-    prints = cut.select("line_key", "level", F.transform("segments", lambda s: F.struct(F.size(s).alias("n"), _simhash(s).alias("bits"))).alias("p"))
+    cut = cut.select(*own, "level", F.transform(F.sequence(F.lit(0), last), segment).alias("segments"))
+    prints = cut.select(*own, "level", F.transform("segments", lambda s: F.struct(F.size(s).alias("n"), _simhash(s).alias("bits"))).alias("p"))
 
     def block(p: Column, i: Column) -> Column:
         after = F.get("p", (i + 1) % F.size("p"))
@@ -125,19 +140,24 @@ def _buckets(lines: DataFrame) -> DataFrame:
 
     def pair(a: int, b: int) -> Column:
         one, other = F.get("p", a), F.get("p", b)
-        full = (F.least(one["n"], other["n"]) > 0) & (one["n"] + other["n"] >= BLOCK_WORDS)
+        # Lines that share a larger segment meet there already.
+        full = (F.greatest(one["n"], other["n"]) < BLOCK_WORDS) & (F.least(one["n"], other["n"]) > 0) & (one["n"] + other["n"] >= BLOCK_WORDS)
         return F.when(full, F.xxhash64(F.lit(a), F.lit(b), one["bits"], other["bits"]))
 
     pairs = F.when(F.col("level") == 0, F.array(*[pair(a, b) for a, b in combinations(range(4), 2)])).otherwise(F.array())
-    return prints.select(F.explode(F.array_compact(F.concat(single, pairs))).alias("bucket"), "line_key")
+    return prints.select(*own, F.array_compact(F.concat(single, pairs)).alias("buckets"))
 
 
-def _line_signs(lines: DataFrame, keys: DataFrame) -> DataFrame:
-    """``line_key, signs`` of the lines in ``keys``: one character per word, so that edits count words."""
+def _buckets(lines: DataFrame) -> DataFrame:
+    """``bucket, line_key``: where each line meets others."""
+    return _blocks(lines).select(F.explode("buckets").alias("bucket"), "line_key")
+
+
+def _line_signs(lines: DataFrame) -> DataFrame:
+    """``line_key, signs``: one character per word, so that edits count words."""
     signs = F.transform(_words(F.col("line")), lambda w: F.concat(F.lit("000"), F.hex(F.pmod(F.xxhash64(w), F.lit(_SIGNS)) + _FIRST_SIGN)))
     text = F.decode(F.unhex(F.array_join(signs, "")), "UTF-32").alias("signs")
-    found = lines.select("line_key", "line").join(broadcast_if_small(keys, 1), "line_key").select("line_key", text)
-    return stage_table(found.groupBy("line_key").agg(F.min("signs").alias("signs")), "line-signs")
+    return stage_table(lines.select("line_key", text).groupBy("line_key").agg(F.min("signs").alias("signs")), "line-signs")
 
 
 def _allowed_edits(words: Column, min_similarity: float) -> Column:
@@ -197,7 +217,13 @@ def _links_between_groups(members: DataFrame, groups: DataFrame, signs: DataFram
 
 def link_lines(lines: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """``line_key, component`` of the lines (``line_key, line``) that are linked with another line."""
-    buckets = stage_table(_buckets(lines), "line-buckets")
+    blocks = stage_table(_blocks(lines), "line-blocks")
+    return _link_blocks(blocks, lambda keys: lines.join(broadcast_if_small(keys, 1), "line_key"), min_similarity)
+
+
+def _link_blocks(blocks: DataFrame, read_lines: Callable[[DataFrame], DataFrame], min_similarity: float) -> DataFrame:
+    """:func:`link_lines` from the lines' staged ``blocks``; ``read_lines`` finds the lines of a table of keys."""
+    buckets = blocks.select(F.explode("buckets").alias("bucket"), "line_key")
     ends = buckets.groupBy("bucket").agg(F.min("line_key").alias("least"), F.max("line_key").alias("greatest"))
     shared = broadcast_if_small(stage_table(ends.where("least <> greatest"), "shared-buckets"), 3)
     between = buckets.join(shared, "bucket").where("line_key <> least AND line_key <> greatest").distinct()
@@ -206,7 +232,8 @@ def link_lines(lines: DataFrame, min_similarity: float = MIN_SIMILARITY) -> Data
     met = met.union(shared.select("least", "greatest"))
     pairs = met.select(F.least("line_key", "other").alias("a"), F.greatest("line_key", "other").alias("b"))
     pairs = stage_table(pairs.distinct(), "line-pairs")
-    signs = _line_signs(lines, stage_table(pairs.select("a").union(pairs.select("b")).distinct().toDF("line_key"), "paired-lines"))
+    paired = stage_table(pairs.select("a").union(pairs.select("b")).distinct().toDF("line_key"), "paired-lines")
+    signs = _line_signs(read_lines(paired))
     text = lambda end: signs.select(F.col("line_key").alias(end), F.col("signs").alias(f"t{end}"))
     both = pairs.join(text("a"), "a").join(text("b"), "b")
     links = both.where(_similar("ta", "tb", min_similarity)).select("a", "b")
@@ -225,9 +252,14 @@ def repeated_lines(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) -> D
     and text. Rows equal in both count as one document. Bit ``i % 64`` of ``masks[i / 64]``
     tells whether line ``i`` goes.
     """
-    lines = _lines(docs)
-    groups = link_lines(lines, min_similarity)
-    places = stage_table(lines.select("doc_id", "row", "position", "line_key"), "line-places")
+    blocks = stage_table(_blocks(_lines(docs)), "line-blocks")
+    places = blocks.where("coalesce(nth, 0) = 0").select("doc_id", "row", "position", "line_key")
+
+    def read_lines(keys: DataFrame) -> DataFrame:
+        found = places.join(broadcast_if_small(keys, 1), "line_key").groupBy("line_key").agg(F.min(F.struct("row", "position")).alias("place"))
+        return _lines(docs, broadcast_if_small(stage_table(found.select("place.*"), "compared-places"), 2))
+
+    groups = _link_blocks(blocks, read_lines, min_similarity)
     grouped = places.join(groups, "line_key", "left").withColumn("line_group", F.coalesce("component", "line_key"))
     place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row", "position")
     firsts = grouped.groupBy("line_group").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")

@@ -338,6 +338,14 @@ def test_long_lines_meet_in_any_of_their_segments(spark):
     assert {(r["line_key"], r["component"]) for r in linked} == {(i, i - i % 2) for i in range(10)}
 
 
+def test_short_lines_have_one_bucket_per_segment(spark):
+    """Pairs of segments are no buckets of their own where lines meet in one of the two already."""
+    rng = random.Random(12)
+    lines = [(i, " ".join(f"word{w}".translate(LETTERS) for w in rng.sample(range(10_000, 99_999), 20))) for i in range(100)]
+    counts = Counter(r["line_key"] for r in fuzzy_lines._buckets(spark.createDataFrame(lines, "line_key long, line string")).collect())
+    assert len(counts) == 100 and max(counts.values()) <= 4
+
+
 def test_crowded_buckets_form_no_pairs_of_all_lines(spark):
     rng = random.Random(7)
     start = words(rng, 8, 99_999).translate(LETTERS)
