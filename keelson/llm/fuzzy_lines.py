@@ -5,17 +5,18 @@ in words, is at least ``MIN_SIMILARITY``; in scripts without spaces every charac
 
 Similar lines are found by SimHash fingerprints cut into blocks. In a plain fingerprint every word
 votes on every bit, so one changed word of twenty flips six bits of 64, and hardly a block stays as
-it was. Here each word votes only in the segment that its own hash picks. A changed word then
-touches two segments at most, and by the pigeonhole principle the others stay equal. Segments hold
-some four to eight words, so longer lines have more of them, and every segment is a block, however many
-there are. Short lines have four; those of one or two words are blocks in pairs only. Digits count as equal there, so
-lines that differ in numbers meet too. At least nine in ten pairs of lines with a similarity of 0.9 are found,
-whatever their length, and fewer of those below.
+it was. Here the hashes of a line's words form a ring that is cut into segments, and each segment has a
+fingerprint of its own: the first three hashes from its start on vote on its 64 bits. A changed word
+touches a few segments at most, and by the pigeonhole principle the others stay equal. Longer lines have
+more segments, and every segment is a block, however many there are. Cuts for few segments are also cuts for
+many, so lines of different lengths meet. Digits count as equal there, so lines that differ in numbers
+meet too. At least nine in ten pairs of lines with a similarity of 0.9 are found, whatever their length,
+and fewer of those below.
 
 Lines meet in buckets, one per block. Each line is first compared with the two lines of its bucket that
 have the least and the greatest hash, which connects most similar lines at twice a bucket's lines.
 Then all pairs of a bucket that are not connected yet are compared, but for those that can't be similar
-because they share none of their rarest words. So any two similar lines that share a bucket are
+because they share none of their rarest words, or differ in too many bits of a small sketch of all words. So any two similar lines that share a bucket are
 connected, however crowded it is. Of every connected group of lines, only the first occurrence stays.
 
 Everything here is DataFrame expressions; no Python runs on the executors.
@@ -23,6 +24,7 @@ Everything here is DataFrame expressions; no Python runs on the executors.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Callable
 from functools import reduce
 from itertools import combinations
@@ -37,16 +39,16 @@ from keelson.session import stage_table
 MIN_SIMILARITY = 0.8
 #: A line with fewer words can't change one and stay similar; it is matched exactly only.
 MIN_WORDS = 5
-#: Different words below which a line has four segments; each doubling of the words doubles them.
-SHORT = 30
-#: Segments of fewer words are joined with another one, as lines share them by chance. Words of up to
-#: three letters, such as "the", are left out if at least ``ENOUGH`` others are left.
+#: Words whose hashes make a fingerprint. Words of up to three letters, such as "the", are left out if at
+#: least ``ENOUGH`` others are left, as lines share them by chance.
 BLOCK_WORDS, SHORT_LETTERS, ENOUGH = 3, 3, 12
+#: Lines of fewer different words than ``FEW`` have up to 16 segments, those below ``MANY`` have four, and
+#: each doubling of the words doubles them.
+FEW, MANY = 16, 60
 #: Characters of scripts that put no spaces between words: Thai, Lao, Burmese, Khmer, Japanese and Chinese.
 UNSPACED = "[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff]"
-PUNCTUATION = "[!-/:-@\\[-`{-~\u00a1-\u00bf\u2010-\u205e\u3001-\u303f]+"
-#: One bit in each half byte, or byte, of a long but the highest, so that sums stay positive.
-_HALF_BYTES, _BYTES = 0x0111111111111111, 0x0001010101010101
+#: Single characters are looked up in one table, which takes half the time of ranges.
+PUNCTUATION = "[" + "".join(f"\\{c}" for c in string.punctuation) + "".join(map(chr, range(0xA1, 0xC0))) + "\u2010-\u205e\u3001-\u303f]+"
 #: The first of 917,504 characters that stand for words when lines are compared; all have five hex digits.
 _FIRST_SIGN, _SIGNS = 0x20000, 0xE0000
 #: Frequent words that are told apart by how frequent they are, and the first character for them.
@@ -76,88 +78,51 @@ def _words(line: Column) -> Column:
     return F.array_remove(F.split(spaced, " "), "")
 
 
-def _majority(hashes: Column, ones: int, width: int, shifts: int) -> Column:
-    """Bits that are set in more than half of ``hashes``.
-
-    One bit of each field of ``width`` bits is counted at a time, in that field. What a field lacks to its
-    highest bit beyond half of the hashes is added to it, and its highest bit tells the majority.
-    """
-    lacking = (F.lit((1 << width - 1) - 1) - F.shiftright(F.size(hashes), 1)) * F.lit(ones)
-    count = lambda bit: F.aggregate(hashes, F.lit(0).cast("long"), lambda n, h: n + F.shiftrightunsigned(h, bit).bitwiseAND(F.lit(ones)))
-    majority = lambda bit: F.shiftrightunsigned(count(bit) + lacking, width - 1).bitwiseAND(F.lit(ones))
-    return reduce(Column.bitwiseOR, [F.shiftleft(majority(bit), bit) for bit in range(shifts)])
-
-
-def _simhash(hashes: Column) -> Column:
-    """45 bits, or 35 from 16 hashes on, each set if it is set in more than half of ``hashes`` (255 at most)."""
-    return F.when(F.size(hashes) < 16, _majority(hashes, _HALF_BYTES, 4, 3)).otherwise(_majority(hashes, _BYTES, 8, 5))
+def _simhash(hashes: list[Column]) -> Column:
+    """64 bits, each set if it is set in more than half of three ``hashes``."""
+    return reduce(Column.bitwiseOR, [a.bitwiseAND(b) for a, b in combinations(hashes, 2)])
 
 
 def _blocks(lines: DataFrame) -> DataFrame:
-    """The columns of ``lines`` but for ``line``, and ``buckets``: where each line meets others.
+    """``bucket, line_key``, where each line meets others, and the other columns of ``lines`` but for ``line``.
 
-    Some lines have two rows, numbered by ``nth``, and lines that meet no others have null ``buckets``.
+    Every line has a row at least, with a null ``bucket`` if it meets no others. The other columns are null
+    in all rows of a line but its first.
     """
     own = [c for c in lines.columns if c != "line"]
     # A column of its own, or every use of it below would replace the digits again.
     numbered = lines.select(*own, F.regexp_replace("line", "[0-9]+", "0").alias("line"))
     words = numbered.select(*own, _words(F.col("line")).alias("words"))
     words = words.withColumn("long", F.filter("words", lambda w: F.length(w) > SHORT_LETTERS))
-    voters = F.when(F.size("long") >= ENOUGH, F.col("long")).otherwise(F.col("words"))
-    distinct = F.array_distinct(F.transform(voters, lambda w: F.xxhash64(w)))
-    hashes = words.select(*own, F.size("words").alias("n"), distinct.alias("hashes"))
-
-    def level(n: Column) -> Column:
-        return F.when(n < SHORT, 0).otherwise(F.floor(F.log2(n / SHORT)) + 1).cast("int")
-
-    # A line that is nearly long enough for the next level meets the lines there as well.
-    levels = F.array_distinct(F.array(level(F.size("hashes")), level(F.size("hashes") * 1.12)))
-    leveled = hashes.select(*own, "hashes", F.posexplode_outer(F.when(F.col("n") >= MIN_WORDS, levels)).alias("nth", "level"))
-    own.append("nth")
-    # The first hash of each further segment is sorted in among the words, which parts them.
-    last = F.expr("shiftleft(4, level) - 1")
-    start = lambda i: F.call_function("shiftleft", i.cast("long"), F.lit(62) - F.col("level")).bitwiseXOR(F.lit(-(1 << 63)))
-    starts = F.transform(F.sequence(F.lit(1), last), start)
-    parted = leveled.select(*own, "level", F.sort_array(F.concat("hashes", starts)).alias("sorted"), F.expr("shiftleft(1L, 62 - level) - 1").alias("below"))
-    # Only these first hashes end in so many zeros; one pass finds them all, however long the line is.
-    found = F.transform("sorted", lambda h, i: F.when(h.bitwiseAND(F.col("below")) == 0, i + 1))
-    cut = parted.select(*own, "level", "sorted", F.concat(F.array(F.lit(0)), F.array_compact(found)).alias("ends"))
-
-    def segment(i: Column) -> Column:
-        # The last segment goes on to the end.
-        end = F.coalesce(F.get("ends", i + 1), F.size("sorted") + 1)
-        return F.slice("sorted", F.get("ends", i) + 1, end - F.get("ends", i) - 1)
-
-    cut = cut.select(*own, "level", F.transform(F.sequence(F.lit(0), last), segment).alias("segments"))
-    prints = cut.select(*own, "level", F.transform("segments", lambda s: F.struct(F.size(s).alias("n"), _simhash(s).alias("bits"))).alias("p"))
-
-    def block(p: Column, i: Column) -> Column:
-        after = F.get("p", (i + 1) % F.size("p"))
-        joined = (F.col("level") > 0) & (p["n"] > 0) & (p["n"] + after["n"] >= BLOCK_WORDS)
-        return F.when(p["n"] >= BLOCK_WORDS, F.xxhash64("level", i, p["bits"])).when(joined, F.xxhash64("level", i, p["bits"], after["bits"]))
-
-    single = F.transform("p", block)
-
-    def pair(a: int, b: int) -> Column:
-        one, other = F.get("p", a), F.get("p", b)
-        # Lines that share a larger segment meet there already.
-        full = (F.greatest(one["n"], other["n"]) < BLOCK_WORDS) & (F.least(one["n"], other["n"]) > 0) & (one["n"] + other["n"] >= BLOCK_WORDS)
-        return F.when(full, F.xxhash64(F.lit(a), F.lit(b), one["bits"], other["bits"]))
-
-    pairs = F.when(F.col("level") == 0, F.array(*[pair(a, b) for a, b in combinations(range(4), 2)])).otherwise(F.array())
-    return prints.select(*own, F.array_compact(F.concat(single, pairs)).alias("buckets"))
+    voters = F.when(F.size("long") >= ENOUGH, F.col("long")).otherwise(F.when(F.size("words") >= MIN_WORDS, F.col("words")))
+    hashes = words.select(*own, F.sort_array(F.array_distinct(F.transform(voters, lambda w: F.xxhash64(w)))).alias("hashes"))
+    n = F.size("hashes")
+    bits = F.when(n < FEW, 4).when(n < MANY, 2).otherwise(F.floor(F.log2(n / MANY)) + 3).cast("int")
+    # An outer explode, as the other one would compute the hashes twice to leave out empty arrays.
+    each = hashes.select(*own, "hashes", bits.alias("bits"), F.posexplode_outer("hashes").alias("i", "hash"))
+    before = F.get("hashes", F.col("i") - 1).bitwiseXOR(F.col("hash"))
+    starts = each.where((F.coalesce("i", F.lit(0)) == 0) | (F.call_function("shiftrightunsigned", before, 64 - F.col("bits")) != 0))
+    votes = [F.get("hashes", (F.col("i") + k) % n) for k in range(BLOCK_WORDS)]
+    places = [F.when(F.coalesce("i", F.lit(0)) == 0, F.col(c)).alias(c) for c in own if c != "line_key"]
+    return starts.select(F.when(n >= BLOCK_WORDS, _simhash(votes)).alias("bucket"), "line_key", *places)
 
 
 def _buckets(lines: DataFrame) -> DataFrame:
     """``bucket, line_key``: where each line meets others."""
-    return _blocks(lines).select(F.explode("buckets").alias("bucket"), "line_key")
+    return _blocks(lines).where("bucket IS NOT NULL").select("bucket", "line_key")
 
 
 def _line_signs(lines: DataFrame) -> DataFrame:
-    """``line_key, signs``: one character per word, so that edits count words."""
-    signs = F.transform(_words(F.col("line")), lambda w: F.concat(F.lit("000"), F.hex(F.pmod(F.xxhash64(w), F.lit(_SIGNS)) + _FIRST_SIGN)))
-    text = F.decode(F.unhex(F.array_join(signs, "")), "UTF-32").alias("signs")
-    return stage_table(lines.select("line_key", text).groupBy("line_key").agg(F.min("signs").alias("signs")), "line-signs")
+    """``line_key, signs, n, parities``: one character per word, so that edits count words, and their number.
+
+    ``parities`` are 256 bits. Every word flips one of them, so an edit changes two at most.
+    """
+    words = lines.select("line_key", F.transform(_words(F.col("line")), lambda w: F.pmod(F.xxhash64(w), F.lit(_SIGNS))).alias("words"))
+    words = words.groupBy("line_key").agg(F.min("words").alias("words"))
+    text = F.decode(F.unhex(F.array_join(F.transform("words", lambda w: F.concat(F.lit("000"), F.hex(w + _FIRST_SIGN))), "")), "UTF-32")
+    flip = lambda k: lambda bits, w: F.when(w.bitwiseAND(F.lit(3)) == k, bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(w, 2).cast("int")))).otherwise(bits)
+    parities = F.array(*[F.aggregate("words", F.lit(0).cast("long"), flip(k)) for k in range(4)])
+    return stage_table(words.select("line_key", text.alias("signs"), F.size("words").alias("n"), parities.alias("parities")), "line-signs")
 
 
 def _allowed_edits(words: Column, min_similarity: float) -> Column:
@@ -170,6 +135,12 @@ def _similar(one: str, other: str, min_similarity: float) -> Column:
     return F.call_function("levenshtein", F.col(one), F.col(other), allowed) >= 0
 
 
+def _may_be_similar(min_similarity: float) -> Column:
+    """Whether lines with ``na, pa`` and ``nb, pb`` as ``n, parities`` differ in no more bits than similar ones can."""
+    flipped = sum((F.bit_count(F.get("pa", k).bitwiseXOR(F.get("pb", k))) for k in range(4)), F.lit(0))
+    return flipped <= 2 * _allowed_edits(F.greatest("na", "nb"), min_similarity)
+
+
 def _rarest_signs(members: DataFrame, min_similarity: float) -> Column | None:
     """The signs of a line of which every similar line shares one; None if there are no ``members``.
 
@@ -198,21 +169,25 @@ def _links_between_groups(members: DataFrame, groups: DataFrame, signs: DataFram
     rarest = _rarest_signs(apart, min_similarity)
     if rarest is None:
         return apart.select(F.col("group").alias("a"), F.col("group").alias("b"))
-    keyed = apart.select(F.explode(rarest).alias("sign"), "bucket", "line_key", "group", "signs")
+    keyed = apart.select(F.explode(rarest).alias("sign"), "bucket", "line_key", "group", "n", "parities")
     keyed = stage_table(keyed.withColumn("key", F.xxhash64("bucket", "sign")).drop("bucket", "sign"), "keyed-lines")
     sizes = keyed.groupBy("key", "group").agg(F.count("*").alias("n"))
     largest = sizes.groupBy("key").agg(F.max(F.struct("n", "group"))["group"].alias("largest"), F.sum("n").alias("n"), F.count("*").alias("groups"))
     crowd = largest.where("groups > 1").select("key", "largest", F.ceil((F.col("n") / _CHUNK)).alias("chunks"))
     found = keyed.join(crowd, "key")
     ones = found.where("group <> largest").select(
-        "key", F.expr("pmod(line_key, chunks)").alias("chunk"), F.col("line_key").alias("one"), F.col("group").alias("a"), F.col("signs").alias("ta")
+        "key", F.expr("pmod(line_key, chunks)").alias("chunk"), F.col("line_key").alias("one"), F.col("group").alias("a"),
+        F.col("n").alias("na"), F.col("parities").alias("pa"),
     )
     others = found.select(
         "key", F.explode(F.expr("sequence(0L, chunks - 1)")).alias("chunk"), F.col("line_key").alias("other"),
-        F.col("group").alias("b"), F.col("signs").alias("tb"), (F.col("group") == F.col("largest")).alias("in_largest"),
+        F.col("group").alias("b"), F.col("n").alias("nb"), F.col("parities").alias("pb"), (F.col("group") == F.col("largest")).alias("in_largest"),
     )
     pairs = ones.join(others, ["key", "chunk"]).where("a <> b AND (in_largest OR one < other)")
-    return pairs.where(_similar("ta", "tb", min_similarity)).select("a", "b").distinct()
+    close = stage_table(pairs.where(_may_be_similar(min_similarity)).select("one", "other", "a", "b").distinct(), "close-lines")
+    text = lambda end, name: signs.select(F.col("line_key").alias(end), F.col("signs").alias(name))
+    both = close.join(text("one", "ta"), "one").join(text("other", "tb"), "other")
+    return both.where(_similar("ta", "tb", min_similarity)).select("a", "b").distinct()
 
 
 def link_lines(lines: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
@@ -223,7 +198,7 @@ def link_lines(lines: DataFrame, min_similarity: float = MIN_SIMILARITY) -> Data
 
 def _link_blocks(blocks: DataFrame, read_lines: Callable[[DataFrame], DataFrame], min_similarity: float) -> DataFrame:
     """:func:`link_lines` from the lines' staged ``blocks``; ``read_lines`` finds the lines of a table of keys."""
-    buckets = blocks.select(F.explode("buckets").alias("bucket"), "line_key")
+    buckets = blocks.where("bucket IS NOT NULL").select("bucket", "line_key")
     ends = buckets.groupBy("bucket").agg(F.min("line_key").alias("least"), F.max("line_key").alias("greatest"))
     shared = broadcast_if_small(stage_table(ends.where("least <> greatest"), "shared-buckets"), 3)
     between = buckets.join(shared, "bucket").where("line_key <> least AND line_key <> greatest").distinct()
@@ -253,7 +228,7 @@ def repeated_lines(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) -> D
     tells whether line ``i`` goes.
     """
     blocks = stage_table(_blocks(_lines(docs)), "line-blocks")
-    places = blocks.where("coalesce(nth, 0) = 0").select("doc_id", "row", "position", "line_key")
+    places = blocks.where("row IS NOT NULL").select("doc_id", "row", "position", "line_key")
 
     def read_lines(keys: DataFrame) -> DataFrame:
         found = places.join(broadcast_if_small(keys, 1), "line_key").groupBy("line_key").agg(F.min(F.struct("row", "position")).alias("place"))

@@ -346,6 +346,20 @@ def test_short_lines_have_one_bucket_per_segment(spark):
     assert len(counts) == 100 and max(counts.values()) <= 4
 
 
+def test_most_lines_with_a_fifth_of_the_words_changed_are_linked(spark):
+    rng, lines, sizes = random.Random(13), [], [10, 20, 40, 90, 300]
+    for pair in range(100 * len(sizes)):
+        line = words(rng, n := sizes[pair // 100], 99_999).translate(LETTERS).split()
+        changed = rng.sample(range(n), n // 5)
+        lines += [(2 * pair, " ".join(line)), (2 * pair + 1, " ".join(f"new{w}" if i in changed else w for i, w in enumerate(line)))]
+    buckets = fuzzy_lines._buckets(spark.createDataFrame(lines, "line_key long, line string")).collect()
+    met = defaultdict(set)
+    for r in buckets:
+        met[r["line_key"]].add(r["bucket"])
+    found = Counter(sizes[k // 200] for k in range(0, len(lines), 2) if met[k] & met[k + 1])
+    assert all(found[n] >= 65 for n in sizes) and len(buckets) < 13 * len(lines), found
+
+
 def test_crowded_buckets_form_no_pairs_of_all_lines(spark):
     rng = random.Random(7)
     start = words(rng, 8, 99_999).translate(LETTERS)
